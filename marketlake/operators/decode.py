@@ -60,13 +60,15 @@ def type_from_kinds(kinds: set[str]) -> DataType:
 
 def infer_variant_schema(rows: DataFrame) -> StructType:
     """Infer column names and types from variant cells of ``rows``
-    (``columns`` header, ``cells`` array of variant). Types come from every
-    row: the cells are exploded and grouped by column position on the
-    cluster, and only one row per column returns to the driver."""
+    (``columns`` header, ``cells`` array of variant). Cells are matched to
+    names through each document's own header, and every row counts: cells
+    are exploded and grouped by name on the cluster, and only one row per
+    column returns to the driver. Columns keep their header order."""
     kinds = (rows.select("columns", F.posexplode("cells").alias("col_pos", "cell"))
-             .groupBy("col_pos")
-             .agg(F.first(F.get(F.col("columns"), F.col("col_pos"))).alias("name"),
-                  F.collect_set(F.schema_of_variant("cell")).alias("types")))
+             .select(F.get(F.col("columns"), F.col("col_pos")).alias("name"), "col_pos",
+                     F.schema_of_variant("cell").alias("type"))
+             .groupBy("name")
+             .agg(F.min("col_pos").alias("col_pos"), F.collect_set("type").alias("types")))
     fields = []
     for r in sorted(kinds.collect(), key=lambda r: r["col_pos"]):
         field_type = type_from_kinds({_kind_of(t) for t in r["types"]})
@@ -74,10 +76,10 @@ def infer_variant_schema(rows: DataFrame) -> StructType:
     return StructType(fields)
 
 
-def typed_variant_cell(i: int, data_type: DataType, cells: str = "cells") -> Column:
-    """The i-th variant cell read as ``data_type``; text keeps its value."""
-    cell = F.get(F.col(cells), F.lit(i))
-    return F.try_variant_get(cell, "$", data_type.simpleString())
+def typed_variant_cell(name: str, data_type: DataType) -> Column:
+    """The variant cell under header ``name`` read as ``data_type``; text
+    keeps its value, numbers and booleans keep their JSON value."""
+    return F.try_variant_get(cell_named(name), "$", data_type.simpleString())
 
 
 def header_of(rows: DataFrame) -> list[str]:

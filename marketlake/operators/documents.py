@@ -129,10 +129,11 @@ def document_status(feed: FeedSpec) -> Column:
              .otherwise("ok"))
 
 
-def classify(docs: DataFrame, feed: FeedSpec) -> DataFrame:
+def classify(docs: DataFrame, feed: FeedSpec, keep_body: bool = False) -> DataFrame:
     """Latest copy of every landed file, parsed, with ``load_date`` and
     ``status``. ``docs`` has ``file_name, fetched_at, size_bytes, body``."""
-    parsed = parse_block(latest_copies(docs), feed.block, feed.cell_type)
+    keep = ("file_name", "fetched_at", "size_bytes") + (("body",) if keep_body else ())
+    parsed = parse_block(latest_copies(docs), feed.block, feed.cell_type, keep)
     return (parsed
             .withColumn("load_date", file_load_date("file_name"))
             .withColumn("status", document_status(feed))

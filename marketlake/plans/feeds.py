@@ -115,9 +115,15 @@ def latest_snapshot(rows: DataFrame) -> DataFrame:
 
 def typed_snapshot(chosen: DataFrame) -> DataFrame:
     """Variant rows of one snapshot turned into typed columns."""
-    schema = infer_variant_schema(chosen)
-    cols = [typed_variant_cell(i, f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-    return chosen.select("load_date", *cols)
+    return typed_board_rows(chosen)
+
+
+def typed_board_rows(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Variant board rows turned into typed columns named by the header;
+    each type is inferred from every row given."""
+    schema = infer_variant_schema(rows)
+    cols = [typed_variant_cell(f.name, f.dataType).alias(f.name) for f in schema.fields]
+    return rows.select("load_date", *extra, *cols)
 
 
 def load_board_snapshot_rows(classified: DataFrame, up_to=None) -> DataFrame:
