@@ -39,3 +39,10 @@ def text_to_long(c) -> Column:
 def text_to_int(c) -> Column:
     """Text to int for whole numbers only."""
     return _whole(_col(c), -2147483648.0, 2147483647.0, "int")
+
+
+def exact_sum(c) -> Column:
+    """Sum of a double column computed in decimal, so the result does not
+    depend on the order rows are added in (a stream and a batch over the
+    same rows agree to the last digit); returned as double."""
+    return F.sum(_col(c).cast("decimal(38,10)")).cast("double")

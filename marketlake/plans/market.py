@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import month_start, parse_date
-from marketlake.functions.numbers import text_to_double, text_to_int, text_to_long
+from marketlake.functions.numbers import exact_sum, text_to_double, text_to_int, text_to_long
 from marketlake.operators.latest import latest_rows
 from marketlake.plans.feeds import (HISTORY_COLUMNS, LINEAGE, load_market_aggregates_rows,
                                     load_quote_history_rows)
@@ -184,7 +184,7 @@ def market_aggregates_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def turnover(current: DataFrame) -> DataFrame:
     """Totals per trading day and market; a sum over only NULLs is NULL."""
     return current.groupBy("tradedate", "market_name").agg(
-        F.sum("value").alias("total_value"),
+        exact_sum("value").alias("total_value"),
         F.sum("volume").cast("bigint").alias("total_volume"),
         F.sum("numtrades").cast("bigint").alias("total_trades"),
         F.countDistinct("secid").alias("n_securities"))
