@@ -44,10 +44,13 @@ def classified_documents(spark: SparkSession, tables_dir: str,
 
 
 def date_spine(spark: SparkSession, starts: dict[str, date] | None = None,
-               end: date = DEFAULT_END, ends: dict[str, date] | None = None) -> DataFrame:
+               end: date = DEFAULT_END, ends: dict[str, date] | None = None,
+               feeds: list[str] | None = None) -> DataFrame:
     """One row per feed and calendar day from the feed's start through its
     end, weekends included. A start after the end gives no rows."""
     starts = {**{n: f.start for n, f in FEEDS.items()}, **(starts or {})}
+    if feeds is not None:
+        starts = {n: starts[n] for n in feeds}
     ends = {n: (ends or {}).get(n, end) for n in starts}
     ranges = spark.createDataFrame([(n, starts[n], ends[n]) for n in starts],
                                    "feed string, start date, end date")

@@ -23,12 +23,13 @@ from pyspark.sql.types import StructType
 from marketlake.operators.documents import FeedSpec, classify, latest_copies
 from marketlake.plans.audit import audit_message, day_status
 from marketlake.plans.feeds import LINEAGE, aggregate_rows, quote_rows
+from marketlake.schemas import flat_schema
 from marketlake.sinks.files import distinct_values, overwrite_partitions, stored_partitions
 
-REGISTRY_SCHEMA = StructType.fromDDL(
+REGISTRY_SCHEMA = flat_schema(
     "file_name string, fetched_at timestamp, size_bytes bigint, status string, n_rows bigint, "
     "load_date date")
-AUDIT_SCHEMA = StructType.fromDDL(
+AUDIT_SCHEMA = flat_schema(
     "feed string, status string, n_docs bigint, n_rows bigint, message string, load_date date")
 
 

@@ -20,11 +20,12 @@ from marketlake.functions.dates import file_load_date
 from marketlake.operators.documents import AGGREGATES, BOARDS, FEEDS, FeedSpec, classify, latest_copies
 from marketlake.plans.feeds import LINEAGE, board_rows, latest_snapshot
 from marketlake.plans.market import current_aggregates, turnover
+from marketlake.schemas import flat_schema
 from marketlake.sinks.files import (distinct_values, overwrite_partitions, read_stored,
                                     stored_partitions)
 from marketlake.streaming.documents import DocumentStore
 
-ARRIVAL_SCHEMA = StructType.fromDDL(
+ARRIVAL_SCHEMA = flat_schema(
     "file_name string, fetched_at timestamp, size_bytes bigint, body string")
 
 
@@ -60,10 +61,10 @@ def start_feed_stream(spark: SparkSession, feed: FeedSpec | str, arrivals: str,
 
 # ------------------------------------------------------------------ boards
 
-BOARD_DOC_SCHEMA = StructType.fromDDL(
+BOARD_DOC_SCHEMA = flat_schema(
     "file_name string, fetched_at timestamp, size_bytes bigint, body string, status string, "
     "load_date date")
-SNAPSHOT_META_SCHEMA = StructType.fromDDL("file_name string, fetched_at timestamp, load_date date")
+SNAPSHOT_META_SCHEMA = flat_schema("file_name string, fetched_at timestamp, load_date date")
 
 
 class BoardSnapshotStore:
@@ -122,7 +123,7 @@ def start_board_stream(spark: SparkSession, arrivals: str, root: str, checkpoint
 
 # ---------------------------------------------------------------- turnover
 
-TURNOVER_SCHEMA = StructType.fromDDL(
+TURNOVER_SCHEMA = flat_schema(
     "market_name string, total_value double, total_volume bigint, total_trades bigint, "
     "n_securities bigint, tradedate date")
 
