@@ -175,3 +175,68 @@ def day_counts(rows) -> dict:
 
 __all__ = ["aggregate_rows", "cell_text", "doc_statuses", "history_rows", "java_double_text",
            "latest_docs", "load_date_of", "date"]
+
+
+def board_snapshot(path: str):
+    """(load_date, names, typed rows) of the newest valid board document."""
+    best = None
+    for doc in latest_docs(path):
+        st, blk = status_of(doc, "boards")
+        ld = load_date_of(doc["file_name"])
+        if st == "ok" and ld is not None and (best is None or ld > best[0]):
+            best = (ld, blk)
+    if best is None:
+        return None
+    ld, blk = best
+    names = blk["columns"]
+    kinds = []
+    for i in range(len(names)):
+        vals = [r[i] for r in blk["data"] if r[i] is not None]
+        if not vals:
+            kinds.append("string")
+        elif all(isinstance(v, bool) for v in vals):
+            kinds.append("boolean")
+        elif all(isinstance(v, int) and not isinstance(v, bool) for v in vals):
+            kinds.append("bigint")
+        elif all(isinstance(v, (int, float)) and not isinstance(v, bool) for v in vals):
+            kinds.append("double")
+        else:
+            kinds.append("string")
+
+    def conv(v, k):
+        if v is None:
+            return None
+        if k == "double":
+            return float(v)
+        if k == "string":
+            return v if isinstance(v, str) else cell_text(v)
+        return v
+    rows = [(ld, *[conv(r[i], kinds[i]) for i in range(len(names))]) for r in blk["data"]]
+    return ld, names, kinds, rows
+
+
+FAULTS = ["corrupt", "no_block", "bad_shape", "missing"]
+
+
+def audit(paths: dict[str, str], starts: dict, end) -> dict:
+    """{(feed, day): (status, n_docs, n_rows)} over the feeds' calendars."""
+    from datetime import timedelta
+    out = {}
+    for feed, path in paths.items():
+        per_day = defaultdict(list)
+        for doc in latest_docs(path):
+            st, blk = status_of(doc, feed)
+            ld = load_date_of(doc["file_name"])
+            if ld is not None:
+                per_day[ld].append((st, len(blk["data"]) if st == "ok" else 0))
+        d = starts[feed]
+        while d <= end:
+            docs = per_day.get(d, [])
+            if not docs:
+                out[(feed, d)] = ("missing", 0, 0)
+            else:
+                sts = {s for s, _ in docs}
+                status = next((f for f in FAULTS if f in sts), "ok" if "ok" in sts else "empty")
+                out[(feed, d)] = (status, len(docs), sum(n for _, n in docs))
+            d += timedelta(days=1)
+    return out

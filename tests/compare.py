@@ -27,11 +27,9 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return int(v) if v == v.to_integral_value() else float(f"{float(v):.9g}")
+        return int(v) if v == v.to_integral_value() else float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -52,10 +50,33 @@ def rows_of_spark(df) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in df.collect())
 
 
+def _sort_key(row):
+    exact = tuple((0, "") if isinstance(v, float) else (1, repr(v)) for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, float) or isinstance(b, float):
+        return isinstance(a, (int, float)) and isinstance(b, (int, float)) and math.isclose(a, b, rel_tol=1e-9)
+    return a == b
+
+
+def same_rows(got: Counter, want: Counter) -> bool:
+    """Multiset equality, doubles equal within a relative 1e-9 (sums of
+    doubles depend on the order rows are added in)."""
+    a = sorted(got.elements(), key=_sort_key)
+    b = sorted(want.elements(), key=_sort_key)
+    return len(a) == len(b) and all(len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y))
+                                    for x, y in zip(a, b))
+
+
 def compare(df, con, sql: str) -> tuple[bool, str]:
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql, df.columns)
-    if got == want:
+    if got == want or same_rows(got, want):
         return True, f"{sum(got.values())} rows equal"
     extra, missing = got - want, want - got
     return False, (f"spark {sum(got.values())} rows, sql {sum(want.values())}; "
