@@ -105,15 +105,16 @@ def status_of(doc: dict, block: str):
     return "ok", blk
 
 
-def history_rows(path: str) -> list[tuple]:
+def history_rows(path: str, lineage: bool = False) -> list[tuple]:
     out = []
     for doc in latest_docs(path):
         st, blk = status_of(doc, "history")
         if st != "ok":
             continue
         ld = load_date_of(doc["file_name"])
-        for row in blk["data"]:
-            out.append((ld, *[cell_text(c) for c in row]))
+        for pos, row in enumerate(blk["data"]):
+            extra = (doc["file_name"], pos) if lineage else ()
+            out.append((ld, *[cell_text(c) for c in row], *extra))
     return out
 
 
@@ -143,7 +144,7 @@ def _num(v, kind):
     return int(x) if x == math.floor(x) else None
 
 
-def aggregate_rows(path: str) -> list[tuple]:
+def aggregate_rows(path: str, lineage: bool = False) -> list[tuple]:
     out = []
     for doc in latest_docs(path):
         st, blk = status_of(doc, "aggregates")
@@ -151,14 +152,15 @@ def aggregate_rows(path: str) -> list[tuple]:
             continue
         ld = load_date_of(doc["file_name"])
         cols = blk["columns"]
-        for row in blk["data"]:
+        for pos, row in enumerate(blk["data"]):
+            extra = (doc["file_name"], pos) if lineage else ()
             cell = {n: row[cols.index(n)] for n in AGG_REQUIRED}
             upd = _ts(cell_text(cell["updated_at"]))
             out.append((ld, cell_text(cell["market_name"]), cell_text(cell["market_title"]),
                         cell_text(cell["engine"]), _date(cell_text(cell["tradedate"])),
                         cell_text(cell["secid"]), _num(cell["value"], "double"),
                         _num(cell["volume"], "long"), _num(cell["numtrades"], "long"), upd,
-                        datetime(upd.year, upd.month, upd.day) if upd else None))
+                        datetime(upd.year, upd.month, upd.day) if upd else None, *extra))
     return out
 
 
@@ -240,3 +242,51 @@ def audit(paths: dict[str, str], starts: dict, end) -> dict:
                 out[(feed, d)] = (status, len(docs), sum(n for _, n in docs))
             d += timedelta(days=1)
     return out
+
+
+HISTORY_NAMES = ["load_date", "boardid", "tradedate", "shortname", "secid", "numtrades", "value", "open",
+                 "low", "high", "legalcloseprice", "waprice", "close", "volume", "marketprice2",
+                 "marketprice3", "admittedquote", "mp2valtrd", "marketprice3tradesvalue",
+                 "admittedvalue", "waval", "tradingsession", "currencyid", "trendclspr",
+                 "file_name", "row_pos"]
+
+
+def current_quotes(path: str) -> dict:
+    """{(boardid, secid, tradedate): row dict}: latest load day, then last
+    in document order with pages ordered by file name."""
+    best = {}
+    for r in history_rows(path, lineage=True):
+        row = dict(zip(HISTORY_NAMES, r))
+        td = _date(row["tradedate"])
+        if td is None or row["boardid"] is None or row["secid"] is None:
+            continue
+        key = (row["boardid"], row["secid"], td)
+        order = (row["load_date"], row["file_name"], row["row_pos"])
+        if key not in best or order > best[key][0]:
+            best[key] = (order, row)
+    return {k: v[1] for k, v in best.items()}
+
+
+def number(text):
+    t = text
+    if t is None or not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", t):
+        return None
+    return float(t)
+
+
+AGG_NAMES = ["load_date", "market_name", "market_title", "engine", "tradedate", "secid", "value",
+             "volume", "numtrades", "updated_at", "report_date", "file_name", "row_pos"]
+
+
+def current_aggregates(path: str) -> dict:
+    best = {}
+    for r in aggregate_rows(path, lineage=True):
+        row = dict(zip(AGG_NAMES, r))
+        if row["market_name"] is None or row["secid"] is None or row["tradedate"] is None:
+            continue
+        key = (row["market_name"], row["secid"], row["tradedate"])
+        upd = row["updated_at"]
+        order = (upd is not None, upd or datetime.min, row["load_date"], row["file_name"], row["row_pos"])
+        if key not in best or order > best[key][0]:
+            best[key] = (order, row)
+    return {k: v[1] for k, v in best.items()}
