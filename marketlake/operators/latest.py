@@ -31,3 +31,14 @@ def earliest_rows(df: DataFrame, keys: list[str], order: list[str | Column]) ->
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     out = df.groupBy(*keys).agg(F.min_by(F.struct(*payload), F.struct(*order_cols)).alias("_first"))
     return out.select(*keys, "_first.*")
+
+
+def latest_by_column(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """As :func:`latest_rows` for a single, never-null ordering column, one
+    ``max_by`` per column. With fixed-width columns every aggregation buffer
+    is fixed-width too, so Spark runs a hash aggregate (no sort) and still
+    combines map-side. Rows sharing a key and an ordering value must be
+    identical copies, since each column is picked independently."""
+    payload = [c for c in df.columns if c not in keys]
+    aggs = [F.max_by(c, order).alias(c) if c != order else F.max(c).alias(c) for c in payload]
+    return df.groupBy(*keys).agg(*aggs)

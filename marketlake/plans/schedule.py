@@ -17,7 +17,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marketlake.operators.documents import FEEDS, classify
 from marketlake.plans.audit import audit_from_documents, date_spine
@@ -63,13 +62,9 @@ def _write(spark: SparkSession, root: str, feed: str, docs: DataFrame, outcome:
                 latest_snapshot(upto).write.mode("overwrite").parquet(f"{root}/boards/snapshot")
         else:
             rows = rows_of(FEEDS[feed], loadable).checkpoint(eager=True)
-            overwrite_partitions(rows, f"{root}/{feed}/rows", "load_date")
-            written = {r[0] for r in rows.select("load_date").distinct().collect()}
-            empty = StructType([f for f in rows.schema.fields if f.name != "load_date"])
-            for day in outcome.where(F.col("load_date") <= F.lit(last_loadable)).select("load_date").collect():
-                if day[0] not in written:
-                    (spark.createDataFrame([], empty).write.mode("overwrite")
-                     .parquet(f"{root}/{feed}/rows/load_date={day[0]}"))
+            days = [r[0] for r in outcome.where(F.col("load_date") <= F.lit(last_loadable))
+                    .select("load_date").collect()]
+            overwrite_partitions(rows, f"{root}/{feed}/rows", "load_date", touched=days)
     # audit rows only after the rows they describe are stored
     overwrite_partitions(outcome.select("feed", "status", "n_docs", "n_rows", "message", "load_date"),
                          f"{root}/{feed}/audit", "load_date")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.conform import ColumnSpec as C
 from marketlake.operators.conform import TableSpec, accepted, rejected, with_failures
-from marketlake.operators.latest import latest_rows
+from marketlake.operators.latest import latest_by_column, latest_rows
 from marketlake.session import read_table, run_folder
 
 # Declared warehouse tables: column names, declared types, nullability and
@@ -97,11 +97,17 @@ def build_dim_date(spark: SparkSession, start: date = DIM_DATE_START,
 
 # ------------------------------------------------------------- candidates
 
-def current_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_transactions(spark: SparkSession, tables_dir: str,
+                         columns: list[str] | None = None) -> DataFrame:
     """Latest-received version per transaction id: a correction replaces
-    the original and identical resends count once."""
-    return latest_rows(read_table(spark, tables_dir, "bank_transactions"),
-                       ["transaction_id"], ["received_at"])
+    the original and identical resends count once. Only ``columns`` are
+    read and shuffled (default: the fact's own columns)."""
+    columns = columns or [c for c in TABLES["fact_transactions"].names if c != "transaction_id"]
+    source = read_table(spark, tables_dir, "bank_transactions").select(
+        "transaction_id", *columns, "received_at")
+    if "fees" in columns:
+        return latest_rows(source, ["transaction_id"], ["received_at"])
+    return latest_by_column(source, ["transaction_id"], "received_at")
 
 
 def _codes(spark: SparkSession, tables_dir: str, code_set: str) -> DataFrame:
@@ -114,10 +120,10 @@ def candidates(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     def read(name: str) -> DataFrame:
         return read_table(spark, tables_dir, name)
 
-    if table == "dim_customer":
-        return latest_rows(read("bank_customers"), ["customer_id"], ["updated_at"])
-    if table == "dim_account":
-        return latest_rows(read("bank_accounts"), ["account_id"], ["updated_at"])
+    if table in ("dim_customer", "dim_account"):
+        source, key = ("bank_customers", "customer_id") if table == "dim_customer" else ("bank_accounts", "account_id")
+        versions = read(source).select(*TABLES[table].names, "updated_at")
+        return latest_rows(versions, [key], ["updated_at"])
     if table == "dim_branch":
         return read("bank_branches")
     if table == "dim_employee":
@@ -144,7 +150,7 @@ def candidates(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     if table == "fact_transactions":
         return current_transactions(spark, tables_dir)
     if table == "fact_fees":
-        return (current_transactions(spark, tables_dir)
+        return (current_transactions(spark, tables_dir, ["date_id", "account_id", "fees"])
                 .select("transaction_id", "date_id", "account_id", F.explode("fees").alias("fee"))
                 .select(F.col("fee.fee_id").alias("fee_id"), "transaction_id", "date_id",
                         "account_id", F.col("fee.fee_amount").alias("fee_amount"),

@@ -45,11 +45,23 @@ def stored_partitions(spark: SparkSession, path: str, schema: StructType, column
     return stored.join(keys, stored[column].eqNullSafe(keys[column]), "left_semi")
 
 
-def overwrite_partitions(df: DataFrame, path: str, by: list[str] | str) -> None:
-    """Replace exactly the partitions present in ``df``."""
+def overwrite_partitions(df: DataFrame, path: str, by: list[str] | str,
+                         touched: list | set | None = None) -> None:
+    """Replace exactly the partitions present in ``df``. Values in
+    ``touched`` (single partition column) that ``df`` no longer holds are
+    rewritten empty, so a partition whose rows all went away is cleared.
+    ``df`` must not read ``path`` (checkpoint it first)."""
     cols = [by] if isinstance(by, str) else by
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
+    if touched:
+        present = set(distinct_values(df, cols[0]))
+        empty = StructType([f for f in df.schema.fields if f.name != cols[0]])
+        for value in set(touched) - present:
+            if value is None:
+                continue
+            df.sparkSession.createDataFrame([], empty).write.mode("overwrite").parquet(
+                f"{path}/{cols[0]}={value}")
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str] | str, mode: str = "overwrite") -> None:

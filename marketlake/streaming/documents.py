@@ -78,9 +78,8 @@ class DocumentStore:
             fresh = (rows_of(self.feed, classified.join(winners, ["file_name", "fetched_at"], "left_semi"))
                      .select(*rows_schema.names))
             merged_rows = kept.unionByName(fresh).checkpoint(eager=True)
-            # an empty day still needs its partition cleared
-            overwrite_partitions(merged_rows, self.rows_path, "load_date")
-            self._clear_emptied(stored_rows, merged_rows)
+            # a day whose rows all went away still needs its partition cleared
+            overwrite_partitions(merged_rows, self.rows_path, "load_date", touched=days)
 
             registry = (stored_files.join(winners.select("file_name"), "file_name", "left_anti")
                         .unionByName(incoming.join(winners, ["file_name", "fetched_at"], "left_semi")))
@@ -95,13 +94,6 @@ class DocumentStore:
         finally:
             classified.unpersist()
 
-    def _clear_emptied(self, before: DataFrame, after: DataFrame) -> None:
-        """Days that had rows and now have none are rewritten empty."""
-        emptied = set(distinct_values(before, "load_date")) - set(distinct_values(after, "load_date"))
-        for day in emptied:
-            path = f"{self.rows_path}/load_date={day}"
-            self.spark.createDataFrame([], after.drop("load_date").schema).write.mode("overwrite").parquet(path)
-
     def rows(self) -> DataFrame:
         """Stored rows without lineage columns, ``load_date`` first."""
         stored = self.spark.read.parquet(self.rows_path).drop(*LINEAGE)

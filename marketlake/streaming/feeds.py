@@ -161,11 +161,7 @@ class TurnoverStore:
             return
         rows = self.rows.rows_with_lineage().where(F.col("tradedate").isin(touched))
         totals = turnover(current_aggregates(rows)).select(*TURNOVER_SCHEMA.names).checkpoint(eager=True)
-        overwrite_partitions(totals, self.turnover_path, "tradedate")
-        present = set(distinct_values(totals, "tradedate"))
-        for day in set(touched) - present:
-            empty = self.spark.createDataFrame([], StructType(TURNOVER_SCHEMA.fields[:-1]))
-            empty.write.mode("overwrite").parquet(f"{self.turnover_path}/tradedate={day}")
+        overwrite_partitions(totals, self.turnover_path, "tradedate", touched=touched)
 
     def turnover(self) -> DataFrame:
         return self.spark.read.parquet(self.turnover_path).select(

@@ -158,11 +158,11 @@ class DailyTotalsStore:
             stored = stored_partitions(spark, self.current_path, CURRENT_SCHEMA, "day", days)
             merged = (stored.join(w.select("transaction_id"), "transaction_id", "left_anti")
                       .unionByName(w.drop("previous_day"))).checkpoint(eager=True)
-            overwrite_partitions(merged, self.current_path, "day")
+            overwrite_partitions(merged, self.current_path, "day", touched=days)
             totals = (merged.groupBy("day", "currency_id")
                       .agg(F.count(F.lit(1)).alias("n_transactions"), F.sum("amount").alias("total_amount"))
                       .select(*TOTALS_SCHEMA.names))
-            overwrite_partitions(totals, self.totals_path, "day")
+            overwrite_partitions(totals, self.totals_path, "day", touched=days)
         finally:
             w.unpersist()
 
@@ -230,7 +230,7 @@ class TransactionFactStore:
             ids = w.select(F.col("transaction_id").cast("decimal(20,0)").alias("transaction_id"))
             merged = (stored.join(ids, "transaction_id", "left_anti").unionByName(good)
                       .checkpoint(eager=True))
-            overwrite_partitions(merged, self.fact_path, "bucket")
+            overwrite_partitions(merged, self.fact_path, "bucket", touched=buckets)
             bad = rejected(checked, FACT).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             overwrite_partitions(bad, self.quarantine_path, "batch_id")
         finally:
