@@ -25,6 +25,12 @@ def decode_by_position(rows: DataFrame, names: list[str], keep: list[str]) -> Da
     return rows.select(*keep, *[cell_at(i).alias(n) for i, n in enumerate(names)])
 
 
+def decode_by_header(rows: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+    """Cells bound to ``names`` through each row's own header, so column
+    order may change between documents; a name absent from a header is NULL."""
+    return rows.select(*keep, *[cell_named(n).alias(n) for n in names])
+
+
 # Variant type names that hold whole numbers.
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 

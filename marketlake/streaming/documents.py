@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlake.operators.documents import FeedSpec, classify, latest_copies
+from marketlake.operators.documents import FeedSpec, classify
 from marketlake.plans.audit import audit_message, day_status
 from marketlake.plans.feeds import LINEAGE, aggregate_rows, quote_rows
 from marketlake.schemas import flat_schema
@@ -58,8 +58,8 @@ class DocumentStore:
         """Merge landed documents (``file_name, fetched_at, size_bytes,
         body``); returns the days it rewrote."""
         spark = self.spark
-        docs = latest_copies(landed.select("file_name", "fetched_at", "size_bytes", "body"))
-        classified = classify(docs, self.feed).persist()
+        classified = classify(landed.select("file_name", "fetched_at", "size_bytes", "body"),
+                              self.feed).persist()
         try:
             days = distinct_values(classified, "load_date")
             if not days:

@@ -23,6 +23,7 @@ from marketlake.plans.market import current_aggregates, turnover
 from marketlake.schemas import flat_schema
 from marketlake.sinks.files import (distinct_values, overwrite_partitions, read_stored,
                                     stored_partitions)
+from marketlake.sources.files import as_documents
 from marketlake.streaming.documents import DocumentStore
 
 ARRIVAL_SCHEMA = flat_schema(
@@ -30,15 +31,19 @@ ARRIVAL_SCHEMA = flat_schema(
 
 
 def read_arrivals(spark: SparkSession, arrivals: str, archive: str | None = None,
-                  max_files: int | None = None) -> DataFrame:
-    """Stream of landed documents. With ``archive``, files of committed
-    batches are moved there, retiring them from the arrivals folder."""
-    reader = spark.readStream.schema(ARRIVAL_SCHEMA)
+                  max_files: int | None = None, raw_json: bool = False) -> DataFrame:
+    """Stream of landed documents: Parquet files of document rows, or with
+    ``raw_json`` the fetched JSON files themselves, one document per file.
+    With ``archive``, files of committed batches are moved there, retiring
+    them from the arrivals folder."""
+    reader = spark.readStream
     if archive:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(arrivals)
+    if raw_json:
+        return as_documents(reader.text(arrivals, wholetext=True))
+    return reader.schema(ARRIVAL_SCHEMA).parquet(arrivals)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -50,12 +55,12 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
 
 def start_feed_stream(spark: SparkSession, feed: FeedSpec | str, arrivals: str, root: str,
                       checkpoint: str, archive: str | None = None, available_now: bool = True,
-                      max_files: int | None = None) -> StreamingQuery:
+                      max_files: int | None = None, raw_json: bool = False) -> StreamingQuery:
     """Keep the feed table under ``root`` equal to the batch load of every
     document that has arrived (history or aggregates)."""
     feed = FEEDS[feed] if isinstance(feed, str) else feed
     store = DocumentStore(spark, feed, root)
-    return _run(read_arrivals(spark, arrivals, archive, max_files),
+    return _run(read_arrivals(spark, arrivals, archive, max_files, raw_json),
                 lambda batch, _epoch: store.apply(batch), checkpoint, available_now)
 
 
@@ -84,8 +89,8 @@ class BoardSnapshotStore:
 
     def apply(self, landed: DataFrame) -> None:
         spark = self.spark
-        batch = latest_copies(landed.select("file_name", "fetched_at", "size_bytes", "body"))
-        classified = classify(batch, BOARDS, keep_body=True)
+        classified = classify(landed.select("file_name", "fetched_at", "size_bytes", "body"), BOARDS,
+                              keep_body=True)
         incoming = classified.select(*BOARD_DOC_SCHEMA.names)
         days = distinct_values(incoming, "load_date")
         if not days:
