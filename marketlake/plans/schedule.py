@@ -22,7 +22,7 @@ from marketlake.operators.documents import FEEDS, classify
 from marketlake.plans.audit import audit_from_documents, date_spine
 from marketlake.plans.feeds import board_rows, latest_snapshot
 from marketlake.session import read_table, run_folder
-from marketlake.sinks.files import overwrite_partitions
+from marketlake.sinks.files import distinct_values, overwrite_partitions, stored_partitions
 from marketlake.streaming.documents import rows_of
 
 RESULT_SCHEMA = "feed string, load_date date, status string, n_rows bigint"
@@ -64,7 +64,10 @@ def _write(spark: SparkSession, root: str, feed: str, docs: DataFrame, outcome:
             rows = rows_of(FEEDS[feed], loadable).checkpoint(eager=True)
             days = [r[0] for r in outcome.where(F.col("load_date") <= F.lit(last_loadable))
                     .select("load_date").collect()]
-            overwrite_partitions(rows, f"{root}/{feed}/rows", "load_date", touched=days)
+            path = f"{root}/{feed}/rows"
+            previous = distinct_values(stored_partitions(spark, path, rows.schema, "load_date", days),
+                                       "load_date")
+            overwrite_partitions(rows, path, "load_date", previous=previous)
     # audit rows only after the rows they describe are stored
     overwrite_partitions(outcome.select("feed", "status", "n_docs", "n_rows", "message", "load_date"),
                          f"{root}/{feed}/audit", "load_date")

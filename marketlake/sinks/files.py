@@ -46,18 +46,22 @@ def stored_partitions(spark: SparkSession, path: str, schema: StructType, column
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: list[str] | str,
-                         touched: list | set | None = None) -> None:
-    """Replace exactly the partitions present in ``df``. Values in
-    ``touched`` (single partition column) that ``df`` no longer holds are
-    rewritten empty, so a partition whose rows all went away is cleared.
-    ``df`` must not read ``path`` (checkpoint it first)."""
+                         previous: list | set | None = None) -> None:
+    """Replace exactly the partitions present in ``df``. ``previous`` lists
+    the partition values (single partition column) that held rows before
+    this write; those ``df`` no longer holds are rewritten empty, so a
+    partition whose rows all went away is cleared. ``df`` must not read
+    ``path`` (checkpoint it first), and ``previous`` must be computed
+    before the call."""
     cols = [by] if isinstance(by, str) else by
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # rebalance clusters rows by partition so each partition gets few files;
+    # adaptive execution splits an oversized partition and merges tiny ones
+    (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
-    if touched:
+    if previous:
         present = set(distinct_values(df, cols[0]))
         empty = StructType([f for f in df.schema.fields if f.name != cols[0]])
-        for value in set(touched) - present:
+        for value in set(previous) - present:
             if value is None:
                 continue
             df.sparkSession.createDataFrame([], empty).write.mode("overwrite").parquet(
@@ -68,7 +72,7 @@ def write_partitioned(df: DataFrame, path: str, by: list[str] | str, mode: str =
     """Lay rows out by ``by``. In overwrite mode only the partitions
     present in ``df`` are replaced, so reruns of a day are repeatable."""
     cols = [by] if isinstance(by, str) else by
-    writer = df.write.mode(mode)
+    writer = df.hint("rebalance", *cols).write.mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*cols).parquet(path)

@@ -77,9 +77,9 @@ class DocumentStore:
             kept = stored_rows.join(winners.select("file_name"), "file_name", "left_anti")
             fresh = (rows_of(self.feed, classified.join(winners, ["file_name", "fetched_at"], "left_semi"))
                      .select(*rows_schema.names))
+            previous = distinct_values(stored_rows, "load_date")
             merged_rows = kept.unionByName(fresh).checkpoint(eager=True)
-            # a day whose rows all went away still needs its partition cleared
-            overwrite_partitions(merged_rows, self.rows_path, "load_date", touched=days)
+            overwrite_partitions(merged_rows, self.rows_path, "load_date", previous=previous)
 
             registry = (stored_files.join(winners.select("file_name"), "file_name", "left_anti")
                         .unionByName(incoming.join(winners, ["file_name", "fetched_at"], "left_semi")))

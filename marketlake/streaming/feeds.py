@@ -166,7 +166,10 @@ class TurnoverStore:
             return
         rows = self.rows.rows_with_lineage().where(F.col("tradedate").isin(touched))
         totals = turnover(current_aggregates(rows)).select(*TURNOVER_SCHEMA.names).checkpoint(eager=True)
-        overwrite_partitions(totals, self.turnover_path, "tradedate", touched=touched)
+        previous = distinct_values(
+            stored_partitions(self.spark, self.turnover_path, TURNOVER_SCHEMA, "tradedate", touched),
+            "tradedate")
+        overwrite_partitions(totals, self.turnover_path, "tradedate", previous=previous)
 
     def turnover(self) -> DataFrame:
         return self.spark.read.parquet(self.turnover_path).select(

@@ -156,13 +156,14 @@ class DailyTotalsStore:
             if not days:
                 return
             stored = stored_partitions(spark, self.current_path, CURRENT_SCHEMA, "day", days)
+            previous = distinct_values(stored, "day")
             merged = (stored.join(w.select("transaction_id"), "transaction_id", "left_anti")
                       .unionByName(w.drop("previous_day"))).checkpoint(eager=True)
-            overwrite_partitions(merged, self.current_path, "day", touched=days)
+            overwrite_partitions(merged, self.current_path, "day", previous=previous)
             totals = (merged.groupBy("day", "currency_id")
                       .agg(F.count(F.lit(1)).alias("n_transactions"), F.sum("amount").alias("total_amount"))
                       .select(*TOTALS_SCHEMA.names))
-            overwrite_partitions(totals, self.totals_path, "day", touched=days)
+            overwrite_partitions(totals, self.totals_path, "day", previous=previous)
         finally:
             w.unpersist()
 
@@ -227,10 +228,11 @@ class TransactionFactStore:
                     .select(*[F.col(c.name).cast(c.spark_type).alias(c.name) for c in FACT.columns],
                             "received_at", "bucket"))
             stored = stored_partitions(spark, self.fact_path, stored_fact_schema(), "bucket", buckets)
+            previous = distinct_values(stored, "bucket")
             ids = w.select(F.col("transaction_id").cast("decimal(20,0)").alias("transaction_id"))
             merged = (stored.join(ids, "transaction_id", "left_anti").unionByName(good)
                       .checkpoint(eager=True))
-            overwrite_partitions(merged, self.fact_path, "bucket", touched=buckets)
+            overwrite_partitions(merged, self.fact_path, "bucket", previous=previous)
             bad = rejected(checked, FACT).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             overwrite_partitions(bad, self.quarantine_path, "batch_id")
         finally:
