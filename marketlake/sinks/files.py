@@ -54,6 +54,8 @@ def overwrite_partitions(df: DataFrame, path: str, by: list[str] | str,
     ``path`` (checkpoint it first), and ``previous`` must be computed
     before the call."""
     cols = [by] if isinstance(by, str) else by
+    if not previous and df.isEmpty():
+        return
     # rebalance clusters rows by partition so each partition gets few files;
     # adaptive execution splits an oversized partition and merges tiny ones
     (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -9,10 +9,12 @@ from marketlake.plans import schedule
 
 
 def _stored(spark, path):
-    import os
-    if not os.path.exists(path):
+    from pyspark.errors import AnalysisException
+    try:
+        return Counter(map(tuple, spark.read.parquet(path).collect()))
+    except AnalysisException as exc:
+        assert "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc)
         return Counter()
-    return Counter(map(tuple, spark.read.parquet(path).collect()))
 
 
 @pytest.mark.parametrize("feed", ["history", "aggregates", "boards"])
@@ -45,5 +47,5 @@ def test_blocked_day_loads_nothing(spark, small, scratch):
                             date(2024, 1, 1)).collect()
     blocked = [r for r in out if r.status == "blocked"]
     assert all(r.n_rows == 0 for r in blocked)
-    stored_days = {r.load_date for r in spark.read.parquet(f"{scratch}/history/rows").select("load_date").distinct().collect()}
+    stored_days = {row[-1] for row in _stored(spark, f"{scratch}/history/rows")}
     assert not stored_days & {r.load_date for r in blocked}
