@@ -222,3 +222,30 @@ def land_feed_documents(spark: SparkSession, tables_dir: str, root: str | None =
     for name, feed in FEEDS.items():
         landed = land_documents(as_landed(read_table(spark, tables_dir, feed.table), name), path)
     return landed
+
+
+# -------------------------------------------------------------- latency
+
+def landing_latency(pages: DataFrame, feed: str) -> DataFrame:
+    """Per load day: files landed (distinct names), every landing counted,
+    and hours from the day's midnight to its first and last landing."""
+    day_start = F.to_timestamp(file_load_date("file_name"))
+    hours = (F.unix_micros("fetched_at") - F.unix_micros(day_start)) / F.lit(3_600_000_000)
+    return (pages.select(file_load_date("file_name").alias("load_date"), "file_name", "fetched_at",
+                         hours.alias("_h"))
+            .where(F.col("load_date").isNotNull())
+            .groupBy("load_date")
+            .agg(F.countDistinct("file_name").alias("n_files"),
+                 F.count(F.lit(1)).alias("n_landings"),
+                 F.min("fetched_at").alias("first_fetched_at"),
+                 F.max("fetched_at").alias("last_fetched_at"),
+                 F.min("_h").alias("hours_to_first"),
+                 F.max("_h").alias("hours_to_last"))
+            .select(F.lit(feed).alias("feed"), "*"))
+
+
+def feed_landing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after each feed day its documents landed: a day whose
+    first landing drifts later is a day the provider published late."""
+    parts = [landing_latency(read_table(spark, tables_dir, f.table), n) for n, f in FEEDS.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -107,3 +107,22 @@ def enrich_with_versions(quotes: DataFrame, versions: DataFrame,
 def quote_board_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     quotes = numeric_quotes(current_quotes_all(spark, tables_dir))
     return enrich_with_versions(quotes, board_snapshot_history(spark, tables_dir))
+
+
+def board_listing_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per board: first and last valid snapshot listing it, how many valid
+    snapshots list it, its number of versions, and how often its title
+    changed between consecutive versions."""
+    snaps = valid_snapshots(spark, tables_dir)
+    versions = board_versions(snaps)
+    w = Window.partitionBy("boardid").orderBy("valid_from")
+    titled = versions.select("boardid", "title",
+                             (~F.col("title").eqNullSafe(F.lag("title").over(w))
+                              & F.lag("valid_from").over(w).isNotNull()).cast("int").alias("_changed"))
+    per_version = titled.groupBy("boardid").agg(F.count(F.lit(1)).alias("n_versions"),
+                                                 F.sum("_changed").cast("bigint").alias("n_title_changes"))
+    listed = snaps.groupBy("boardid").agg(F.min("load_date").alias("first_listed"),
+                                          F.max("load_date").alias("last_listed"),
+                                          F.count(F.lit(1)).alias("n_snapshots"))
+    return listed.join(per_version, "boardid").select(
+        "boardid", "first_listed", "last_listed", "n_snapshots", "n_versions", "n_title_changes")

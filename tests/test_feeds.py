@@ -110,3 +110,22 @@ def test_land_documents_replaces_only_refetched_files(spark, scratch):
     older = spark.createDataFrame([("history", d, "history_20240103_000100.json", datetime(2024, 1, 4, 1), 3, "old")], schema)
     landed = audit.land_documents(older, scratch)
     assert sorted(r.body for r in landed.collect()) == ["p1", "p2b"]
+
+
+def test_landing_latency(spark, small):
+    import pyarrow.parquet as pq
+    rows = audit.feed_landing_latency(spark, small).where("feed = 'history'").collect()
+    pages = pq.read_table(os.path.join(small, "quote_pages.parquet")).to_pylist()
+    by_day = {}
+    for p in pages:
+        d = brute.load_date_of(p["file_name"])
+        if d is not None:
+            by_day.setdefault(d, []).append(p)
+    assert {r.load_date for r in rows} == set(by_day)
+    for r in rows:
+        ps = by_day[r.load_date]
+        assert r.n_landings == len(ps) and r.n_files == len({p["file_name"] for p in ps})
+        first = min(p["fetched_at"] for p in ps).replace(tzinfo=None)
+        assert r.first_fetched_at == first
+        expect = (first - __import__("datetime").datetime.combine(r.load_date, __import__("datetime").time())).total_seconds() / 3600
+        assert abs(r.hours_to_first - expect) < 1e-9

@@ -184,3 +184,33 @@ def test_board_changes_and_enrichment(spark, tables):
             i = bisect.bisect_right(days, r.tradedate)
             want = titles[days[i - 1]].get(r.boardid, (None, None, None)) if i else (None, None, None)
             assert (r.title, r.board_group_id, r.market_id) == want
+
+
+def test_board_listing_durations(spark, tables):
+    from marketlake.plans.feeds import board_rows, feed_documents, typed_board_rows
+    from marketlake.operators.documents import BOARDS
+    snaps = typed_board_rows(board_rows(feed_documents(spark, tables, BOARDS))).collect()
+    days = sorted({r.load_date for r in snaps})
+    listed = defaultdict(dict)
+    for r in snaps:
+        listed[r.boardid][r.load_date] = r
+    got = {r.boardid: r for r in boards.board_listing_durations(spark, tables).collect()}
+    assert set(got) == set(listed)
+    for b, per_day in listed.items():
+        g = got[b]
+        assert (g.first_listed, g.last_listed, g.n_snapshots) == (min(per_day), max(per_day), len(per_day))
+        # versions: runs over consecutive valid days with equal values
+        n_versions, n_changes, prev_day, prev_row, prev_title = 0, 0, None, None, None
+        for d in days:
+            row = per_day.get(d)
+            if row is None:
+                prev_day = None
+                continue
+            values = tuple(row)[2:]
+            if prev_day is None or prev_row != values:
+                n_versions += 1
+                if n_versions > 1:
+                    n_changes += int(row.title != prev_title)
+                prev_title = row.title
+            prev_day, prev_row = d, values
+        assert (g.n_versions, g.n_title_changes) == (n_versions, n_changes)
