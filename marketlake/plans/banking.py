@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import date_from_id, month_start
-from marketlake.operators.conform import accepted, with_failures
+from marketlake.operators.conform import with_failures
+from marketlake.operators.joins import hot_keys, salted_join
 from marketlake.operators.latest import latest_rows
 from marketlake.plans.warehouse import TABLES, load_table
 from marketlake.session import read_table
@@ -134,10 +135,15 @@ def monthly_fees_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def closed_account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transactions booked after their account's closing date."""
+    """Transactions booked after their account's closing date. The output
+    is per transaction, so nothing can be summed first; accounts that carry
+    a large share of all transactions are salted across tasks instead."""
     closed = (load_table(spark, tables_dir, "dim_account").where(F.col("close_date").isNotNull())
               .select("account_id", "close_date"))
-    return (transactions(spark, tables_dir).join(closed, "account_id")
+    facts = transactions(spark, tables_dir).select("transaction_id", "account_id", "date", "amount")
+    # hot accounts are counted on the raw extract: one narrow column, no dedup
+    hot = hot_keys(read_table(spark, tables_dir, "bank_transactions").select("account_id"), "account_id")
+    return (salted_join(facts, closed, "account_id", hot=hot, salt_by="transaction_id")
             .where(F.col("close_date") < F.col("date"))
             .select("transaction_id", "account_id", "date", "close_date",
                     F.datediff("date", "close_date").alias("days_after_close"), "amount"))
@@ -215,14 +221,20 @@ def approx_payment_amount_quantiles(spark: SparkSession, tables_dir: str,
 
 def employee_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly transactions per employee and how many were booked outside
-    the employee's own branch (NULL when the employee is unknown)."""
+    the employee's own branch (NULL when the employee is unknown). Facts
+    are counted per employee, month, branch and customer before the staff
+    join, so a busy employee reaches the join as few rows."""
     staff = load_table(spark, tables_dir, "dim_employee").select(
         "employee_id", F.col("branch_id").alias("_home"))
-    t = transactions(spark, tables_dir).join(staff, "employee_id", "left")
-    return t.groupBy("employee_id", month_start("date").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_transactions"),
+    grains = (transactions(spark, tables_dir)
+              .groupBy("employee_id", month_start("date").alias("month"), "branch_id", "customer_id")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    t = grains.join(staff, "employee_id", "left")
+    return t.groupBy("employee_id", "month").agg(
+        F.sum("_n").cast("bigint").alias("n_transactions"),
         F.countDistinct("customer_id").alias("n_customers"),
-        F.sum((F.col("branch_id") != F.col("_home")).cast("bigint")).alias("n_other_branch"))
+        F.sum(F.when(F.col("branch_id") != F.col("_home"), F.col("_n"))
+              .when(F.col("_home").isNotNull(), F.lit(0))).cast("bigint").alias("n_other_branch"))
 
 
 def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:

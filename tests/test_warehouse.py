@@ -74,3 +74,15 @@ def test_orphan_links_match_direct_counts(spark, odd):
         keys = {r[0] for r in tables[t].select(F.col(k).cast("decimal(20,0)")).distinct().collect()}
         vals = [r[0] for r in tables[f].select(F.col(c).cast("decimal(20,0)")).collect() if r[0] is not None]
         assert got[(f, c)] == (len(vals), sum(v not in keys for v in vals)), (f, c)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from marketlake.operators.joins import hot_keys, salted_join
+    fact = spark.range(0, 20000).selectExpr("id AS row_id", "CASE WHEN id % 3 = 0 THEN 7 ELSE id % 50 END AS k")
+    dim = spark.range(0, 40).selectExpr("id AS k", "concat('d', id) AS name")
+    assert hot_keys(fact, "k", share=0.1, min_rows=10) == [7]
+    for how in ("inner", "left"):
+        plain = fact.join(dim, "k", how)
+        salted = salted_join(fact, dim, "k", how, buckets=8, hot=[7], salt_by="row_id")
+        assert Counter(map(tuple, salted.select(*plain.columns).collect())) == \
+            Counter(map(tuple, plain.collect()))
