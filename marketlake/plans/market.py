@@ -15,6 +15,7 @@ from marketlake.functions.numbers import exact_sum, text_to_double, text_to_int,
 from marketlake.operators.latest import latest_rows
 from marketlake.plans.feeds import (HISTORY_COLUMNS, LINEAGE, load_market_aggregates_rows,
                                     load_quote_history_rows)
+from marketlake.sinks.keyed import merge_latest
 
 QUOTE_KEY = ["boardid", "secid", "tradedate"]
 AGGREGATE_KEY = ["market_name", "secid", "tradedate"]
@@ -220,3 +221,20 @@ def history_aggregates_reconcile(spark: SparkSession, tables_dir: str) -> DataFr
     return joined.select("secid", "tradedate", "history_value", "aggregates_value",
                          (F.col("history_value") - F.col("aggregates_value")).alias("diff"),
                          presence.alias("presence"))
+
+
+# ------------------------------------------------------------ stored upserts
+
+def upsert_quotes(rows: DataFrame, path: str) -> None:
+    """Merge loaded quote rows (with lineage) into the keyed quote table at
+    ``path``, partitioned by trading day; later loads replace earlier ones
+    and a rerun with the same rows changes nothing."""
+    merge_latest(keyed_quotes(rows), path, QUOTE_KEY, ["load_date", *LINEAGE], "tradedate")
+
+
+def upsert_aggregates(rows: DataFrame, path: str) -> None:
+    """Merge loaded aggregate rows (with lineage) into the keyed aggregates
+    table at ``path``, partitioned by trading day."""
+    keyed = rows.where(F.col("market_name").isNotNull() & F.col("secid").isNotNull()
+                       & F.col("tradedate").isNotNull())
+    merge_latest(keyed, path, AGGREGATE_KEY, ["updated_at", "load_date", *LINEAGE], "tradedate")

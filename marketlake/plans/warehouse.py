@@ -371,7 +371,12 @@ def create_warehouse(spark: SparkSession, tables: dict[str, DataFrame], database
 def create_warehouse_catalog(spark: SparkSession, tables_dir: str, database: str = "bank_warehouse",
                              root: str | None = None) -> DataFrame:
     """Load all fifteen tables, store them sorted and register them in one
-    database; a rerun replaces every table."""
+    database, with the refused rows quarantined beside them (``_rejects``,
+    by table); a rerun replaces every table."""
     tables = {t: load_table(spark, tables_dir, t) for t in LOADED_TABLES}
     tables["dim_date"] = build_dim_date(spark)
-    return create_warehouse(spark, tables, database, run_folder(spark, "warehouse", root))
+    folder = run_folder(spark, "warehouse", root)
+    summary = create_warehouse(spark, tables, database, folder)
+    (warehouse_rejects(spark, tables_dir).write.mode("overwrite")
+     .partitionBy("table_name").parquet(f"{folder}/_rejects"))
+    return summary

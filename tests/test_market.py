@@ -214,3 +214,30 @@ def test_board_listing_durations(spark, tables):
                 prev_title = row.title
             prev_day, prev_row = d, values
         assert (g.n_versions, g.n_title_changes) == (n_versions, n_changes)
+
+
+def test_stored_upserts_merge_in_any_split(spark, small, scratch):
+    from marketlake.plans.feeds import load_market_aggregates_rows, load_quote_history_rows
+    rows = load_quote_history_rows(spark, small)
+    halves = rows.randomSplit([0.5, 0.5], seed=7)
+    for part in (halves[1], halves[0], halves[1]):          # any order, and a rerun
+        market.upsert_quotes(part, f"{scratch}/quotes")
+    stored = spark.read.parquet(f"{scratch}/quotes").select(*market.UPSERT_QUOTE_COLUMNS)
+    want = market.quote_history_upsert(spark, small)
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, want.collect()))
+
+    aggs = load_market_aggregates_rows(spark, small)
+    for part in aggs.randomSplit([0.3, 0.7], seed=3) + [aggs]:
+        market.upsert_aggregates(part, f"{scratch}/aggs")
+    stored = spark.read.parquet(f"{scratch}/aggs").select(*market.UPSERT_AGGREGATE_COLUMNS)
+    want = market.market_aggregates_upsert(spark, small)
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_quarantine_written_by_feed_and_day(spark, odd, scratch):
+    from marketlake.plans import audit
+    faulty = audit.faulty_documents(audit.classified_documents(spark, odd, keep_body=True))
+    audit.write_quarantine(faulty, scratch)
+    back = spark.read.parquet(scratch)
+    assert back.count() == faulty.count() > 0
+    assert {"feed", "load_date", "body"} <= set(back.columns)
