@@ -20,9 +20,10 @@ def cell_named(name: str, cells: str = "cells", columns: str = "columns") -> Col
     return F.when(pos > 0, F.get(F.col(cells), pos - F.lit(1)))
 
 
-def decode_by_position(rows: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+def decode_by_position(rows: DataFrame, names: list[str], keep: list[str],
+                       after: list[str] = ()) -> DataFrame:
     """Cells bound to fixed names by position; the header is ignored."""
-    return rows.select(*keep, *[cell_at(i).alias(n) for i, n in enumerate(names)])
+    return rows.select(*keep, *[cell_at(i).alias(n) for i, n in enumerate(names)], *after)
 
 
 def decode_by_header(rows: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
@@ -87,14 +88,3 @@ def typed_variant_cell(name: str, data_type: DataType) -> Column:
     keeps its value, numbers and booleans keep their JSON value."""
     return F.try_variant_get(cell_named(name), "$", data_type.simpleString())
 
-
-def header_of(rows: DataFrame) -> list[str]:
-    """Header of the rows' documents; every row must share it."""
-    headers = rows.select("columns").distinct().limit(2).collect()
-    if len(headers) > 1:
-        raise ValueError("documents disagree on their header")
-    return list(headers[0]["columns"]) if headers else []
-
-
-def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

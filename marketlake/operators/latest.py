@@ -25,13 +25,6 @@ def latest_rows(df: DataFrame, keys: list[str], order: list[str | Column],
     return out.select(*keys, "_latest.*", *(extra or {}).keys())
 
 
-def earliest_rows(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
-    """One row per ``keys``: the row with the smallest ``order`` tuple."""
-    payload = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    out = df.groupBy(*keys).agg(F.min_by(F.struct(*payload), F.struct(*order_cols)).alias("_first"))
-    return out.select(*keys, "_first.*")
-
 
 def latest_by_column(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """As :func:`latest_rows` for a single, never-null ordering column, one

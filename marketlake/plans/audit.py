@@ -17,6 +17,7 @@ from marketlake.functions.dates import file_load_date
 from marketlake.operators.documents import (FAULT_STATUSES, FEEDS, FeedSpec, classify,
                                             latest_copies)
 from marketlake.session import read_table, run_folder
+from marketlake.sinks.files import write_partitioned
 
 DEFAULT_END = date(2024, 12, 31)
 
@@ -151,8 +152,7 @@ def feed_faulty_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_quarantine(faulty: DataFrame, path: str) -> None:
     """Faulty bodies, stored by feed and day; rerunning a day replaces it."""
-    (faulty.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("feed", "load_date").parquet(path))
+    write_partitioned(faulty, path, ["feed", "load_date"])
 
 
 def repeated_files(pages: DataFrame, feed: str) -> DataFrame:

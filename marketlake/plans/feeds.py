@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.dates import parse_date, parse_timestamp, report_date
 from marketlake.functions.numbers import text_to_double, text_to_long
-from marketlake.operators.decode import (cell_at, cell_named, infer_variant_schema,
+from marketlake.operators.decode import (cell_named, decode_by_position, infer_variant_schema,
                                          typed_variant_cell)
 from marketlake.operators.documents import (AGGREGATES, BOARDS, HISTORY, FeedSpec, classify,
                                             ok_rows)
@@ -46,9 +46,8 @@ def quote_rows(classified: DataFrame) -> DataFrame:
     Cells are text exactly as the JSON parser prints them: strings as
     given, integers in their digits, other numbers as the shortest double
     text (``1.50`` gives ``1.5``)."""
-    rows = ok_rows(classified)
-    return rows.select("load_date", *[cell_at(i).alias(n) for i, n in enumerate(HISTORY_COLUMNS)],
-                       *LINEAGE)
+    return decode_by_position(ok_rows(classified), HISTORY_COLUMNS, keep=["load_date"],
+                              after=LINEAGE)
 
 
 def load_quote_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,10 +50,3 @@ def run_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one source table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder, so later steps that
-    overwrite its inputs, or that lose an executor, never recompute it from
-    a source that has changed."""
-    return df.checkpoint(eager=True)

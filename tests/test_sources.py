@@ -39,3 +39,26 @@ def test_scan_and_stream_json_files(spark, scratch):
     q.stop()
     stored = sf.DocumentStore(spark, HISTORY, f"{scratch}/table").rows()
     assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_fetch_then_land(spark, scratch):
+    """Fetch on executors with a made-up fetcher, then land what came back."""
+    from datetime import date
+    from marketlake.plans.audit import land_documents
+    from marketlake.sources.fetch import fetch_documents, fetched_as_landed
+    requests = spark.createDataFrame(
+        [("history", date(2024, 1, 3), "https://feeds.example.com/h?date=2024-01-03", "history_20240103_000000.json"),
+         ("history", date(2024, 1, 4), "https://feeds.example.com/h?date=2024-01-04", "history_20240104_000000.json")],
+        "feed string, load_date date, url string, file_name string")
+
+    def fake_fetch(url):
+        if url.endswith("01-04"):
+            raise OSError("made-up outage for the test")
+        return '{"history": {"columns": [], "data": []}}'
+
+    fetched = fetch_documents(requests, fetch=fake_fetch, retries=2, delay_s=0.0, concurrency=2).collect()
+    by_day = {r.load_date: r for r in fetched}
+    assert by_day[date(2024, 1, 3)].attempts == 1 and by_day[date(2024, 1, 3)].error is None
+    assert by_day[date(2024, 1, 4)].attempts == 3 and "outage" in by_day[date(2024, 1, 4)].error
+    landed = land_documents(fetched_as_landed(spark.createDataFrame(fetched)), f"{scratch}/landed")
+    assert [r.file_name for r in landed.collect()] == ["history_20240103_000000.json"]
