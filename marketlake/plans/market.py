@@ -59,21 +59,14 @@ def numeric_quotes(current: DataFrame) -> DataFrame:
 
 
 def typed_quotes(current: DataFrame) -> DataFrame:
-    """Current quotes with proper types: counts whole numbers, prices and
-    amounts doubles, text kept as given."""
+    """Current quotes with proper types: key, the two text columns, then
+    every numeric column in feed order; counts are whole numbers, prices
+    and amounts doubles."""
     whole = {"numtrades": text_to_long, "volume": text_to_long, "tradingsession": text_to_int}
-    text = {"boardid", "secid", "tradedate", "shortname", "currencyid"}
-    cols = []
-    for c in HISTORY_COLUMNS:
-        if c in ("boardid", "secid", "tradedate"):
-            continue
-        if c in text:
-            cols.append(F.col(c))
-        elif c in whole:
-            cols.append(whole[c](c).alias(c))
-        else:
-            cols.append(text_to_double(c).alias(c))
-    return current.select(*QUOTE_KEY, *cols)
+    text = ["shortname", "currencyid"]
+    numeric = [c for c in HISTORY_COLUMNS if c not in QUOTE_KEY and c not in text]
+    return current.select(*QUOTE_KEY, *text,
+                          *[(whole[c](c) if c in whole else text_to_double(c)).alias(c) for c in numeric])
 
 
 def typed_quote_history(spark: SparkSession, tables_dir: str) -> DataFrame:
