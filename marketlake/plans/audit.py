@@ -218,10 +218,8 @@ def land_feed_documents(spark: SparkSession, tables_dir: str, root: str | None =
     """Land the three document tables, read as fetch results, in a fresh
     staging folder and return what downstream loads will read."""
     path = run_folder(spark, "landing", root)
-    landed = None
-    for name, feed in FEEDS.items():
-        landed = land_documents(as_landed(read_table(spark, tables_dir, feed.table), name), path)
-    return landed
+    parts = [as_landed(read_table(spark, tables_dir, feed.table), name) for name, feed in FEEDS.items()]
+    return land_documents(parts[0].unionByName(parts[1]).unionByName(parts[2]), path)
 
 
 # -------------------------------------------------------------- latency
