@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,23 +52,42 @@ REPEATED_BROADCAST_LIMIT = 1_000_000
 def latest_copies(pages: DataFrame, limit: int = REPEATED_BROADCAST_LIMIT) -> DataFrame:
     """One row per ``file_name``: the copy with the latest ``fetched_at``.
 
-    Most files land once. Only the names that landed more than once are
-    found with a narrow aggregate over ``(file_name, fetched_at)``; when they
-    are few (counted, not assumed) they are broadcast, so single copies pass
-    through without any shuffle of document bodies, and only repeated copies
-    are shuffled to pick one. Past the limit every copy is shuffled by name.
+    Most files land once. The names that landed more than once are found
+    by a narrow aggregate over ``(file_name, fetched_at)``; when they are
+    few (counted, not assumed) they are broadcast, so document bodies are
+    never shuffled. For Parquet input the aggregate also picks the exact
+    surviving copy by its physical position (file and row index, stable
+    across task retries), and a single scan keeps it; otherwise single and
+    repeated copies are taken apart and only the repeated ones shuffled.
+    Past the limit every copy is shuffled by name.
     """
-    counts = (pages.groupBy("file_name")
-              .agg(F.count(F.lit(1)).alias("_n"), F.max("fetched_at").alias("_latest")))
-    repeated = counts.where(F.col("_n") > 1).select("file_name", "_latest")
-    if repeated.count() <= limit:
-        names = F.broadcast(repeated)
-        once = pages.join(names, "file_name", "left_anti")
-        again = (pages.join(names, "file_name")
-                 .where(F.col("fetched_at") == F.col("_latest"))
-                 .drop("_latest")
-                 .dropDuplicates(["file_name"]))
-        return once.unionByName(again)
+    try:
+        tagged = pages.select("*", F.col("_metadata.file_path").alias("_path"),
+                              F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        tagged = None
+    if tagged is not None:
+        pick = F.max(F.struct("fetched_at", "_path", (-F.col("_row")).alias("_neg")))
+        counts = tagged.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"), pick.alias("_pick"))
+        repeated = counts.where(F.col("_n") > 1).select(
+            "file_name", F.col("_pick._path").alias("_keep_path"), (-F.col("_pick._neg")).alias("_keep_row"))
+        if repeated.count() <= limit:
+            joined = tagged.join(F.broadcast(repeated), "file_name", "left")
+            keep = F.col("_keep_path").isNull() | ((F.col("_path") == F.col("_keep_path"))
+                                                   & (F.col("_row") == F.col("_keep_row")))
+            return joined.where(keep).select(*pages.columns)
+    else:
+        counts = (pages.groupBy("file_name")
+                  .agg(F.count(F.lit(1)).alias("_n"), F.max("fetched_at").alias("_latest")))
+        repeated = counts.where(F.col("_n") > 1).select("file_name", "_latest")
+        if repeated.count() <= limit:
+            names = F.broadcast(repeated)
+            once = pages.join(names, "file_name", "left_anti")
+            again = (pages.join(names, "file_name")
+                     .where(F.col("fetched_at") == F.col("_latest"))
+                     .drop("_latest")
+                     .dropDuplicates(["file_name"]))
+            return once.unionByName(again)
     others = [c for c in pages.columns if c != "file_name"]
     return (pages.groupBy("file_name")
             .agg(F.max_by(F.struct(*others), F.col("fetched_at")).alias("_r"))
