@@ -177,7 +177,8 @@ AGE_BANDS = [(25, "under_25"), (35, "25_34"), (45, "35_44"), (55, "45_54"), (65,
 def age_on(day, birth):
     """Whole years completed on ``day`` by someone born on ``birth``."""
     d, b = F.col(day), F.col(birth)
-    before_birthday = (F.month(d) < F.month(b)) | ((F.month(d) == F.month(b)) & (F.dayofmonth(d) < F.dayofmonth(b)))
+    before_birthday = ((F.month(d) < F.month(b))
+                       | ((F.month(d) == F.month(b)) & (F.dayofmonth(d) < F.dayofmonth(b))))
     return F.year(d) - F.year(b) - before_birthday.cast("int")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.documents import BOARDS
 from marketlake.plans.feeds import board_rows, feed_documents, typed_board_rows
-from marketlake.plans.market import current_quotes_all, numeric_quotes
+from marketlake.plans.market import NUMERIC_QUOTE_COLUMNS, current_quotes_all, numeric_quotes
 
 # Above this many board versions the enrichment join shuffles by board and
 # month instead of broadcasting the versions.
@@ -105,7 +105,7 @@ def enrich_with_versions(quotes: DataFrame, versions: DataFrame,
 
 
 def quote_board_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    quotes = numeric_quotes(current_quotes_all(spark, tables_dir))
+    quotes = numeric_quotes(current_quotes_all(spark, tables_dir, NUMERIC_QUOTE_COLUMNS))
     return enrich_with_versions(quotes, board_snapshot_history(spark, tables_dir))
 
 

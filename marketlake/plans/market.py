@@ -42,20 +42,28 @@ def current_quotes(rows: DataFrame) -> DataFrame:
     return latest_rows(keyed_quotes(rows), QUOTE_KEY, ["load_date", *LINEAGE])
 
 
-def current_quotes_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current quotes with all loaded columns and lineage."""
-    return current_quotes(load_quote_history_rows(spark, tables_dir))
+NUMERIC_QUOTE_COLUMNS = ["numtrades", "value", "volume", "close"]
+
+
+def current_quotes_all(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current quotes with lineage and all loaded columns, or only
+    ``columns`` besides the key: unneeded columns are dropped before the
+    shuffle that picks the current row."""
+    rows = load_quote_history_rows(spark, tables_dir)
+    if columns is not None:
+        rows = rows.select(*QUOTE_KEY, "load_date", *columns, *LINEAGE)
+    return current_quotes(rows)
 
 
 def quote_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed quote table: one current row per board, security and day."""
-    return current_quotes_all(spark, tables_dir).select(*UPSERT_QUOTE_COLUMNS)
+    kept = [c for c in UPSERT_QUOTE_COLUMNS if c not in (*QUOTE_KEY, "load_date")]
+    return current_quotes_all(spark, tables_dir, kept).select(*UPSERT_QUOTE_COLUMNS)
 
 
 def numeric_quotes(current: DataFrame) -> DataFrame:
     """Current quotes with the numbers analytics use read from text."""
-    return current.select(*QUOTE_KEY, *[text_to_double(c).alias(c) for c in
-                                        ("numtrades", "value", "volume", "close")])
+    return current.select(*QUOTE_KEY, *[text_to_double(c).alias(c) for c in NUMERIC_QUOTE_COLUMNS])
 
 
 def typed_quotes(current: DataFrame) -> DataFrame:
@@ -103,12 +111,14 @@ def security_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close-to-close return per board and security, in trading-day order.
     Windows partition by security, so a partition holds at most one row
     per trading day of one security."""
-    return security_daily_returns_of(numeric_quotes(current_quotes_all(spark, tables_dir)))
+    current = current_quotes_all(spark, tables_dir, NUMERIC_QUOTE_COLUMNS)
+    return security_daily_returns_of(numeric_quotes(current))
 
 
 def security_moving_average(spark: SparkSession, tables_dir: str, days: int = 20) -> DataFrame:
     """Average close over each priced day and up to ``days - 1`` before it."""
-    nq = numeric_quotes(current_quotes_all(spark, tables_dir)).where(F.col("close").isNotNull())
+    nq = numeric_quotes(current_quotes_all(spark, tables_dir, NUMERIC_QUOTE_COLUMNS)).where(
+        F.col("close").isNotNull())
     w = Window.partitionBy("boardid", "secid").orderBy("tradedate").rowsBetween(-(days - 1), 0)
     return nq.select(*QUOTE_KEY, F.avg("close").over(w).alias("avg_close"),
                      F.count("close").over(w).cast("int").alias("n_points"))
@@ -116,7 +126,7 @@ def security_moving_average(spark: SparkSession, tables_dir: str, days: int = 20
 
 def security_monthly_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume-weighted average price per board, security and month."""
-    nq = numeric_quotes(current_quotes_all(spark, tables_dir))
+    nq = numeric_quotes(current_quotes_all(spark, tables_dir, NUMERIC_QUOTE_COLUMNS))
     traded = nq.where(F.col("value").isNotNull() & (F.col("volume") > 0))
     return (traded.groupBy("boardid", "secid", month_start("tradedate").alias("month"))
             .agg(F.sum("value").alias("total_value"),
@@ -128,7 +138,8 @@ def top_securities_by_value(spark: SparkSession, tables_dir: str, k: int = 10) -
     """The ``k`` quote rows with the largest value on each trading day.
     The rank filter is pushed below the shuffle as a per-task group limit,
     so each task forwards at most ``k`` rows per day."""
-    nq = numeric_quotes(current_quotes_all(spark, tables_dir)).where(F.col("value").isNotNull())
+    nq = numeric_quotes(current_quotes_all(spark, tables_dir, NUMERIC_QUOTE_COLUMNS)).where(
+        F.col("value").isNotNull())
     w = Window.partitionBy("tradedate").orderBy(F.desc("value"), "boardid", "secid")
     return (nq.select("tradedate", F.row_number().over(w).alias("rank"), "boardid", "secid", "value")
             .where(F.col("rank") <= k))
@@ -202,7 +213,7 @@ def approx_value_quantiles_by_market(spark: SparkSession, tables_dir: str,
 def history_aggregates_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traded value per security and day in the two feeds, side by side.
     Both sides are summed to one row per key before the full outer join."""
-    hist = (numeric_quotes(current_quotes_all(spark, tables_dir))
+    hist = (numeric_quotes(current_quotes_all(spark, tables_dir, NUMERIC_QUOTE_COLUMNS))
             .groupBy("secid", "tradedate").agg(F.sum("value").alias("history_value"),
                                                 F.lit(True).alias("_h")))
     aggs = (market_aggregates_upsert(spark, tables_dir)
