@@ -105,8 +105,12 @@ def enrich_with_versions(quotes: DataFrame, versions: DataFrame,
 
 
 def quote_board_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current quotes with the board version valid on their day. The
+    versions are materialised once in the checkpoint folder, so counting
+    them and joining them does not rebuild them from the documents."""
     quotes = numeric_quotes(current_quotes_all(spark, tables_dir, NUMERIC_QUOTE_COLUMNS))
-    return enrich_with_versions(quotes, board_snapshot_history(spark, tables_dir))
+    versions = board_snapshot_history(spark, tables_dir).checkpoint(eager=True)
+    return enrich_with_versions(quotes, versions)
 
 
 def board_listing_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
