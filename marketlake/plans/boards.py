@@ -21,7 +21,8 @@ def valid_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of every valid daily board snapshot, with ``snap``: the
     snapshot's position among valid snapshot days (1, 2, ...). The day
     numbering runs over distinct days, a set bounded by the calendar."""
-    rows = typed_board_rows(board_rows(feed_documents(spark, tables_dir, BOARDS)))
+    parsed = board_rows(feed_documents(spark, tables_dir, BOARDS)).checkpoint(eager=True)
+    rows = typed_board_rows(parsed)
     days = rows.select("load_date").distinct()
     numbered = days.select("load_date", F.row_number().over(Window.orderBy("load_date")).alias("snap"))
     return rows.join(F.broadcast(numbered), "load_date")

@@ -126,7 +126,8 @@ def typed_board_rows(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def load_board_snapshot_rows(classified: DataFrame, up_to=None) -> DataFrame:
-    rows = board_rows(classified, up_to)
+    # several actions read these rows (emptiness, newest day, types): parse once
+    rows = board_rows(classified, up_to).checkpoint(eager=True)
     if rows.isEmpty():
         return rows.select("load_date")
     return latest_snapshot(rows)
