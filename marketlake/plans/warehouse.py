@@ -356,7 +356,8 @@ def create_warehouse(spark: SparkSession, tables: dict[str, DataFrame], database
                      root: str) -> DataFrame:
     """Store every table sorted under ``root`` and register it in
     ``database``; returns one summary row per table."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    # the database folder sits beside the tables, in the same shared storage
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/{database}.db'")
     summary = []
     for name, spec in TABLES.items():
         path = f"{root}/{name}"
