@@ -97,21 +97,29 @@ def _marginals(scores: np.ndarray, steps: np.ndarray, there: np.ndarray) -> tupl
     Returns the probability of *good* per line and, summed over all steps, of
     each pair of neighbouring labels. Messages are normalised at every line.
     """
-    docs, n = scores.shape
-    emit = np.stack([1 / (1 + np.exp(np.clip(scores, -30, 30))), 1 / (1 + np.exp(-np.clip(scores, -30, 30)))], axis=2)
-    move = np.exp(steps)
-    forward, backward = np.empty((docs, n, 2)), np.ones((docs, n, 2))
-    forward[:, 0] = emit[:, 0]
-    for t in range(1, n):
-        passed = (forward[:, t - 1] @ move) * emit[:, t]
-        forward[:, t] = np.where(there[:, t, None], passed / passed.sum(axis=1, keepdims=True), forward[:, t - 1])
-    for t in range(n - 2, -1, -1):
-        passed = (backward[:, t + 1] * emit[:, t + 1]) @ move.T
-        backward[:, t] = np.where(there[:, t + 1, None], passed / passed.sum(axis=1, keepdims=True), 1.0)
+    (bad_bad, bad_good), (good_bad, good_good) = np.exp(steps)
+    there = np.ascontiguousarray(there.T)
+    good = 1 / (1 + np.exp(-np.clip(scores.T, -30, 30)))
+    bad = 1 - good
+    forward, backward = np.empty_like(good), np.full_like(good, 0.5)  # the share of label "good" in each message
+    forward[0] = good[0]
+    for t in range(1, len(good)):
+        before = forward[t - 1]
+        to_good = (bad_good + (good_good - bad_good) * before) * good[t]
+        to_bad = (bad_bad + (good_bad - bad_bad) * before) * bad[t]
+        forward[t] = np.where(there[t], to_good / (to_good + to_bad), before)
+    after_good, after_bad = good * backward, bad * (1 - backward)
+    for t in range(len(good) - 2, -1, -1):
+        from_good = good_bad * after_bad[t + 1] + good_good * after_good[t + 1]
+        from_bad = bad_bad * after_bad[t + 1] + bad_good * after_good[t + 1]
+        backward[t] = np.where(there[t + 1], from_good / (from_good + from_bad), 0.5)
+        after_good[t], after_bad[t] = good[t] * backward[t], bad[t] * (1 - backward[t])
     both = forward * backward
-    pairs = forward[:, :-1, :, None] * move * (emit * backward)[:, 1:, None, :]
-    pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-    return both[..., 1] / both.sum(axis=2), (pairs * there[:, 1:, None, None]).sum(axis=(0, 1))
+    first = forward[:-1]
+    pairs = np.stack([(1 - first) * bad_bad * after_bad[1:], (1 - first) * bad_good * after_good[1:],
+                      first * good_bad * after_bad[1:], first * good_good * after_good[1:]])
+    counts = (pairs / pairs.sum(axis=0) * there[1:]).sum(axis=(1, 2)).reshape(2, 2)
+    return (both / (both + (1 - forward) * (1 - backward))).T, counts
 
 
 def fit(documents: list[np.ndarray], labels: np.ndarray, rounds: int = 250, rate: float = 0.1,
