@@ -137,6 +137,9 @@ def evolve(lengths: list[int], capacity: int, parents: list[list[int]], generati
     """
     rng = random.Random(seed)
     least = -(-sum(lengths) // capacity)
+    for p in parents:
+        if max(p, default=-1) < least:
+            return p
     population = [Packing.of(lengths, capacity, p) for p in parents]
     while len(population) < 3:
         made, items = Packing(lengths, capacity), list(range(len(lengths)))

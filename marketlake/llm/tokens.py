@@ -13,22 +13,52 @@ _INNER_SPACE = re.compile(r" \s")
 _BORDER = re.compile(r"(?<!\s) | (?=\S)")
 
 
-class WordTokens(dict):
-    """Token ids, as little-endian 32-bit bytes, of text pieces that follow a space.
+#: Text whose tokens are plain to see: runs of Latin letters or of ASCII marks
+#: (no apostrophe, which starts contractions), each with the space before it,
+#: and single line ends.
+_PLAIN = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+| ?[!-&(-/:-@\[-`{-~]+|\n(?=\S)")
 
-    Words repeat, so each worker encodes a piece once and then looks it up. The
-    memory is emptied at ``most`` pieces, which bounds a worker's size.
-    """
 
-    def __init__(self, tokenizer, most: int = 400_000):
+class _Memory(dict):
+    """Results of ``make`` by argument; emptied at ``most`` entries, which bounds its size."""
+
+    def __init__(self, make, most: int):
         super().__init__()
-        self.tokenizer, self.most = tokenizer, most
+        self.make, self.most = make, most
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, key: str):
         if len(self) >= self.most:
             self.clear()
-        ids = self[piece] = self.encode(" " + piece)
-        return ids
+        value = self[key] = self.make(key)
+        return value
+
+
+class WordTokens:
+    """Token ids of texts as little-endian unsigned 32-bit bytes.
+
+    Words repeat, so each worker encodes a piece of text once and then looks it
+    up. Plain pieces go straight to the vocabulary's merge model; whatever else
+    lies between two spaces is encoded by the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer, most: int = 300_000):
+        self.tokenizer = tokenizer
+        self.visible = _Memory(lambda c: tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0], 1 << 16)
+        self.plain = _Memory(self._merge, most)
+        self.spaced = _Memory(self._between_spaces, most)
+
+    def _merge(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize("".join(map(self.visible.__getitem__, piece)))]
+                     ).tobytes()
+
+    def _between_spaces(self, piece: str) -> bytes:
+        text = " " + piece
+        if piece.isascii() and piece.isalpha():
+            return self._merge(text)
+        parts = _PLAIN.findall(text)
+        if sum(map(len, parts)) == len(text):
+            return b"".join(map(self.plain.__getitem__, parts))
+        return self.encode(text)
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -36,7 +66,7 @@ class WordTokens(dict):
     def text_ids(self, text: str) -> bytes:
         """Exactly the ids of encoding the whole text at once."""
         first, *rest = text.split(" ") if not _INNER_SPACE.search(text) else _BORDER.split(text)
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        return self.encode(first) + b"".join(map(self.spaced.__getitem__, rest))
 
 
 @cache
