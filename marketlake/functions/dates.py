@@ -20,6 +20,11 @@ def parse_date(c, fmt: str = "yyyy-MM-dd") -> Column:
     return F.try_to_date(_col(c), fmt)
 
 
+def utc_day(c) -> Column:
+    """UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / 86_400_000_000).cast("int"))
+
+
 def parse_timestamp(c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Text to timestamp in the session zone; NULL when malformed or empty."""
     return F.try_to_timestamp(_col(c), F.lit(fmt))

@@ -26,23 +26,17 @@ def text_to_double(c) -> Column:
 
 def _whole(c: Column, lo: float, hi: float, target: str) -> Column:
     as_double = c.try_cast("double")
-    fits = (as_double == F.floor(as_double)) & as_double.between(lo, hi)
+    fits = (as_double >= lo) & (as_double < hi) & (as_double == F.floor(as_double))
     return (F.when(c.rlike(INTEGER_PATTERN), c.try_cast(target))
              .when(c.rlike(NUMBER_PATTERN) & fits, as_double.cast(target)))
 
 
 def text_to_long(c) -> Column:
     """Text to bigint for whole numbers only: ``5.0`` reads as 5, ``5.5`` as NULL."""
-    return _whole(_col(c), -9.2e18, 9.2e18, "bigint")
+    return _whole(_col(c), -2.0 ** 63, 2.0 ** 63, "bigint")
 
 
 def text_to_int(c) -> Column:
     """Text to int for whole numbers only."""
-    return _whole(_col(c), -2147483648.0, 2147483647.0, "int")
+    return _whole(_col(c), -2.0 ** 31, 2.0 ** 31, "int")
 
-
-def exact_sum(c) -> Column:
-    """Sum of a double column computed in decimal, so the result does not
-    depend on the order rows are added in (a stream and a batch over the
-    same rows agree to the last digit); returned as double."""
-    return F.sum(_col(c).cast("decimal(38,10)")).cast("double")

@@ -95,7 +95,7 @@ def latest_copies(pages: DataFrame, limit: int = REPEATED_BROADCAST_LIMIT) -> Da
 
 
 def block_schema(block: str, cell_type: str = "STRING") -> str:
-    return (f"`{block}` STRUCT<columns: ARRAY<STRING>, data: ARRAY<ARRAY<{cell_type}>>>, "
+    return (f"document STRUCT<`{block}`: STRUCT<columns: ARRAY<STRING>, data: ARRAY<ARRAY<{cell_type}>>>>, "
             "_corrupt_record STRING")
 
 
@@ -107,21 +107,24 @@ def parse_block(docs: DataFrame, block: str, cell_type: str = "STRING",
     the optimizer does not push filters through, so later filters on the
     document status read the parsed struct instead of re-parsing the body
     (a projected ``from_json`` would be copied into every pushed filter).
+    The body is parsed as a member of an object around it, because the parser
+    ignores text that follows a complete root value.
     Adds ``is_empty_body``, ``is_corrupt``, ``has_block``, ``columns``, ``data``.
     """
-    parsed = F.from_json(F.col("body"), block_schema(block, cell_type),
-                         {"columnNameOfCorruptRecord": "_corrupt_record"})
+    inside = F.concat(F.lit('{"document":'), F.col("body"), F.lit("}"))
+    parsed = F.from_json(inside, block_schema(block, cell_type),
+                         {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"})
     kept = [c for c in keep if c in docs.columns]
     staged = docs.select(*kept, (F.length("body") == 0).alias("is_empty_body"),
                          F.explode(F.array(parsed)).alias("_doc"))
-    doc = F.col("_doc")
+    doc, body = F.col("_doc"), F.col("_doc.document")
     return staged.select(
         *kept,
         "is_empty_body",
-        (doc.isNull() | doc["_corrupt_record"].isNotNull()).alias("is_corrupt"),
-        doc[block].isNotNull().alias("has_block"),
-        doc[block]["columns"].alias("columns"),
-        doc[block]["data"].alias("data"),
+        (body.isNull() | doc["_corrupt_record"].isNotNull()).alias("is_corrupt"),
+        body[block].isNotNull().alias("has_block"),
+        body[block]["columns"].alias("columns"),
+        body[block]["data"].alias("data"),
     )
 
 
@@ -130,7 +133,9 @@ def shape_ok(feed: FeedSpec) -> Column:
     data, columns = F.col("data"), F.col("columns")
     if feed.name == "history":
         return ~F.exists(data, lambda r: F.coalesce(F.size(r), F.lit(-1)) != HISTORY_WIDTH)
-    width_ok = ~F.exists(data, lambda r: F.coalesce(F.size(r), F.lit(-1)) != F.size(columns))
+    named = columns.isNotNull() & ~F.exists(columns, lambda name: name.isNull())
+    width_ok = F.coalesce(named & ~F.exists(
+        data, lambda r: F.coalesce(F.size(r), F.lit(-1)) != F.size(columns)), F.lit(False))
     if feed.name == "aggregates":
         header_ok = F.forall(F.array(*[F.lit(n) for n in AGGREGATES_REQUIRED]),
                              lambda n: F.coalesce(F.array_contains(columns, n), F.lit(False)))

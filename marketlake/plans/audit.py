@@ -199,7 +199,8 @@ def land_documents(batch: DataFrame, path: str) -> DataFrame:
     try:
         stored = spark.read.parquet(path).select(*LANDED_COLUMNS)
         touched = batch.select("feed", "load_date").distinct()
-        stored = stored.join(touched, ["feed", "load_date"], "left_semi")
+        stored = stored.join(touched, (stored["feed"] == touched["feed"])
+                             & stored["load_date"].eqNullSafe(touched["load_date"]), "left_semi")
         candidates = stored.unionByName(batch)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
@@ -209,8 +210,7 @@ def land_documents(batch: DataFrame, path: str) -> DataFrame:
                            .withColumnRenamed("file_name", "_file").withColumnRenamed("_key", "file_name"))
     merged = (merged.drop("file_name").withColumnRenamed("_file", "file_name")
               .select(*LANDED_COLUMNS).checkpoint(eager=True))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("feed", "load_date").parquet(path))
+    write_partitioned(merged, path, ["feed", "load_date"])
     return spark.read.parquet(path).select(*LANDED_COLUMNS)
 
 

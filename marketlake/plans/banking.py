@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import date_from_id, month_start
+from marketlake.functions.dates import date_from_id, month_start, utc_day
 from marketlake.operators.conform import with_failures
 from marketlake.operators.joins import hot_keys, salted_join
 from marketlake.operators.latest import latest_rows
@@ -278,7 +278,7 @@ def late_transaction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     for secs, name in LATENESS_BANDS[1:]:
         band = band.when(micros < secs * 1_000_000, name)
     band = band.otherwise("over_3d")
-    return (t.select(F.to_date("booked_at").alias("day"), band.alias("band"), micros.alias("_us"))
+    return (t.select(utc_day("booked_at").alias("day"), band.alias("band"), micros.alias("_us"))
             .groupBy("day", "band")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  (F.max("_us") / 1_000_000).cast("bigint").alias("max_delay_seconds")))

@@ -12,10 +12,6 @@ from marketlake.operators.documents import BOARDS
 from marketlake.plans.feeds import board_rows, feed_documents, typed_board_rows
 from marketlake.plans.market import NUMERIC_QUOTE_COLUMNS, current_quotes_all, numeric_quotes
 
-# Above this many board versions the enrichment join shuffles by board and
-# month instead of broadcasting the versions.
-VERSIONS_BROADCAST_LIMIT = 2_000_000
-
 
 def valid_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of every valid daily board snapshot, with ``snap``: the
@@ -76,33 +72,21 @@ def board_daily_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("load_date", "boardid", "change"))
 
 
-def enrich_with_versions(quotes: DataFrame, versions: DataFrame,
-                         limit: int = VERSIONS_BROADCAST_LIMIT) -> DataFrame:
+def enrich_with_versions(quotes: DataFrame, versions: DataFrame) -> DataFrame:
     """Attach to each quote the version of its board valid on its day.
 
-    A board key alone is far too coarse to shuffle on (a handful of boards
-    carry all quotes), so the versions are broadcast when their counted
-    number is within ``limit``; beyond it both sides are keyed by board and
-    month, each version repeated for the months it spans, and the day test
-    runs after an even shuffle."""
-    attrs = versions.select("boardid", "valid_from", "valid_to", "title", "board_group_id", "market_id")
-    in_range = ((F.col("q.tradedate") >= F.col("v.valid_from"))
-                & (F.col("v.valid_to").isNull() | (F.col("q.tradedate") < F.col("v.valid_to"))))
-    q = quotes.alias("q")
-    if versions.count() <= limit:
-        joined = q.join(F.broadcast(attrs).alias("v"),
-                        (F.col("q.boardid") == F.col("v.boardid")) & in_range, "left")
-    else:
-        last_day = quotes.agg(F.max("tradedate")).first()[0]
-        months = F.sequence(F.trunc("valid_from", "MM"),
-                            F.trunc(F.coalesce(F.date_sub("valid_to", 1), F.lit(last_day)), "MM"),
-                            F.expr("INTERVAL 1 MONTH"))
-        v = attrs.withColumn("_m", F.explode(months)).alias("v")
-        q = quotes.withColumn("_m", F.trunc("tradedate", "MM")).alias("q")
-        joined = q.join(v, (F.col("q.boardid") == F.col("v.boardid"))
-                        & (F.col("q._m") == F.col("v._m")) & in_range, "left")
-    return joined.select("q.boardid", "q.secid", "q.tradedate", "q.value",
-                         "v.title", "v.board_group_id", "v.market_id")
+    Versions are laid out by day, so one equality join on board and day does
+    it: a table bounded by boards and calendar, which Spark broadcasts by its
+    size or else joins with skewed keys split. After the last change on record
+    nothing differs from that day, so later quotes look there.
+    """
+    last = versions.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
+    valid = F.sequence("valid_from", F.coalesce(F.date_sub("valid_to", 1), F.lit(last)))
+    by_day = versions.select(F.col("boardid").alias("_board"), F.explode(valid).alias("_day"),
+                             "title", "board_group_id", "market_id")
+    day = F.least("tradedate", F.lit(last)) if last else F.col("tradedate")
+    return (quotes.join(by_day, (quotes["boardid"] == by_day["_board"]) & (day == by_day["_day"]), "left")
+            .select("boardid", "secid", "tradedate", "value", "title", "board_group_id", "market_id"))
 
 
 def quote_board_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,11 +109,6 @@ def latest_snapshot(rows: DataFrame) -> DataFrame:
     names follow its header; each type is inferred from all its cells."""
     newest = rows.agg(F.max("load_date")).first()[0]
     chosen = rows.where(F.col("load_date") == F.lit(newest))
-    return typed_snapshot(chosen)
-
-
-def typed_snapshot(chosen: DataFrame) -> DataFrame:
-    """Variant rows of one snapshot turned into typed columns."""
     return typed_board_rows(chosen)
 
 

@@ -64,10 +64,9 @@ def overwrite_partitions(df: DataFrame, path: str, by: list[str] | str,
         present = set(distinct_values(df, cols[0]))
         empty = StructType([f for f in df.schema.fields if f.name != cols[0]])
         for value in set(previous) - present:
-            if value is None:
-                continue
+            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
             df.sparkSession.createDataFrame([], empty).write.mode("overwrite").parquet(
-                f"{path}/{cols[0]}={value}")
+                f"{path}/{cols[0]}={folder}")
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str] | str, mode: str = "overwrite") -> None:

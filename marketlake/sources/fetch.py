@@ -36,7 +36,6 @@ def http_get(url: str, timeout_s: float = 60.0) -> str:
 def _fetch_partition(fetch: Callable[[str], str], retries: int, delay_s: float):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = []
             for row in frame.itertuples(index=False):
                 body, error, attempts = None, None, 0
                 for attempt in range(retries + 1):
@@ -48,13 +47,12 @@ def _fetch_partition(fetch: Callable[[str], str], retries: int, delay_s: float):
                         error = f"{type(exc).__name__}: {exc}"
                         if attempt < retries:
                             time.sleep(delay_s)
-                out.append({
+                # one body at a time: a task never holds more than the one it passes on
+                yield pd.DataFrame([{
                     "feed": row.feed, "load_date": row.load_date, "file_name": row.file_name,
                     "url": row.url, "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None),
                     "size_bytes": len(body.encode("utf-8")) if body is not None else None,
-                    "body": body, "error": error, "attempts": attempts})
-            yield pd.DataFrame(out, columns=["feed", "load_date", "file_name", "url", "fetched_at",
-                                             "size_bytes", "body", "error", "attempts"])
+                    "body": body, "error": error, "attempts": attempts}])
     return run
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (ArrayType, DateType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from marketlake.functions.dates import utc_day
 from marketlake.operators.conform import rejected, with_failures
 from marketlake.plans.warehouse import TABLES
 from marketlake.sinks.files import distinct_values, overwrite_partitions, stored_partitions
@@ -150,7 +151,7 @@ class DailyTotalsStore:
     def apply(self, winners: DataFrame) -> None:
         spark = self.spark
         w = winners.select("transaction_id", "received_at", "currency_id", "amount",
-                           F.to_date("booked_at").alias("day"), "previous_day").persist()
+                           utc_day("booked_at").alias("day"), "previous_day").persist()
         try:
             days = sorted(set(distinct_values(w, "day")) | set(distinct_values(w, "previous_day")) - {None})
             if not days:

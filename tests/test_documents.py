@@ -37,6 +37,13 @@ CASES = [
     (BOARDS, '{"boards": {"columns": ["boardid", "title"], "data": [["MAIN", "Main"]]}}', "ok"),
     (BOARDS, '{"boards": {"columns": ["boardid", "title"], "data": [["MAIN"]]}}', "bad_shape"),
     (BOARDS, '{"boards": {"columns": ["boardid", "title"], "data": []}}', "empty"),
+    (BOARDS, '{"boards": {"data": [["MAIN", "Main"]]}}', "bad_shape"),
+    (BOARDS, '{"boards": {"columns": ["boardid", null], "data": [["MAIN", "Main"]]}}', "bad_shape"),
+    (BOARDS, '{"boards": {"columns": ["boardid"], "data": [["MAIN"]]}}<html>502</html>', "corrupt"),
+    (BOARDS, '{"boards": {"columns": ["boardid"], "data": [["MAIN"]]}} {"boards": null}', "corrupt"),
+    (BOARDS, "{'boards': {'columns': ['boardid'], 'data': [['MAIN']]}}", "corrupt"),
+    (BOARDS, ' \n{"boards": {"columns": ["boardid"], "data": [["MAIN"]]}}\n ', "ok"),
+    (BOARDS, "null", "corrupt"),
 ]
 
 

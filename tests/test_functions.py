@@ -6,7 +6,7 @@ from brute import java_double_text
 from marketlake.functions import (date_from_id, file_load_date, month_start, parse_date,
                                   parse_timestamp, report_date, text_to_double, text_to_int,
                                   text_to_long)
-from marketlake.functions.numbers import exact_sum
+from marketlake.functions.dates import utc_day
 
 
 def test_text_numbers(spark):
@@ -43,12 +43,28 @@ def test_dates(spark):
     assert out[3] == (None, None, None, None, date(2024, 12, 31))
 
 
-def test_month_start_and_exact_sum(spark):
-    df = spark.createDataFrame([(date(2024, 2, 29), 0.1), (date(2024, 2, 1), 0.2), (date(2024, 2, 3), 0.3)],
-                               "d date, v double")
-    r = df.agg(F.min(month_start("d")).alias("m"), exact_sum("v").alias("s")).first()
-    assert r.m == date(2024, 2, 1)
-    assert r.s == 0.6
+def test_month_start(spark):
+    df = spark.createDataFrame([(date(2024, 2, 29),), (date(2024, 2, 1),)], "d date")
+    assert df.agg(F.min(month_start("d"))).first()[0] == date(2024, 2, 1)
+
+
+def test_whole_numbers_reach_the_ends_of_bigint(spark):
+    texts = ["9.21E18", "-9.223372036854775808E18", "9.223372036854775808E18", "1E30", "2147483647.0", "2147483648.0"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [tuple(r) for r in df.select(text_to_long("t"), text_to_int("t")).collect()]
+    assert got == [(9210000000000000000, None), (-2 ** 63, None), (None, None), (None, None),
+                   (2147483647, 2147483647), (2147483648, None)]
+
+
+def test_utc_day_ignores_the_session_zone(spark):
+    df = spark.sql("SELECT timestamp_micros(1704078000000000) t UNION ALL SELECT timestamp_micros(-1)")
+    try:
+        for zone in ("America/New_York", "UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            days = df.select(utc_day("t").cast("string")).collect()
+            assert [d[0] for d in days] == ["2024-01-01", "1969-12-31"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_java_double_text_matches_spark_printing(spark):

@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter, defaultdict
+from datetime import date
 
 import pandas as pd
 import pytest
@@ -177,13 +178,26 @@ def test_board_changes_and_enrichment(spark, tables):
         titles[r.load_date][r.boardid] = (r.title, r.board_group_id, r.market_id)
     quotes = market.numeric_quotes(market.current_quotes_all(spark, tables))
     versions = boards.board_snapshot_history(spark, tables)
-    for limit in (boards.VERSIONS_BROADCAST_LIMIT, 0):  # broadcast path, then month-keyed shuffle
-        got = boards.enrich_with_versions(quotes, versions, limit).collect()
-        assert len(got) == quotes.count()
-        for r in got:
-            i = bisect.bisect_right(days, r.tradedate)
-            want = titles[days[i - 1]].get(r.boardid, (None, None, None)) if i else (None, None, None)
-            assert (r.title, r.board_group_id, r.market_id) == want
+    got = boards.enrich_with_versions(quotes, versions).collect()
+    assert len(got) == quotes.count()
+    for r in got:
+        i = bisect.bisect_right(days, r.tradedate)
+        want = titles[days[i - 1]].get(r.boardid, (None, None, None)) if i else (None, None, None)
+        assert (r.title, r.board_group_id, r.market_id) == want
+
+
+def test_enrichment_around_the_ends_of_the_board_record(spark):
+    versions = spark.createDataFrame(
+        [("A", date(2024, 1, 5), date(2024, 2, 1), "old", 1, 1), ("A", date(2024, 2, 1), None, "new", 1, 1),
+         ("B", date(2024, 1, 5), date(2024, 2, 1), "gone", 1, 1), ("C", date(2024, 6, 1), None, "later", 1, 1)],
+        "boardid string, valid_from date, valid_to date, title string, board_group_id int, market_id int")
+    quotes = spark.createDataFrame(
+        [(b, "S", d, 1.0) for b in "ABC" for d in (date(2024, 1, 4), date(2024, 1, 31), date(2024, 2, 1), date(2025, 1, 1))],
+        "boardid string, secid string, tradedate date, value double")
+    got = {(r.boardid, r.tradedate): r.title for r in boards.enrich_with_versions(quotes, versions).collect()}
+    assert [got["A", d] for d in sorted({k[1] for k in got})] == [None, "old", "new", "new"]
+    assert [got["B", d] for d in sorted({k[1] for k in got})] == [None, "gone", None, None]
+    assert [got["C", d] for d in sorted({k[1] for k in got})] == [None, None, None, "later"]
 
 
 def test_board_listing_durations(spark, tables):

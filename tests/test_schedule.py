@@ -1,7 +1,7 @@
 """Daily runs and backfills leave the same stored state."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -49,3 +49,41 @@ def test_blocked_day_loads_nothing(spark, small, scratch):
     assert all(r.n_rows == 0 for r in blocked)
     stored_days = {row[-1] for row in _stored(spark, f"{scratch}/history/rows")}
     assert not stored_days & {r.load_date for r in blocked}
+
+
+def _day(body: str, day: date, feed: str = "history") -> tuple:
+    return f"{feed}_{day:%Y%m%d}_000000.json", datetime(2024, 2, 1), len(body), body
+
+
+@pytest.fixture()
+def made_pages(spark, scratch):
+    """Made-up history pages: three days fine, the second of them only after a refetch."""
+    row = ", ".join(['"x"'] * 23)
+    good = '{"history": {"columns": [], "data": [[%s]]}}' % row
+    path = f"{scratch}/tables"
+
+    def write(second: str) -> str:
+        days = [_day(good, date(2024, 1, 1)), _day(second, date(2024, 1, 2)), _day(good, date(2024, 1, 3))]
+        spark.createDataFrame(days, "file_name string, fetched_at timestamp, size_bytes bigint, body string"
+                              ).write.mode("overwrite").parquet(f"{path}/quote_pages.parquet")
+        return path
+    return write, good
+
+
+def test_every_requested_day_is_reported_and_early_ones_hold_nothing_back(spark, scratch, made_pages):
+    write, _ = made_pages
+    out = schedule.backfill(spark, write("<html>"), "history", date(2024, 1, 1), date(2024, 1, 3),
+                            f"{scratch}/root", date(2024, 1, 3)).collect()
+    assert sorted((r.load_date.day, r.status, r.n_rows) for r in out) == [(1, "ok", 1), (2, "corrupt", 0), (3, "ok", 1)]
+
+
+def test_earlier_days_are_read_from_the_stored_audit(spark, scratch, made_pages):
+    write, good = made_pages
+    root, start = f"{scratch}/root", date(2024, 1, 1)
+    run = lambda tables, day: schedule.run_day(spark, tables, "history", date(2024, 1, day), root, start).first().status
+    broken = write("<html>")
+    assert [run(broken, 1), run(broken, 2), run(broken, 3)] == ["ok", "corrupt", "blocked"]
+    fixed = write(good)
+    assert run(fixed, 3) == "blocked"  # the second day has not been loaded again yet
+    assert [run(fixed, 2), run(fixed, 3)] == ["ok", "ok"]
+    assert {d[-1].day for d in _stored(spark, f"{root}/history/rows")} == {1, 2, 3}

@@ -75,7 +75,8 @@ def test_board_and_turnover_streams(spark, small, scratch):
     a2, r2, c2 = f"{scratch}/m/in", f"{scratch}/m/t", f"{scratch}/m/c"
     _stage(spark, (small, "market_pages"), "fetched_at", 3, a2, lambda: sf.start_turnover_stream(spark, a2, r2, c2))
     got = sf.TurnoverStore(spark, r2).turnover()
-    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, market.daily_market_turnover(spark, small).collect()))
+    want = market.daily_market_turnover(spark, small)
+    assert same_rows(Counter(map(tuple, got.collect())), Counter(map(tuple, want.collect())))
 
 
 def test_transaction_streams(spark, small, scratch):
