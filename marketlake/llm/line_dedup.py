@@ -162,7 +162,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
 def _kept_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for text, keep in zip(batch.column("text"), batch.column("keep")):
+        for text, keep in zip(batch.column("text"), batch.column("_keep")):
             if not keep.is_valid:
                 texts.append(text.as_py())
                 continue
@@ -170,7 +170,7 @@ def _kept_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits = np.unpackbits(np.frombuffer(zlib.decompress(keep.as_py()), np.uint8), count=len(lines))
             texts.append("\n".join(lines[i] for i in np.flatnonzero(bits)))
         at = batch.schema.get_field_index("text")
-        yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["keep"])
+        yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["_keep"])
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
@@ -181,11 +181,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     """
     others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     bitmaps = keep_bitmaps(docs, min_chars, min_docs).select(
-        F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"), "n_dropped", "keep")
+        F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key"),
+        F.col("n_dropped").alias("_n_dropped"), F.col("keep").alias("_keep"))
     joined = docs.select(*others).join(
-        bitmaps, docs["doc_id"].eqNullSafe(F.col("kept_id"))
-        & (F.xxhash64(docs["text"]) == F.col("kept_key")), "left")
+        bitmaps, docs["doc_id"].eqNullSafe(F.col("_kept_id"))
+        & (F.xxhash64(docs["text"]) == F.col("_kept_key")), "left")
     lines = F.length("text") - F.length(F.translate("text", "\n", "")) + 1
     full = joined.select(*others, F.coalesce(lines, F.lit(1)).cast("long").alias("n_lines"),
-                         F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"), "keep")
-    return full.mapInArrow(_kept_text, full.drop("keep").schema)
+                         F.coalesce("_n_dropped", F.lit(0)).cast("long").alias("n_dropped"), "_keep")
+    return full.mapInArrow(_kept_text, full.drop("_keep").schema)

@@ -196,7 +196,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     Rows are grouped by output shard and shuffled inside it.
     """
     seed = options.get("seed", 17)
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    copies = plan_mix(sized, **options).select(*docs.columns, F.posexplode("shards").alias("copy", "shard"))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("document"))
+    copies = plan_mix(sized, **options).select("doc_id", "document", F.posexplode("shards").alias("copy", "shard"))
     return (copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "doc_id", "copy"))
-            .select(*docs.columns))
+            .select("document.*"))

@@ -36,7 +36,9 @@ def choose_pivots(vectors: DataFrame, n: int) -> np.ndarray:
     """``n`` different vectors, the first by a hash of the id: a bounded, repeatable sample."""
     rows = (vectors.select("embedding", F.xxhash64("vec_id").alias("draw")).orderBy("draw", "embedding")
             .limit(4 * n).collect())
-    width = len(rows[0]["embedding"]) if rows else 0
+    if not rows:
+        return np.zeros((0, 0))
+    width = len(rows[0]["embedding"])
     same = [r["embedding"] for r in rows if len(r["embedding"]) == width]
     pivots = np.unique(np.array(same, np.float64).reshape(-1, width), axis=0)
     return np.random.default_rng(0).permutation(pivots)[:n]
