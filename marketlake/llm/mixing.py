@@ -128,7 +128,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, max_repeat: int = 2,
-             block_docs: int = 256, max_blocks: int = 65536, shard_words: int = 50_000_000,
+             block_docs: int = 64, max_blocks: int = 65536, shard_words: int = 2_000_000,
              seed: int = 17) -> DataFrame:
     """Which shards take each document: ``doc_id, size, source_size, target, shards``.
 
@@ -136,7 +136,8 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float
     one entry per copy taken and is empty for documents left out. Documents
     with equal ids share their fate; a null id is an id of its own. A source
     misses its target by less than the smallest document that it leaves out of
-    its last block.
+    its last block. A shard is later one task's work, so ``shard_words`` sets
+    how far the steps after the mix spread.
     """
     targets = stored(source_targets(docs, weights, share, max_repeat), "mix-targets")
     budget = F.round("target").cast("bigint")
