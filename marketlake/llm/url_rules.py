@@ -82,7 +82,7 @@ def rule_index(tokens: DataFrame, rules: Iterable[UrlRule]) -> DataFrame:
         "rule_id int, rule string, verdict string, pattern string, tokens array<string>, priority int")
     listed = table.select("*", F.explode(F.array_distinct("tokens")).alias("token")).drop("tokens")
     used = listed.select("token").distinct()
-    counts = tokens.join(used, "token", "left_semi").groupBy("token").count()
+    counts = tokens.groupBy("token").count().join(used, "token", "left_semi")
     rarest = Window.partitionBy("rule_id").orderBy(F.coalesce("count", F.lit(0)), "token")
     return (listed.join(counts, "token", "left").withColumn("place", F.row_number().over(rarest))
             .where("place = 1").drop("place", "count"))
