@@ -81,10 +81,10 @@ def with_failures(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) ->
     return df.select(*spec.names, *keep, failed.alias("_failed"))
 
 
-def accepted(checked: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows without failures, cast to the declared types."""
+def accepted(checked: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows without failures, cast to the declared types, and ``keep`` as it is."""
     return (checked.where(F.size("_failed") == 0)
-            .select(*[F.col(c.name).cast(c.spark_type).alias(c.name) for c in spec.columns]))
+            .select(*[F.col(c.name).cast(c.spark_type).alias(c.name) for c in spec.columns], *keep))
 
 
 def rejected(checked: DataFrame, spec: TableSpec) -> DataFrame:

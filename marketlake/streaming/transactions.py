@@ -1,38 +1,26 @@
 """Streams of banking transaction records.
 
 Records arrive as Parquet files ordered by ``received_at``; a transaction
-may be resent (identical copy) or corrected (same id, later arrival). The
-per-transaction memory of what was already seen lives in Spark's streaming
-state store, keyed by ``transaction_id`` and saved with the checkpoint, so
-it survives restarts and is rolled back with a failed batch. Sinks rewrite
-only the partitions a batch touches, so replaying a batch is harmless.
+may be resent (identical copy) or corrected (same id, later arrival). What
+was already seen of each transaction is a streaming aggregate, so it lives in
+Spark's state store, is saved with the checkpoint and never leaves the JVM.
+Each batch passes on the transactions it touched. Sinks rewrite only the
+partitions a batch touches, so replaying a batch is harmless.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (ArrayType, DateType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from marketlake.functions.dates import utc_day
-from marketlake.operators.conform import rejected, with_failures
+from marketlake.operators.conform import accepted, rejected, with_failures
 from marketlake.plans.warehouse import TABLES
-from marketlake.sinks.files import distinct_values, overwrite_partitions, stored_partitions
-
-# The stateful functions travel to executors by value, so executors need
-# only PySpark and pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Schemas are spelled out (not parsed from DDL) because Python workers
-# import this module to run the stateful functions, without a session.
+from marketlake.sinks.files import (distinct_values, overwrite_partitions, read_stored, stored_partitions,
+                                    write_partitioned)
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -58,73 +46,62 @@ def read_transactions(spark: SparkSession, arrivals: str, max_files: int | None
     return reader.parquet(arrivals)
 
 
-# ------------------------------------------------------------------ dedup
-
-_SEEN_STATE = _schema(("first_received_at", TimestampType()))
-
+def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Hand each batch's touched transactions to ``sink(batch, batch_id)``."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first = pdf.sort_values("received_at", kind="stable").head(1)
-    state.update((first["received_at"].iloc[0],))
-    yield first
 
+# ------------------------------------------------------------------ dedup
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each transaction's first-received record, emitted once; later copies
-    and corrections are dropped against the seen-id state."""
-    return (stream.select(*FLAT_COLUMNS).groupBy("transaction_id")
-            .applyInPandasWithState(_first_arrival, FLAT_SCHEMA, _SEEN_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+    """Each transaction's first-received record, emitted once.
+
+    Rows are marked with their batch's time, which a replay repeats. An id
+    whose rows all carry one mark is new in the current batch; any other was
+    emitted before, so its copies and corrections are dropped."""
+    marked = stream.select(*FLAT_COLUMNS, F.current_timestamp().alias("batch_time"))
+    payload = [c for c in FLAT_COLUMNS if c != "transaction_id"]
+    return (marked.groupBy("transaction_id")
+            .agg(F.min_by(F.struct(*payload), F.struct("received_at")).alias("first"),
+                 F.min("batch_time").alias("seen_from"), F.max("batch_time").alias("seen_to"))
+            .where("seen_from = seen_to").select("transaction_id", "first.*"))
 
 
 def start_transaction_dedup(spark: SparkSession, arrivals: str, output: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Write first arrivals to a Parquet folder (exactly once: the file sink
-    records committed batches in its own log)."""
-    writer = (first_arrivals(read_transactions(spark, arrivals)).writeStream.format("parquet")
-              .option("path", output).option("checkpointLocation", checkpoint).outputMode("append"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Write first arrivals to a Parquet folder, one partition per batch, so
+    a replayed batch replaces its own rows."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_partitioned(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), output, "batch_id")
+    return _start(first_arrivals(read_transactions(spark, arrivals)), write, checkpoint, available_now)
+
+
+def deduplicated(spark: SparkSession, output: str) -> DataFrame:
+    """What :func:`start_transaction_dedup` has written so far."""
+    return read_stored(spark, output, FLAT_SCHEMA).select(*FLAT_COLUMNS)
 
 
 # ---------------------------------------------------------- latest version
 
-_LATEST_STATE = _schema(("received_at", TimestampType()), ("day", DateType()))
-WINNER_SCHEMA = StructType([*TRANSACTION_SCHEMA.fields, StructField("previous_day", DateType(), True)])
-
-
-def _newer_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    latest = pdf.sort_values("received_at", kind="stable").tail(1).copy()
-    received = latest["received_at"].iloc[0]
-    previous_day = None
-    if state.exists:
-        stored_received, previous_day = state.get
-        if received <= stored_received:
-            return
-    day = latest["booked_at"].iloc[0]
-    state.update((received, day.date() if pd.notna(day) else None))
-    latest["previous_day"] = previous_day
-    yield latest
-
-
-def newer_versions(stream: DataFrame) -> DataFrame:
-    """Per transaction id, the batch's latest version when it is newer than
-    every version seen before, with the booking day of the version it
-    replaces (``previous_day``; NULL for a first version)."""
+def latest_versions(stream: DataFrame, columns: list[str]) -> DataFrame:
+    """Latest-received version of each transaction a batch touches, with
+    ``days``: the booking days of all its versions so far, where an earlier
+    version may be stored."""
     return (stream.groupBy("transaction_id")
-            .applyInPandasWithState(_newer_version, WINNER_SCHEMA, _LATEST_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+            .agg(F.max_by(F.struct(*columns, utc_day("booked_at").alias("day")), F.struct("received_at")).alias("latest"),
+                 F.collect_set(F.struct(utc_day("booked_at").alias("day"))).alias("versions"))
+            .select("transaction_id", "latest.*", F.col("versions.day").alias("days")))
+
+
+def _touched_days(latest: DataFrame) -> list:
+    return distinct_values(latest.select(F.explode("days").alias("day")), "day")
 
 
 # --------------------------------------------------------------- totals
 
-CURRENT_SCHEMA = _schema(("transaction_id", LongType()), ("received_at", TimestampType()),
-                         ("currency_id", LongType()), ("amount", DoubleType()), ("day", DateType()))
+CURRENT_SCHEMA = _schema(("transaction_id", LongType()), ("currency_id", LongType()),
+                         ("amount", DoubleType()), ("day", DateType()))
 TOTALS_SCHEMA = _schema(("currency_id", LongType()), ("n_transactions", LongType()),
                         ("total_amount", DoubleType()), ("day", DateType()))
 
@@ -139,34 +116,32 @@ def too_late(stream: DataFrame, lateness_hours: int = 48) -> DataFrame:
 
 class DailyTotalsStore:
     """Current version of each on-time transaction, by booking day, and the
-    day totals derived from it. A batch of newer versions rewrites the
-    booking days it touches (the new day and the replaced version's day),
-    and the totals of those days are recomputed exactly from their rows."""
+    day totals derived from it. A batch rewrites the booking days of the
+    transactions it touches, and the totals of those days are recomputed
+    exactly from their rows."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.current_path = f"{self.root}/current"
         self.totals_path = f"{self.root}/totals"
 
-    def apply(self, winners: DataFrame) -> None:
-        spark = self.spark
-        w = winners.select("transaction_id", "received_at", "currency_id", "amount",
-                           utc_day("booked_at").alias("day"), "previous_day").persist()
+    def apply(self, latest: DataFrame) -> None:
+        latest = latest.persist()
         try:
-            days = sorted(set(distinct_values(w, "day")) | set(distinct_values(w, "previous_day")) - {None})
+            days = _touched_days(latest)
             if not days:
                 return
-            stored = stored_partitions(spark, self.current_path, CURRENT_SCHEMA, "day", days)
+            stored = stored_partitions(self.spark, self.current_path, CURRENT_SCHEMA, "day", days)
             previous = distinct_values(stored, "day")
-            merged = (stored.join(w.select("transaction_id"), "transaction_id", "left_anti")
-                      .unionByName(w.drop("previous_day"))).checkpoint(eager=True)
+            merged = (stored.join(latest.select("transaction_id"), "transaction_id", "left_anti")
+                      .unionByName(latest.select(*CURRENT_SCHEMA.names))).checkpoint(eager=True)
             overwrite_partitions(merged, self.current_path, "day", previous=previous)
             totals = (merged.groupBy("day", "currency_id")
                       .agg(F.count(F.lit(1)).alias("n_transactions"), F.sum("amount").alias("total_amount"))
                       .select(*TOTALS_SCHEMA.names))
             overwrite_partitions(totals, self.totals_path, "day", previous=previous)
         finally:
-            w.unpersist()
+            latest.unpersist()
 
     def totals(self) -> DataFrame:
         return self.spark.read.parquet(self.totals_path).select(
@@ -184,13 +159,11 @@ def start_daily_transaction_totals(spark: SparkSession, arrivals: str, root: str
     late_writer = (too_late(source, lateness_hours).select(*FLAT_COLUMNS).writeStream
                    .format("parquet").option("path", f"{root}/late")
                    .option("checkpointLocation", f"{checkpoint}/late"))
-    totals_writer = (newer_versions(on_time(source, lateness_hours)).writeStream
-                     .foreachBatch(lambda batch, _epoch: store.apply(batch))
-                     .option("checkpointLocation", f"{checkpoint}/totals"))
     if available_now:
         late_writer = late_writer.trigger(availableNow=True)
-        totals_writer = totals_writer.trigger(availableNow=True)
-    return [late_writer.start(), totals_writer.start()]
+    latest = latest_versions(on_time(source, lateness_hours), ["currency_id", "amount"])
+    return [late_writer.start(),
+            _start(latest, lambda batch, _: store.apply(batch), f"{checkpoint}/totals", available_now)]
 
 
 # ------------------------------------------------------------ fact upsert
@@ -198,57 +171,49 @@ def start_daily_transaction_totals(spark: SparkSession, arrivals: str, root: str
 FACT = TABLES["fact_transactions"]
 
 
-def stored_fact_schema() -> StructType:
-    return StructType.fromDDL(FACT.ddl() + ", received_at timestamp, bucket int")
-
-
 class TransactionFactStore:
-    """The transaction fact kept by merging batches of newer versions.
+    """The transaction fact kept by merging batches of latest versions.
 
-    Stored rows are bucketed by ``transaction_id``; a batch rewrites only
-    the buckets of the ids it carries. A newer version replaces the stored
-    one; when the newer version is refused by the declared schema the id
-    leaves the fact (as the batch load would) and the version goes to the
-    quarantine, partitioned by batch so a replay overwrites, not doubles."""
+    Stored rows are partitioned by booking day; a batch rewrites only the days
+    on which versions of its transactions were booked. When the latest version
+    is refused by the declared schema the id leaves the fact (as the batch load
+    would) and the version goes to the quarantine, partitioned by batch so a
+    replay overwrites, not doubles."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
         self.fact_path = f"{self.root}/fact_transactions"
         self.quarantine_path = f"{self.root}/quarantine"
 
-    def apply(self, winners: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        w = winners.withColumn("bucket", F.pmod(F.col("transaction_id"), F.lit(self.buckets)).cast("int"))
-        w = w.persist()
+    def apply(self, latest: DataFrame, batch_id: int) -> None:
+        latest = latest.persist()
         try:
-            buckets = distinct_values(w, "bucket")
-            if not buckets:
+            days = _touched_days(latest)
+            if not days:
                 return
-            checked = with_failures(w, FACT, keep=("received_at", "bucket"))
-            good = (checked.where(F.size("_failed") == 0)
-                    .select(*[F.col(c.name).cast(c.spark_type).alias(c.name) for c in FACT.columns],
-                            "received_at", "bucket"))
-            stored = stored_partitions(spark, self.fact_path, stored_fact_schema(), "bucket", buckets)
-            previous = distinct_values(stored, "bucket")
-            ids = w.select(F.col("transaction_id").cast("decimal(20,0)").alias("transaction_id"))
-            merged = (stored.join(ids, "transaction_id", "left_anti").unionByName(good)
-                      .checkpoint(eager=True))
-            overwrite_partitions(merged, self.fact_path, "bucket", previous=previous)
+            checked = with_failures(latest, FACT, keep=("day",))
+            stored = stored_partitions(self.spark, self.fact_path, self._schema(), "day", days)
+            previous = distinct_values(stored, "day")
+            ids = latest.select(F.col("transaction_id").cast("decimal(20,0)").alias("transaction_id"))
+            merged = (stored.join(ids, "transaction_id", "left_anti")
+                      .unionByName(accepted(checked, FACT, keep=("day",))).checkpoint(eager=True))
+            overwrite_partitions(merged, self.fact_path, "day", previous=previous)
             bad = rejected(checked, FACT).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             overwrite_partitions(bad, self.quarantine_path, "batch_id")
         finally:
-            w.unpersist()
+            latest.unpersist()
 
     def fact(self) -> DataFrame:
-        return self.spark.read.parquet(self.fact_path).select(*FACT.names)
+        return read_stored(self.spark, self.fact_path, self._schema()).select(*FACT.names)
+
+    @staticmethod
+    def _schema() -> StructType:
+        return StructType.fromDDL(FACT.ddl() + ", day date")
 
 
 def start_fact_upsert(spark: SparkSession, arrivals: str, root: str, checkpoint: str,
-                      buckets: int = 64, available_now: bool = True) -> StreamingQuery:
-    store = TransactionFactStore(spark, root, buckets)
-    writer = (newer_versions(read_transactions(spark, arrivals)).writeStream
-              .foreachBatch(lambda batch, epoch: store.apply(batch, epoch))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+                      available_now: bool = True) -> StreamingQuery:
+    """Keep the transaction fact below ``root`` current from arriving files."""
+    store = TransactionFactStore(spark, root)
+    columns = [c for c in FACT.names if c != "transaction_id"]
+    return _start(latest_versions(read_transactions(spark, arrivals), columns), store.apply, checkpoint, available_now)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -86,7 +87,7 @@ def test_transaction_streams(spark, small, scratch):
     a, out, c = f"{scratch}/d/in", f"{scratch}/d/out", f"{scratch}/d/c"
     _stage(spark, (small, "bank_transactions"), "received_at", 3, a,
            lambda: st.start_transaction_dedup(spark, a, out, c))
-    got = spark.read.parquet(out)
+    got = st.deduplicated(spark, out)
     first = {}
     for r in rows:
         if r.transaction_id not in first or r.received_at < first[r.transaction_id].received_at:
@@ -97,7 +98,7 @@ def test_transaction_streams(spark, small, scratch):
 
     a, root, c = f"{scratch}/u/in", f"{scratch}/u/t", f"{scratch}/u/c"
     _stage(spark, (small, "bank_transactions"), "received_at", 3, a,
-           lambda: st.start_fact_upsert(spark, a, root, c, buckets=4))
+           lambda: st.start_fact_upsert(spark, a, root, c))
     got = st.TransactionFactStore(spark, root).fact()
     want = warehouse.load_fact_transactions(spark, small)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
@@ -119,3 +120,40 @@ def test_transaction_streams(spark, small, scratch):
     assert same_rows(Counter(map(tuple, st.DailyTotalsStore(spark, root).totals().collect())), want)
     late = spark.read.parquet(f"{root}/late").count()
     assert late == sum((r.received_at - r.booked_at).total_seconds() > 48 * 3600 for r in rows)
+
+
+def test_fact_batch_rewrites_only_its_days(spark, scratch):
+    """A correction moves its row between days, an untouched day keeps its
+    files, and a replay or a refused version never leaves two rows."""
+    store = st.TransactionFactStore(spark, scratch)
+    names = [c for c in st.FACT.names if c != "transaction_id"]
+
+    def version(key, day, amount, hour=0):
+        # a made-up transaction for the test
+        return (key, datetime(2024, 1, day), datetime(2024, 1, day, hour), 20240100 + day, 1, 1, 1, amount, 1, 1, 1, 1,
+                None, None)
+
+    def files():
+        return {str(f.relative_to(scratch)) for f in Path(store.fact_path).glob("day=*/*.parquet")}
+
+    def apply(versions, batch):
+        store.apply(st.latest_versions(spark.createDataFrame(versions, st.TRANSACTION_SCHEMA), names), batch)
+        return sorted((int(r.transaction_id), r.date_id, r.amount) for r in store.fact().collect())
+
+    first = [version(1, 2, 5.0), version(2, 3, 6.0)]
+    assert apply(first, 0) == [(1, 20240102, 5.0), (2, 20240103, 6.0)]
+    untouched = {f for f in files() if "day=2024-01-03" in f}
+    moved = [first[0], version(1, 4, 7.0)]
+    assert apply(moved, 1) == apply(moved, 1) == [(1, 20240104, 7.0), (2, 20240103, 6.0)]
+    assert untouched and untouched <= files()
+    assert apply([*moved, version(1, 4, None, hour=5)], 2) == [(2, 20240103, 6.0)]
+    assert [r.failed_columns for r in spark.read.parquet(store.quarantine_path).collect()] == [["amount"]]
+
+
+def test_transaction_streams_stay_in_the_jvm(spark, small, scratch, capsys):
+    read_table(spark, small, "bank_transactions").write.parquet(f"{scratch}/in")
+    query = st.start_fact_upsert(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/c")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
