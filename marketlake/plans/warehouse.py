@@ -9,6 +9,7 @@ rows go to the quarantine with the columns that failed.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from marketlake.operators.conform import ColumnSpec as C
 from marketlake.operators.conform import TableSpec, accepted, rejected, with_failures
 from marketlake.operators.latest import latest_by_column, latest_rows
 from marketlake.session import read_table, run_folder
+from marketlake.sinks.files import staged
 
 # Declared warehouse tables: column names, declared types, nullability and
 # the storage sort key, as the warehouse DDL states them.
@@ -110,13 +112,28 @@ def current_transactions(spark: SparkSession, tables_dir: str,
     return latest_by_column(source, ["transaction_id"], "received_at")
 
 
+def current_with_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current transactions with all that the fact and the fees need, in one scan."""
+    columns = [c for c in TABLES["fact_transactions"].names if c != "transaction_id"]
+    return current_transactions(spark, tables_dir, [*columns, "fees"])
+
+
 def _codes(spark: SparkSession, tables_dir: str, code_set: str) -> DataFrame:
     codes = read_table(spark, tables_dir, "bank_codes")
     return codes.where(F.col("code_set") == F.lit(code_set))
 
 
-def candidates(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Rows offered to ``table`` before conforming, in source types."""
+def fees_of(transactions: DataFrame, *keep: str) -> DataFrame:
+    """One row per fee of each transaction, with its day and account."""
+    return (transactions.select("transaction_id", "date_id", "account_id", *keep, F.explode("fees").alias("fee"))
+            .select("fee.fee_id", "transaction_id", "date_id", "account_id", "fee.fee_amount", "fee.fee_type", *keep))
+
+
+def candidates(spark: SparkSession, tables_dir: str, table: str, current: DataFrame | None = None) -> DataFrame:
+    """Rows offered to ``table`` before conforming, in source types.
+
+    ``current`` may hold the current transactions with their fees, where a
+    job has them already."""
     def read(name: str) -> DataFrame:
         return read_table(spark, tables_dir, name)
 
@@ -148,13 +165,10 @@ def candidates(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
             F.col("code_id").alias("product_id"), F.col("name").alias("product_name"),
             F.col("code").alias("product_type"), F.col("rate").cast("float").alias("interest_rate"))
     if table == "fact_transactions":
-        return current_transactions(spark, tables_dir)
+        return current_transactions(spark, tables_dir) if current is None else current
     if table == "fact_fees":
-        return (current_transactions(spark, tables_dir, ["date_id", "account_id", "fees"])
-                .select("transaction_id", "date_id", "account_id", F.explode("fees").alias("fee"))
-                .select(F.col("fee.fee_id").alias("fee_id"), "transaction_id", "date_id",
-                        "account_id", F.col("fee.fee_amount").alias("fee_amount"),
-                        F.col("fee.fee_type").alias("fee_type")))
+        return fees_of(current_transactions(spark, tables_dir, ["date_id", "account_id", "fees"])
+                       if current is None else current)
     if table == "fact_payments":
         return read("bank_payments").dropDuplicates()
     if table == "fact_balances":
@@ -253,11 +267,7 @@ LOADED_TABLES = [t for t in TABLES if t != "dim_date"]
 
 def warehouse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate row a warehouse load refuses, with the failing columns."""
-    parts = [rejected_rows(spark, tables_dir, t) for t in LOADED_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, (rejected_rows(spark, tables_dir, t) for t in LOADED_TABLES))
 
 
 # ----------------------------------------------------------------- links
@@ -287,8 +297,8 @@ LINKS = [
 ]
 
 
-def orphan_links(tables: dict[str, DataFrame]) -> DataFrame:
-    """Reference and orphan counts for every link, over loaded tables.
+def orphan_links(tables: dict[str, DataFrame], targets: dict[str, DataFrame]) -> DataFrame:
+    """Reference and orphan counts for every link from ``tables`` to ``targets``.
 
     Each source table is read once: its link columns are unpivoted to
     ``(link, value)`` pairs and counted per distinct value before any join,
@@ -309,7 +319,7 @@ def orphan_links(tables: dict[str, DataFrame]) -> DataFrame:
     keys = None
     for target in dict.fromkeys(l[2] for l in LINKS):
         key = next(k for _, _, t, k in LINKS if t == target)
-        part = tables[target].select(F.lit(target).alias("to_table"),
+        part = targets[target].select(F.lit(target).alias("to_table"),
                                      F.col(key).cast("decimal(20,0)").alias("v"))
         keys = part if keys is None else keys.unionByName(part)
     keys = keys.distinct().withColumn("_hit", F.lit(True))
@@ -327,9 +337,19 @@ def orphan_links(tables: dict[str, DataFrame]) -> DataFrame:
 def warehouse_orphan_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of references and of references that find no target row, for
     the 23 implied links between the loaded warehouse tables."""
-    tables = {t: load_table(spark, tables_dir, t) for t in LOADED_TABLES}
-    tables["dim_date"] = build_dim_date(spark)
-    return orphan_links(tables)
+    fact, fee = TABLES["fact_transactions"], TABLES["fact_fees"]
+    checked_facts = staged(with_failures(current_with_fees(spark, tables_dir), fact, keep=("fees",)),
+                           run_folder(spark, "checked-transactions"))
+    tables = {t: load_table(spark, tables_dir, t) for t in LOADED_TABLES if t not in (fact.name, fee.name)}
+    tables[fact.name] = accepted(checked_facts, fact)
+    # A fee comes on its transaction's own row, so that link is settled there:
+    # it refers to key 1 where the transaction is accepted, else to key 0.
+    parent = (F.size("_failed") == 0).cast("int").alias("parent")
+    fees = with_failures(fees_of(checked_facts.select("*", parent), "parent"), fee, keep=("parent",))
+    tables[fee.name] = accepted(fees, fee, keep=("parent",)).drop("transaction_id").withColumnRenamed(
+        "parent", "transaction_id")
+    return orphan_links(tables, tables | {
+        "dim_date": build_dim_date(spark), fact.name: spark.range(1, 2).withColumnRenamed("id", "transaction_id")})
 
 
 # --------------------------------------------------------------- catalog
@@ -338,10 +358,9 @@ def write_sorted(df: DataFrame, sort_key: tuple[str, ...] | list[str], path: str
                  partitions: int | None = None) -> None:
     """Store ``df`` clustered on its sort key: range-partitioned so files
     hold disjoint key ranges, and sorted inside each file, so readers skip
-    files and row groups by key."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key)
+    files and row groups by key. Without ``partitions`` adaptive execution
+    sizes the files."""
+    (df.repartitionByRange(*([partitions] if partitions else []), *sort_key).sortWithinPartitions(*sort_key)
      .write.mode("overwrite").parquet(path))
 
 
@@ -373,11 +392,15 @@ def create_warehouse_catalog(spark: SparkSession, tables_dir: str, database: str
                              root: str | None = None) -> DataFrame:
     """Load all fifteen tables, store them sorted and register them in one
     database, with the refused rows quarantined beside them (``_rejects``,
-    by table); a rerun replaces every table."""
-    tables = {t: load_table(spark, tables_dir, t) for t in LOADED_TABLES}
-    tables["dim_date"] = build_dim_date(spark)
+    by table); a rerun replaces every table. Every source is read and checked
+    once; the sorted tables and the quarantine both come from the stored result."""
+    staging = run_folder(spark, "warehouse-checked")
+    current = staged(current_with_fees(spark, tables_dir), f"{staging}/current_transactions")
+    checks = {t: staged(with_failures(candidates(spark, tables_dir, t, current), TABLES[t]), f"{staging}/{t}")
+              for t in LOADED_TABLES}
+    tables = {t: accepted(c, TABLES[t]) for t, c in checks.items()} | {"dim_date": build_dim_date(spark)}
     folder = run_folder(spark, "warehouse", root)
     summary = create_warehouse(spark, tables, database, folder)
-    (warehouse_rejects(spark, tables_dir).write.mode("overwrite")
-     .partitionBy("table_name").parquet(f"{folder}/_rejects"))
+    rejects = reduce(DataFrame.unionByName, (rejected(c, TABLES[t]) for t, c in checks.items()))
+    rejects.write.mode("overwrite").partitionBy("table_name").parquet(f"{folder}/_rejects")
     return summary

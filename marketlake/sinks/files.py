@@ -29,6 +29,13 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         raise
 
 
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to a new folder and return the written table, for
+    results that several steps read."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored_partitions(spark: SparkSession, path: str, schema: StructType, column: str,
                       values: list) -> DataFrame:
     """Stored rows whose partition ``column`` is one of ``values``; the

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from decimal import Decimal
+from glob import glob
 
 from pyspark.sql import functions as F
 
@@ -49,6 +50,9 @@ def test_catalog_registers_all_tables(spark, small, scratch):
             warehouse.load_table(spark, small, r.table_name).dtypes if r.table_name != "dim_date" else True
     assert next(r for r in summary if r.table_name == "fact_balances").sort_key == "account_id,date_id"
     assert spark.table("wh_test.fact_transactions").count() == warehouse.load_fact_transactions(spark, small).count()
+    rejects = spark.read.parquet(*glob(f"{scratch}/marketlake/warehouse-*/_rejects"))
+    assert (Counter((r.table_name, r.row_key) for r in rejects.collect())
+            == Counter((r.table_name, r.row_key) for r in warehouse.warehouse_rejects(spark, small).collect()))
     # a rerun replaces, never appends
     again = warehouse.create_warehouse_catalog(spark, small, "wh_test", scratch + "/again").collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, summary))
