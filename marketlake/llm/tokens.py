@@ -7,26 +7,34 @@ import re
 from array import array
 from functools import cache
 
-#: A space between two other blanks is no border between tokens; elsewhere a
-#: space always starts a new one, so what lies between spaces encodes alone.
-_INNER_SPACE = re.compile(r" \s")
-_BORDER = re.compile(r"(?<!\s) | (?=\S)")
-
-
-#: Text whose tokens are plain to see: runs of Latin letters or of ASCII marks
+#: Pieces of text that byte-level BPE encodes one by one. The first four are
+#: pre-tokens plain to see: runs of Latin letters, of digits or of ASCII marks
 #: (no apostrophe, which starts contractions), each with the space before it,
-#: and single line ends.
-_PLAIN = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+| ?[!-&(-/:-@\[-`{-~]+|\n(?=\S)")
+#: and line ends. A run counts only where the next character cannot belong to
+#: it. Whatever else comes reaches up to a space between two words.
+_PIECE = re.compile(
+    r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]++(?![^\x00-\x7F])"
+    r"| ?[0-9]++(?![^\x00-\x7F])"
+    r"| ?[!-&(-/:-@\[-`{-~]++(?!['\x7F]|[^\x00-\x7F])"
+    r"|\n(?= ?\S)|\n+(?=\n\S)"
+    r"|(?=.|\n)\s*+\S*+(?:(?! \S)\s++\S*+)*+")
+_PLAIN = re.compile(r" ?(?:[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+|[0-9]+|[!-&(-/:-@\[-`{-~]+)|\n+")
 
 
 class _Memory(dict):
-    """Results of ``make`` by argument; emptied at ``most`` entries, which bounds its size."""
+    """Results of ``make`` by argument.
+
+    It is emptied at ``most`` entries and keeps none for arguments of over 64
+    characters, which bounds its size.
+    """
 
     def __init__(self, make, most: int):
         super().__init__()
         self.make, self.most = make, most
 
     def __missing__(self, key: str):
+        if len(key) > 64:
+            return self.make(key)
         if len(self) >= self.most:
             self.clear()
         value = self[key] = self.make(key)
@@ -37,36 +45,27 @@ class WordTokens:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
     Words repeat, so each worker encodes a piece of text once and then looks it
-    up. Plain pieces go straight to the vocabulary's merge model; whatever else
-    lies between two spaces is encoded by the whole tokenizer.
+    up. Plain pieces go straight to the vocabulary's merge model, others through
+    the whole tokenizer.
     """
 
-    def __init__(self, tokenizer, most: int = 300_000):
+    def __init__(self, tokenizer, most: int = 500_000):
         self.tokenizer = tokenizer
+        self.merge = tokenizer.model.tokenize
         self.visible = _Memory(lambda c: tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0], 1 << 16)
-        self.plain = _Memory(self._merge, most)
-        self.spaced = _Memory(self._between_spaces, most)
-
-    def _merge(self, piece: str) -> bytes:
-        return array("I", [t.id for t in self.tokenizer.model.tokenize("".join(map(self.visible.__getitem__, piece)))]
-                     ).tobytes()
-
-    def _between_spaces(self, piece: str) -> bytes:
-        text = " " + piece
-        if piece.isascii() and piece.isalpha():
-            return self._merge(text)
-        parts = _PLAIN.findall(text)
-        if sum(map(len, parts)) == len(text):
-            return b"".join(map(self.plain.__getitem__, parts))
-        return self.encode(text)
+        self.pieces = _Memory(self._piece, most)
+
+    def _piece(self, piece: str) -> bytes:
+        if not _PLAIN.fullmatch(piece):
+            return self.encode(piece)
+        return array("I", [t.id for t in self.merge("".join(map(self.visible.__getitem__, piece)))]).tobytes()
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def text_ids(self, text: str) -> bytes:
         """Exactly the ids of encoding the whole text at once."""
-        first, *rest = text.split(" ") if not _INNER_SPACE.search(text) else _BORDER.split(text)
-        return self.encode(first) + b"".join(map(self.spaced.__getitem__, rest))
+        return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text)))
 
 
 @cache
