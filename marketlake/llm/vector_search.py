@@ -67,14 +67,20 @@ def build_index(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFram
 
 def search_block(queries: pd.DataFrame, vectors: pd.DataFrame, kind: str, pivots: int, prefix: int,
                  k: int, share: float, least: int) -> pd.DataFrame:
-    """Best ``k`` vectors of one block for each query of one block."""
+    """Best ``k`` vectors of one block for each query of one block.
+
+    Of equal vectors only the ``k + 1`` smallest ids can answer a query, which
+    may be one of them. The others make no room scarce for different vectors.
+    """
     unpack = lambda column, dtype: np.frombuffer(b"".join(column), dtype).reshape(len(column), -1)
-    vectors = vectors.sort_values("vec_id")
+    rerank = max(least, int(share * len(vectors)))
+    vectors = vectors.drop_duplicates(["vec_id", "vector"]).sort_values("vec_id")
+    vectors = vectors[vectors.groupby("vector", sort=False).cumcount() <= k]
     ids, asked = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
     v, q = (unpack(x["vector"], kind).astype(np.float64) for x in (vectors, queries))
     files = np.ascontiguousarray(unpack(vectors["places"], np.uint8).T).astype(np.int16)
     orders = unpack(queries["places"], np.uint8)
-    rerank = min(len(ids), max(least, int(share * len(ids))))
+    position = np.arange(len(ids))
     out = []
     for i in range(len(asked)):
         # Places not read differ by a constant from what the files of the query's pivots correct.
@@ -82,7 +88,9 @@ def search_block(queries: pd.DataFrame, vectors: pd.DataFrame, kind: str, pivots
         for pivot in np.flatnonzero(orders[i] < prefix):
             place = files[pivot]
             footrule += np.abs(place - orders[i, pivot]) + place - prefix
-        best = (np.argpartition(footrule, rerank - 1)[:rerank] if rerank < len(ids) else np.arange(len(ids)))
+        # Equal distances go by position, which follows the ids.
+        best = (np.argpartition(footrule.astype(np.int64) * len(ids) + position, rerank - 1)[:rerank]
+                if rerank < len(ids) else position)
         best = np.sort(best[ids[best] != asked[i]])
         scores = np.einsum("ij,j->i", v[best], q[i])
         top = np.argsort(-scores, kind="stable")[:k]

@@ -71,3 +71,20 @@ def test_vector_search_recall_and_order(spark):
     assert found / len(got) >= 0.9
     assert got[got.query_id == 100].sort_values("rank").vec_id.tolist() == list(range(101, 111))
     assert vector_search.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_more_equal_vectors_than_are_compared(spark):
+    rng = np.random.default_rng(5)
+    v = rng.normal(size=(1500, 16)).astype(np.float32)
+    same = np.sort(rng.choice(1500, 500, replace=False))
+    v[same] = v[same[0]]
+    near = np.setdiff1d(np.arange(1500), same)[:5]
+    v[near] = v[same[0]] * 1.01 + rng.normal(size=(5, 16)).astype(np.float32) * 0.01
+    rows = [(int(i), v[i].tolist()) for i in rng.permutation(1500)]
+    table = spark.createDataFrame(rows + rows[:300], "vec_id long, embedding array<float>")
+    asked = [int(i) for i in (same[0], same[3], same[-1], near[0])]
+    got = vector_search.nearest(table, F.col("vec_id").isin(asked), k=10, share=0.1, least=100).toPandas()
+    scores = v.astype(float) @ v.astype(float).T
+    for q in asked:
+        want = [i for i in np.lexsort((np.arange(1500), -scores[q].round(9))) if i != q][:10]
+        assert got[got.query_id == q].sort_values("rank").vec_id.tolist() == want
