@@ -33,14 +33,17 @@ def usable(vector: Column) -> Column:
 
 
 def choose_pivots(vectors: DataFrame, n: int) -> np.ndarray:
-    """``n`` different vectors, the first by a hash of the id: a bounded, repeatable sample."""
-    rows = (vectors.select("embedding", F.xxhash64("vec_id").alias("draw")).orderBy("draw", "embedding")
-            .limit(4 * n).collect())
-    if not rows:
+    """``n`` different vectors of the most frequent length, the first by a hash of the id.
+
+    That is a bounded, repeatable sample.
+    """
+    width = F.size("embedding")
+    usual = vectors.groupBy(width.alias("width")).count().orderBy(F.desc("count"), "width").first()
+    if usual is None:
         return np.zeros((0, 0))
-    width = len(rows[0]["embedding"])
-    same = [r["embedding"] for r in rows if len(r["embedding"]) == width]
-    pivots = np.unique(np.array(same, np.float64).reshape(-1, width), axis=0)
+    rows = (vectors.where(width == usual["width"]).select("embedding", F.xxhash64("vec_id").alias("draw"))
+            .orderBy("draw", "embedding").limit(4 * n).collect())
+    pivots = np.unique(np.array([r["embedding"] for r in rows], np.float64), axis=0)
     return np.random.default_rng(0).permutation(pivots)[:n]
 
 

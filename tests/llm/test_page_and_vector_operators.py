@@ -88,3 +88,12 @@ def test_more_equal_vectors_than_are_compared(spark):
     for q in asked:
         want = [i for i in np.lexsort((np.arange(1500), -scores[q].round(9))) if i != q][:10]
         assert got[got.query_id == q].sort_values("rank").vec_id.tolist() == want
+
+
+def test_one_vector_of_another_length_leaves_the_rest(spark):
+    first = spark.range(200).orderBy(F.xxhash64("id")).first().id
+    v = np.random.default_rng(6).normal(size=(200, 8))
+    table = spark.createDataFrame([(i, x.tolist()[:3 if i == first else 8]) for i, x in enumerate(v)],
+                                  "vec_id long, embedding array<double>")
+    got = vector_search.nearest(table, F.lit(True), k=5).toPandas()
+    assert set(got.query_id) == set(range(200)) - {first} and len(got) == 199 * 5
