@@ -46,17 +46,21 @@ class WordTokens:
 
     Words repeat, so each worker encodes a piece of text once and then looks it
     up. Plain pieces go straight to the vocabulary's merge model, others through
-    the whole tokenizer.
+    the whole tokenizer. Tokens added to the vocabulary, such as an end mark,
+    are cut out of a text first, since they have an id of their own wherever
+    they stand.
     """
 
     def __init__(self, tokenizer, most: int = 500_000):
         self.tokenizer = tokenizer
         self.merge = tokenizer.model.tokenize
+        added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
         self.visible = _Memory(lambda c: tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0], 1 << 16)
         self.pieces = _Memory(self._piece, most)
 
     def _piece(self, piece: str) -> bytes:
-        if not _PLAIN.fullmatch(piece):
+        if self.added.fullmatch(piece) or not _PLAIN.fullmatch(piece):
             return self.encode(piece)
         return array("I", [t.id for t in self.merge("".join(map(self.visible.__getitem__, piece)))]).tobytes()
 
@@ -65,18 +69,17 @@ class WordTokens:
 
     def text_ids(self, text: str) -> bytes:
         """Exactly the ids of encoding the whole text at once."""
-        return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text)))
+        between = self.added.split(text)
+        if len(between) == 1:
+            return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text)))
+        return b"".join(self.pieces[part] if i % 2 else b"".join(map(self.pieces.__getitem__, _PIECE.findall(part)))
+                        for i, part in enumerate(between))
 
 
 @cache
 def word_tokens(path: str) -> WordTokens:
-    """The worker's encoder for a tokenizer file whose tokens start at spaces (byte-level BPE).
-
-    Strings of special tokens inside a text are ordinary text.
-    """
+    """The worker's encoder for a tokenizer file whose tokens start at spaces (byte-level BPE)."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return WordTokens(tokenizer)
+    return WordTokens(Tokenizer.from_file(path))

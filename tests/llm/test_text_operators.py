@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marketlake.llm import (components, line_dedup, line_quality, mixing, packing, quality_rules, simhash,
                             token_files, tokens)
@@ -157,17 +158,24 @@ def test_components_of_a_long_path(spark):
     assert got == {**{i: 0 for i in range(1, 61)}, 100: 99}
 
 
+def whole_encoding():
+    """The tokenizer file's own encoding of a text, as little-endian unsigned 32-bit bytes."""
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_word_tokens_equal_whole_encoding():
-    encoder = tokens.word_tokens(TOKENIZER)
+    encoder, whole = tokens.word_tokens(TOKENIZER), whole_encoding()
     rng = random.Random(3)
-    parts = [" ", "  ", "\n", "\t", "'s", "'", "é", "ß", "×", "a", "Bc", "1", "²", ".", "_", "!!", "\x1c", "日本", "ª", "|", "\r\n"]
+    parts = [" ", "  ", "\n", "\t", "'s", "'", "é", "ß", "×", "a", "Bc", "1", "²", ".", "_", "!!", "\x1c", "日本", "ª", "|", "\r\n", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(5000)]
-    assert all(encoder.text_ids(t) == encoder.encode(t) for t in texts)
+    assert all(encoder.text_ids(t) == whole(t) for t in texts)
+    assert encoder.text_ids("a<|endoftext|>") == whole("a") + np.array([50256], "<u4").tobytes()
 
 
 def all_ids(rows):
-    encoder = tokens.word_tokens(TOKENIZER)
-    return {i: encoder.encode(t or "") + b"\2\0\0\0" for i, t, *_ in rows}
+    whole = whole_encoding()
+    return {i: whole(t or "") + b"\2\0\0\0" for i, t, *_ in rows}
 
 
 def test_token_files_round_trip(spark, docs, rows, none, scratch):
