@@ -203,7 +203,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with only the smallest id of every near-duplicate group left."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    rest = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(rest, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with exactly one row of every near-duplicate group left, one of its smallest id.
+
+    Rows are grouped under numbers of their own, since ids may repeat or be
+    null. A row without an id stays only where its whole group has none.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")),
+                  "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle_words, max_bits)
+    ids = rows.select("row", F.col("document.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "fingerprint", "row"))
+    kept = (groups.join(ids, groups["doc_id"] == ids["row"]).groupBy("component_id").agg(first.alias("first"))
+            .select("first.row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")

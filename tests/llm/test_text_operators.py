@@ -134,6 +134,13 @@ def test_near_duplicate_groups(docs, rows, none):
     assert simhash.near_duplicate_groups(none).count() == 0
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    a, b, c, d = ("".join(random.Random(n).choices("abcdefgh ", k=400)) for n in range(4))
+    table = [(1, a), (5, a), (5, b), (7, c), (7, c), (None, c), (None, d), (None, d), (None, a)]
+    got = simhash.keep_one_of_each(spark.createDataFrame(table, "doc_id long, text string").repartition(3))
+    assert Counter(map(tuple, got.collect())) == Counter([(1, a), (5, b), (7, c), (None, d)])
+
+
 def test_any_five_positions_hold_a_posted_set():
     sets = [set(s) for s in simhash.covering_sets()]
     assert len(sets) == 14
