@@ -10,6 +10,8 @@ The hash is built in levels. Each level has a bit array; keys that land alone
 on a bit are placed there, the others go on to the next level. A key's slot is
 the number of set bits before its own. That costs about three bits a key and a
 constant number of steps per look-up.
+
+Documents without a key come last, in shards without an index.
 """
 
 from __future__ import annotations
@@ -80,15 +82,18 @@ class KeyIndex:
         return np.where(known, slots, -1)
 
 
-def _shard(part: int, start: int, keys: list[int], ids: list[bytes], id_bytes: int) -> dict:
+def _shard(part: int, start: int, keys: list[int | None], ids: list[bytes], id_bytes: int) -> dict:
+    """One shard of documents that all have a key or all have none."""
     lengths = np.array([len(x) // 4 for x in ids], np.int64)
     raw = np.frombuffer(b"".join(ids), "<u4")
-    every = np.array(keys, np.int64)
+    every = np.array([k for k in keys if k is not None], np.int64)
     distinct, first, counts = np.unique(every, return_index=True, return_counts=True)
     index = KeyIndex.build(distinct)
     ends = np.cumsum(lengths)
-    places = np.zeros((len(distinct), 2), np.int64)
-    places[index._slots(distinct)] = np.column_stack([ends[first] - lengths[first], ends[first + counts - 1]])
+    places = np.column_stack([ends - lengths, ends])
+    if len(distinct):
+        places = np.zeros((len(distinct), 2), np.int64)
+        places[index._slots(distinct)] = np.column_stack([ends[first] - lengths[first], ends[first + counts - 1]])
     return {"part": part, "first_key": keys[0], "last_key": keys[-1], "first_id": start, "n_ids": len(raw),
             "id_bytes": id_bytes, "ids": raw.astype(f"<u{id_bytes}").tobytes(), "levels": index.levels,
             "bits": np.packbits(index.bits).tobytes(), "prints": index.prints.tobytes(),
@@ -99,8 +104,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
     """Encode every text, append ``end_id`` and write shards in ascending ``doc_id`` order.
 
     A null or empty text is its end id alone. Rows with the same id stand
-    together under one key, in no fixed order; rows without an id cannot be
-    addressed and are refused. Ids take two bytes where the vocabulary allows.
+    together under one key, in no fixed order. Rows without an id follow after
+    all others, each a document of its own. Ids take two bytes where the
+    vocabulary allows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokens(tokenizer)
@@ -114,7 +120,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
         for batch in batches:
             part = batch.column("part")[0].as_py() if len(batch) else part
             for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                if held >= shard_ids and key != keys[-1]:
+                if keys and (held >= shard_ids and (key is None or key != keys[-1])
+                             or (key is None) != (keys[-1] is None)):
                     yield pa.RecordBatch.from_pylist([_shard(part, start, keys, ids, id_bytes)], schema)
                     start, held, keys, ids = start + held, 0, [], []
                 keys.append(key)
@@ -123,9 +130,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
         if keys:
             yield pa.RecordBatch.from_pylist([_shard(part, start, keys, ids, id_bytes)], schema)
 
-    known = F.when(F.col("doc_id").isNull(), F.raise_error(F.lit("a document without doc_id has no key")).cast("long"))
-    (docs.select(known.otherwise(F.col("doc_id")).alias("doc_id"), "text")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Rows without an id spread over tasks by their text; one id's rows stay in one task.
+    order = [F.asc_nulls_last("doc_id"), F.when(F.col("doc_id").isNull(), F.xxhash64("text"))]
+    (docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
      .select(F.spark_partition_id().alias("part"), "doc_id", "text")
      .mapInArrow(run, SHARDS).write.option("parquet.block.size", 32 << 20).parquet(path))
 
@@ -139,6 +146,7 @@ def _open(row: dict) -> tuple[KeyIndex, np.ndarray, np.ndarray]:
 def read_token_files(spark: SparkSession, path: str, keys: list[int] | None = None, ids: bool = True) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` and, if asked, ``ids`` of the documents with ``keys``, or of all.
 
+    Only reading all returns documents without an id, under a null ``doc_id``.
     Each key is looked up in the index of the shard whose key range holds it;
     shards without any are skipped by their statistics. ``start`` counts the
     ids of all documents before. ``ids_crc32`` is taken over the ids as
@@ -158,9 +166,12 @@ def read_token_files(spark: SparkSession, path: str, keys: list[int] | None = No
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
                 index, places, raw = _open(row)
-                asked = np.frombuffer(row["keys"], np.int64) if wanted is None else wanted
-                slots = index.find(asked)
-                found, spans = asked[slots >= 0], places[slots[slots >= 0]]
+                if row["first_key"] is None:
+                    found, spans = pa.nulls(len(places), pa.int64()), places
+                else:
+                    asked = np.frombuffer(row["keys"], np.int64) if wanted is None else wanted
+                    slots = index.find(asked)
+                    found, spans = asked[slots >= 0], places[slots[slots >= 0]]
                 data = [raw[a:b].astype("<u4") for a, b in spans]
                 columns = {"doc_id": found, "start": starts[row["part"]] + row["first_id"] + spans[:, 0],
                            "n_tokens": spans[:, 1] - spans[:, 0],

@@ -199,6 +199,20 @@ def test_token_files_round_trip(spark, docs, rows, none, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_token_files_keep_documents_without_an_id(spark, scratch):
+    table = [(None, f"no id {i}") for i in range(300)] + [(None, None), (2, "two"), (-1, "minus one"), (9, "nine")]
+    docs = spark.createDataFrame(table, "doc_id long, text string").repartition(4)
+    token_files.write_token_files(docs, f"{scratch}/ids", TOKENIZER, 2, shard_ids=100)
+    whole = whole_encoding()
+    got = sorted(token_files.read_token_files(spark, f"{scratch}/ids").collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in got] == [-1, 2, 9] + [None] * 301
+    assert Counter((r.doc_id, r.ids_crc32) for r in got) == Counter(
+        (i, zlib.crc32(whole(t or "") + b"\2\0\0\0")) for i, t in table)
+    assert [r.start for r in got] == np.cumsum([0, *[r.n_tokens for r in got]])[:-1].tolist()
+    some = token_files.read_token_files(spark, f"{scratch}/ids", keys=[0, 2]).collect()
+    assert [r.doc_id for r in some] == [2]
+
+
 def test_key_index_refuses_other_keys():
     keys = np.random.default_rng(1).integers(-2 ** 63, 2 ** 63 - 1, 20_000)
     index = token_files.KeyIndex.build(np.unique(keys))
