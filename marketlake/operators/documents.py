@@ -95,8 +95,8 @@ def latest_copies(pages: DataFrame, limit: int = REPEATED_BROADCAST_LIMIT) -> Da
 
 
 def block_schema(block: str, cell_type: str = "STRING") -> str:
-    return (f"document STRUCT<`{block}`: STRUCT<columns: ARRAY<STRING>, data: ARRAY<ARRAY<{cell_type}>>>>, "
-            "_corrupt_record STRING")
+    return (f"document ARRAY<STRUCT<`{block}`: STRUCT<columns: ARRAY<STRING>, data: ARRAY<ARRAY<{cell_type}>>>>>, "
+            "length BIGINT, _corrupt_record STRING")
 
 
 def parse_block(docs: DataFrame, block: str, cell_type: str = "STRING",
@@ -107,21 +107,23 @@ def parse_block(docs: DataFrame, block: str, cell_type: str = "STRING",
     the optimizer does not push filters through, so later filters on the
     document status read the parsed struct instead of re-parsing the body
     (a projected ``from_json`` would be copied into every pushed filter).
-    The body is parsed as a member of an object around it, because the parser
-    ignores text that follows a complete root value.
+    The parser ignores text that follows a complete root value, so the body is
+    parsed as the only element of an array, with its length in a field behind
+    it: text after the document breaks the array, adds an element or cuts the
+    length off.
     Adds ``is_empty_body``, ``is_corrupt``, ``has_block``, ``columns``, ``data``.
     """
-    inside = F.concat(F.lit('{"document":'), F.col("body"), F.lit("}"))
+    inside = F.concat(F.lit('{"document":['), F.col("body"), F.lit('],"length":'), F.length("body"), F.lit("}"))
     parsed = F.from_json(inside, block_schema(block, cell_type),
                          {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"})
     kept = [c for c in keep if c in docs.columns]
-    staged = docs.select(*kept, (F.length("body") == 0).alias("is_empty_body"),
-                         F.explode(F.array(parsed)).alias("_doc"))
-    doc, body = F.col("_doc"), F.col("_doc.document")
+    staged = docs.select(*kept, F.length("body").alias("_length"), F.explode(F.array(parsed)).alias("_doc"))
+    doc, body = F.col("_doc"), F.get("_doc.document", F.lit(0))
+    whole = (F.size(doc["document"]) == 1) & (doc["length"] == F.col("_length")) & doc["_corrupt_record"].isNull()
     return staged.select(
         *kept,
-        "is_empty_body",
-        (body.isNull() | doc["_corrupt_record"].isNotNull()).alias("is_corrupt"),
+        (F.col("_length") == 0).alias("is_empty_body"),
+        (body.isNull() | ~F.coalesce(whole, F.lit(False))).alias("is_corrupt"),
         body[block].isNotNull().alias("has_block"),
         body[block]["columns"].alias("columns"),
         body[block]["data"].alias("data"),

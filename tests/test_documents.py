@@ -44,6 +44,10 @@ CASES = [
     (BOARDS, "{'boards': {'columns': ['boardid'], 'data': [['MAIN']]}}", "corrupt"),
     (BOARDS, ' \n{"boards": {"columns": ["boardid"], "data": [["MAIN"]]}}\n ', "ok"),
     (BOARDS, "null", "corrupt"),
+    # whole documents with text behind them, as left by an interrupted or doubled write
+    *[(feed, '{"%s": {"columns": [], "data": []}}%s' % (feed.block, rest), "corrupt")
+      for feed in (HISTORY, AGGREGATES, BOARDS)
+      for rest in ("}", "} junk", "}{", ',"x":1', "] junk", "]}", ",{}", ",null", '],"length":1}')],
 ]
 
 
