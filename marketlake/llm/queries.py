@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import (line_dedup, line_quality, mixing, packing, quality_rules, simhash, token_files,
-                            url_rules, vector_search, warc)
+from marketlake.llm import (lexical_search, line_dedup, line_quality, mixing, packing, quality_rules, simhash,
+                            token_files, url_rules, vector_search, warc, word_languages)
 from marketlake.llm.storage import stored
 from marketlake.llm.words import word_count
 from marketlake.session import read_table, run_folder
@@ -99,3 +99,17 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     return mixing.plan_mix(sizes, weights=(3, 1, 2), share=1.5, max_repeat=2).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's language by its words; a quarter of the documents is held out from training."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = word_languages.train(docs.where(~held_out))
+    return word_languages.label_documents(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), k=50)
