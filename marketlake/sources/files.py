@@ -2,16 +2,24 @@
 
 Each file is one document whatever its line breaks, so files are read whole
 (``wholetext``); the file name, modification time and length become the
-landed-document columns. A zero-byte file yields no row in Spark's text
-reader, so such a day shows up only as ``missing`` in the audit.
+landed-document columns. Spark's readers give no row for a file without bytes,
+so those are taken from the folder's listing and added as empty documents: a
+day whose download failed halfway is seen, and not mistaken for one that was
+never requested.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.schemas import flat_schema
+
 DOCUMENT_COLUMNS = ["file_name", "fetched_at", "size_bytes", "body"]
+LISTING = flat_schema("path string, file_name string, fetched_at timestamp, size_bytes bigint")
 
 
 def as_documents(files: DataFrame) -> DataFrame:
@@ -22,8 +30,44 @@ def as_documents(files: DataFrame) -> DataFrame:
                         F.col("value").alias("body"))
 
 
-def scan_documents(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
-    """Every file under ``path`` matching ``pattern`` as one document."""
-    files = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
+def _listed(spark: SparkSession, path: str, pattern: str, recursive: bool, empty_only: bool) -> Iterator[tuple]:
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return
+    matches = hadoop.GlobFilter(pattern)
+    found = files.listFiles(folder, recursive)
+    while found.hasNext():
+        status = found.next()
+        size = status.getLen()
+        if (size and empty_only) or not matches.accept(status.getPath()):
+            continue
+        name = status.getPath().getName()
+        if name[:1] not in ("_", "."):
+            at = datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
+            yield status.getPath().toString(), name, at, size
+
+
+def list_files(spark: SparkSession, path: str, pattern: str = "*.json", recursive: bool = True,
+               empty_only: bool = False) -> DataFrame:
+    """The files under ``path`` as a table: ``path, file_name, fetched_at, size_bytes``.
+
+    Hidden files (``_`` or ``.`` first) are left out, and a folder that does not
+    exist has none. The listing passes through the driver, as it does for every
+    Spark read; ``empty_only`` keeps just the files without bytes.
+    """
+    return spark.createDataFrame(list(_listed(spark, path, pattern, recursive, empty_only)), LISTING)
+
+
+def empty_documents(spark: SparkSession, path: str, pattern: str = "*.json", recursive: bool = True) -> DataFrame:
+    """The files without bytes under ``path`` as documents with an empty body."""
+    return list_files(spark, path, pattern, recursive, empty_only=True).select(
+        "file_name", "fetched_at", "size_bytes", F.lit("").alias("body"))
+
+
+def scan_documents(spark: SparkSession, path: str, pattern: str = "*.json", recursive: bool = True) -> DataFrame:
+    """Every file under ``path`` matching ``pattern`` as one document, files without bytes included."""
+    files = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", recursive)
              .text(path, wholetext=True))
-    return as_documents(files)
+    return as_documents(files).unionByName(empty_documents(spark, path, pattern, recursive))

@@ -23,7 +23,7 @@ from marketlake.plans.market import current_aggregates, turnover
 from marketlake.schemas import flat_schema
 from marketlake.sinks.files import (distinct_values, overwrite_partitions, read_stored,
                                     stored_partitions)
-from marketlake.sources.files import as_documents
+from marketlake.sources.files import as_documents, empty_documents
 from marketlake.streaming.documents import DocumentStore
 
 ARRIVAL_SCHEMA = flat_schema(
@@ -57,11 +57,20 @@ def start_feed_stream(spark: SparkSession, feed: FeedSpec | str, arrivals: str,
                       checkpoint: str, archive: str | None = None, available_now: bool = True,
                       max_files: int | None = None, raw_json: bool = False) -> StreamingQuery:
     """Keep the feed table under ``root`` equal to the batch load of every
-    document that has arrived (history or aggregates)."""
+    document that has arrived (history or aggregates).
+
+    A file stream passes over files without bytes. With ``raw_json`` they are
+    read from the folder's listing, at the start and with every batch; merging
+    one again changes nothing."""
     feed = FEEDS[feed] if isinstance(feed, str) else feed
     store = DocumentStore(spark, feed, root)
-    return _run(read_arrivals(spark, arrivals, archive, max_files, raw_json),
-                lambda batch, _epoch: store.apply(batch), checkpoint, available_now)
+
+    def apply(batch: DataFrame, _epoch: int) -> None:
+        store.apply(batch.unionByName(empty_documents(batch.sparkSession, arrivals)) if raw_json else batch)
+
+    if raw_json:
+        store.apply(empty_documents(spark, arrivals))
+    return _run(read_arrivals(spark, arrivals, archive, max_files, raw_json), apply, checkpoint, available_now)
 
 
 # ------------------------------------------------------------------ boards

@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 from marketlake.operators.documents import HISTORY, classify
+from marketlake.plans import landing as landing_jobs
 from marketlake.plans.feeds import quote_rows
 from marketlake.sources.files import scan_documents
 from marketlake.streaming import feeds as sf
@@ -27,9 +28,9 @@ def test_scan_and_stream_json_files(spark, scratch):
     _write(landing, "history_20240105_000000.json", "")
     docs = scan_documents(spark, landing)
     names = sorted(r.file_name for r in docs.collect())
-    assert names == ["history_20240103_000000.json", "history_20240104_000000.json"]
+    assert names == [f"history_2024010{d}_000000.json" for d in (3, 4, 5)]
     statuses = {r.file_name: r.status for r in classify(docs, HISTORY).collect()}
-    assert statuses == {"history_20240103_000000.json": "ok", "history_20240104_000000.json": "corrupt"}
+    assert list(map(statuses.get, names)) == ["ok", "corrupt", "missing"]
     batch = quote_rows(classify(docs, HISTORY)).drop("file_name", "row_pos")
     assert batch.count() == 2 and batch.first().value == "3030.5"
 
@@ -37,8 +38,34 @@ def test_scan_and_stream_json_files(spark, scratch):
                              archive=f"{scratch}/archive", raw_json=True)
     q.awaitTermination()
     q.stop()
-    stored = sf.DocumentStore(spark, HISTORY, f"{scratch}/table").rows()
-    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, batch.collect()))
+    store = sf.DocumentStore(spark, HISTORY, f"{scratch}/table")
+    assert Counter(map(tuple, store.rows().collect())) == Counter(map(tuple, batch.collect()))
+    audit = {r.load_date.day: (r.status, r.n_docs) for r in store.audit().collect()}
+    assert audit == {3: ("ok", 1), 4: ("corrupt", 1), 5: ("missing", 1)}
+
+
+def test_loaded_files_are_released(spark, scratch):
+    # made-up landed files of all feeds; the faulty ones must stay as they are
+    landing, root = f"{scratch}/landing", f"{scratch}/tables"
+    bodies = {"history_20240103_000000.json": '{"history": {"columns": [], "data": [%s]}}' % ROW,
+              "history_20240103_000100.json": "", "history_20240104_000000.json": '{"history": {"data": []}}',
+              "aggregates_20240103_000000.json": '{"aggregates": {"columns": [], "data": [[]]}}',
+              "boards_20240103.json": '{"boards": {"columns": ["boardid"], "data": [["MAIN"]]}}',
+              "boards_20240104.json": "<html>error</html>"}
+    for name, body in bodies.items():
+        _write(landing, name, body)
+    release = lambda path: os.remove(path.removeprefix("file:"))
+    got = {r.file_name: r for r in landing_jobs.load_landed_files(spark, landing, root, release).collect()}
+    assert {n: (r.status, r.is_removed, r.size_bytes) for n, r in got.items()} == {
+        n: (s, s in ("ok", "empty"), len(bodies[n])) for n, s in zip(bodies, (
+            "ok", "missing", "empty", "bad_shape", "ok", "corrupt"))}
+    kept = {n for n, r in got.items() if not r.is_removed}
+    assert {n for n in os.listdir(landing) if n in bodies} == kept
+    rows = sf.DocumentStore(spark, HISTORY, f"{root}/history").rows()
+    assert rows.count() == 1 and sf.BoardSnapshotStore(spark, f"{root}/boards").snapshot().count() == 1
+    again = landing_jobs.load_landed_files(spark, landing, root, release).collect()
+    assert {r.file_name for r in again} == kept and not any(r.is_removed for r in again)
+    assert sf.DocumentStore(spark, HISTORY, f"{root}/history").rows().count() == 1
 
 
 def test_fetch_then_land(spark, scratch):
