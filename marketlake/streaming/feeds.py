@@ -157,13 +157,7 @@ class TurnoverStore:
     def _tradedates(self, days: list) -> set:
         if not days:
             return set()
-        try:
-            stored = self.rows.rows_with_lineage()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return set()
-            raise
-        return set(distinct_values(stored.where(F.col("load_date").isin(days)), "tradedate"))
+        return set(distinct_values(self.rows.rows_with_lineage().where(F.col("load_date").isin(days)), "tradedate"))
 
     def apply(self, landed: DataFrame) -> None:
         days = distinct_values(landed.select(file_load_date("file_name").alias("d")), "d")

@@ -66,6 +66,32 @@ def test_document_store_refetch_and_replay(spark, scratch):
     assert store.audit().first().status == "corrupt"
 
 
+def test_document_store_appends_and_compacts(spark, scratch, monkeypatch):
+    """A batch writes its own files' rows only; compacting changes nothing for readers."""
+    monkeypatch.setattr(sf.DocumentStore, "COMPACT_AFTER", 5)
+    store = sf.DocumentStore(spark, sf.FEEDS["history"], scratch)
+    assert store.rows().count() == 0
+    row = '["MAIN","2024-01-03","S","%s"' + ",1" * 19 + "]"
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in Path(scratch).rglob("rows/**/*.parquet")}
+
+    # made-up pages of one day, some fetched again with other contents
+    for at, (page, secids) in enumerate([(0, "ABC"), (1, "DE"), (0, "AB"), (2, "F"), (1, ""), (3, "G"), (2, "H"), (3, "GI")]):
+        body = '{"history":{"columns":[],"data":[%s]}}' % ",".join(row % s for s in secids)
+        before = files()
+        store.apply(spark.createDataFrame(
+            [(f"history_20240103_000{page}00.json", datetime(2024, 1, 4, at), len(body), body)],
+            "file_name string, fetched_at timestamp, size_bytes bigint, body string"))
+        new = {p for p, t in files().items() if before.get(p) != t}
+        if at != 4:  # the fifth segment is followed by compaction
+            assert spark.read.parquet(*map(str, new)).count() == len(secids)
+            assert before.items() <= files().items()
+    assert sorted(r.secid for r in store.rows().collect()) == ["A", "B", "G", "H", "I"]
+    assert store.registry().count() == 4 and store.audit().first().n_rows == 5
+    assert len(list(Path(f"{scratch}/files").glob("side=*"))) == 2
+
+
 def test_board_and_turnover_streams(spark, small, scratch):
     a1, r1, c1 = f"{scratch}/b/in", f"{scratch}/b/t", f"{scratch}/b/c"
     _stage(spark, (small, "board_pages"), "fetched_at", 3, a1, lambda: sf.start_board_stream(spark, a1, r1, c1))
