@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from marketlake.operators.conform import ColumnSpec as C
 from marketlake.operators.conform import TableSpec, accepted, rejected, with_failures
 from marketlake.operators.latest import latest_by_column, latest_rows
-from marketlake.session import read_table, run_folder
+from marketlake.session import read_table, run_folder, storage_root
 from marketlake.sinks.files import staged
+from marketlake.sinks.versions import kept_versions, publish
 
 # Declared warehouse tables: column names, declared types, nullability and
 # the storage sort key, as the warehouse DDL states them.
@@ -78,6 +79,15 @@ TABLES: dict[str, TableSpec] = {t.name: t for t in [
 DIM_DATE_START = date(2024, 1, 1)
 DIM_DATE_END = date(2025, 12, 31)
 
+DATABASE = "bank_warehouse"
+# First days after each month of the banking year: when its books are published.
+VERSION_DAYS = (*(date(2024, m, 1) for m in range(2, 13)), date(2025, 1, 1))
+
+
+def warehouse_root(spark: SparkSession, database: str, root: str | None = None) -> str:
+    """Where a warehouse database keeps its tables, the same on every run."""
+    return f"{storage_root(spark, root)}/marketlake/{database}"
+
 
 def build_dim_date(spark: SparkSession, start: date = DIM_DATE_START,
                    end: date = DIM_DATE_END) -> DataFrame:
@@ -99,13 +109,26 @@ def build_dim_date(spark: SparkSession, start: date = DIM_DATE_START,
 
 # ------------------------------------------------------------- candidates
 
+# When a row of each growing source became known; the others count whole on any day.
+KNOWN_AT = {"bank_transactions": "received_at", "bank_customers": "updated_at", "bank_accounts": "updated_at",
+            "bank_payments": "paid_at", "bank_balances": "snapshot_at"}
+
+
+def source_table(spark: SparkSession, tables_dir: str, name: str, before: date | None = None) -> DataFrame:
+    """A source extract, or what was known of it before the day ``before`` (UTC)."""
+    rows = read_table(spark, tables_dir, name)
+    if before is None or name not in KNOWN_AT:
+        return rows
+    return rows.where(F.unix_micros(KNOWN_AT[name]) < F.unix_date(F.lit(before)) * F.lit(86_400_000_000))
+
+
 def current_transactions(spark: SparkSession, tables_dir: str,
-                         columns: list[str] | None = None) -> DataFrame:
+                         columns: list[str] | None = None, before: date | None = None) -> DataFrame:
     """Latest-received version per transaction id: a correction replaces
     the original and identical resends count once. Only ``columns`` are
     read and shuffled (default: the fact's own columns)."""
     columns = columns or [c for c in TABLES["fact_transactions"].names if c != "transaction_id"]
-    source = read_table(spark, tables_dir, "bank_transactions").select(
+    source = source_table(spark, tables_dir, "bank_transactions", before).select(
         "transaction_id", *columns, "received_at")
     if "fees" in columns:
         return latest_rows(source, ["transaction_id"], ["received_at"])
@@ -129,13 +152,14 @@ def fees_of(transactions: DataFrame, *keep: str) -> DataFrame:
             .select("fee.fee_id", "transaction_id", "date_id", "account_id", "fee.fee_amount", "fee.fee_type", *keep))
 
 
-def candidates(spark: SparkSession, tables_dir: str, table: str, current: DataFrame | None = None) -> DataFrame:
+def candidates(spark: SparkSession, tables_dir: str, table: str, current: DataFrame | None = None,
+               before: date | None = None) -> DataFrame:
     """Rows offered to ``table`` before conforming, in source types.
 
     ``current`` may hold the current transactions with their fees, where a
-    job has them already."""
+    job has them already. With ``before``, later source rows are unknown."""
     def read(name: str) -> DataFrame:
-        return read_table(spark, tables_dir, name)
+        return source_table(spark, tables_dir, name, before)
 
     if table in ("dim_customer", "dim_account"):
         source, key = ("bank_customers", "customer_id") if table == "dim_customer" else ("bank_accounts", "account_id")
@@ -165,9 +189,9 @@ def candidates(spark: SparkSession, tables_dir: str, table: str, current: DataFr
             F.col("code_id").alias("product_id"), F.col("name").alias("product_name"),
             F.col("code").alias("product_type"), F.col("rate").cast("float").alias("interest_rate"))
     if table == "fact_transactions":
-        return current_transactions(spark, tables_dir) if current is None else current
+        return current_transactions(spark, tables_dir, before=before) if current is None else current
     if table == "fact_fees":
-        return fees_of(current_transactions(spark, tables_dir, ["date_id", "account_id", "fees"])
+        return fees_of(current_transactions(spark, tables_dir, ["date_id", "account_id", "fees"], before)
                        if current is None else current)
     if table == "fact_payments":
         return read("bank_payments").dropDuplicates()
@@ -187,79 +211,88 @@ def load_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return accepted(checked(spark, tables_dir, table), TABLES[table])
 
 
+def store_table(spark: SparkSession, tables_dir: str, table: str, database: str = DATABASE,
+                root: str | None = None) -> DataFrame:
+    """Load ``table``, store it sorted, and let the catalog show the new rows; a rerun replaces them."""
+    spec = TABLES[table]
+    folder = publish(spark, {table: (load_table(spark, tables_dir, table), spec.sort_key)}, database,
+                     f"{warehouse_root(spark, database, root)}/{table}")
+    return spark.read.schema(spec.ddl()).parquet(f"{folder}/{table}")
+
+
 def rejected_rows(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return rejected(checked(spark, tables_dir, table), TABLES[table])
 
 
 def load_dim_customer(spark, tables_dir):
     """Current version of each customer, conformed to the declared schema."""
-    return load_table(spark, tables_dir, "dim_customer")
+    return store_table(spark, tables_dir, "dim_customer")
 
 
 def load_dim_account(spark, tables_dir):
     """Current version of each account; close_date is the only optional column."""
-    return load_table(spark, tables_dir, "dim_account")
+    return store_table(spark, tables_dir, "dim_account")
 
 
 def load_dim_branch(spark, tables_dir):
     """Branches; one without an address is refused."""
-    return load_table(spark, tables_dir, "dim_branch")
+    return store_table(spark, tables_dir, "dim_branch")
 
 
 def load_dim_employee(spark, tables_dir):
     """Staff; one without a position is refused."""
-    return load_table(spark, tables_dir, "dim_employee")
+    return store_table(spark, tables_dir, "dim_employee")
 
 
 def load_dim_merchant(spark, tables_dir):
     """Merchants; one without a category is refused."""
-    return load_table(spark, tables_dir, "dim_merchant")
+    return store_table(spark, tables_dir, "dim_merchant")
 
 
 def load_dim_currency(spark, tables_dir):
     """Currencies from the bank's reference codes."""
-    return load_table(spark, tables_dir, "dim_currency")
+    return store_table(spark, tables_dir, "dim_currency")
 
 
 def load_dim_channel(spark, tables_dir):
     """Channels from the bank's reference codes."""
-    return load_table(spark, tables_dir, "dim_channel")
+    return store_table(spark, tables_dir, "dim_channel")
 
 
 def load_dim_region(spark, tables_dir):
     """Regions from the bank's reference codes."""
-    return load_table(spark, tables_dir, "dim_region")
+    return store_table(spark, tables_dir, "dim_region")
 
 
 def load_dim_transaction_type(spark, tables_dir):
     """Transaction types from the bank's reference codes."""
-    return load_table(spark, tables_dir, "dim_transaction_type")
+    return store_table(spark, tables_dir, "dim_transaction_type")
 
 
 def load_dim_product(spark, tables_dir):
     """Products from the bank's reference codes; one without a rate is refused."""
-    return load_table(spark, tables_dir, "dim_product")
+    return store_table(spark, tables_dir, "dim_product")
 
 
 def load_fact_transactions(spark, tables_dir):
     """Current version of each transaction; only merchant_id may be null."""
-    return load_table(spark, tables_dir, "fact_transactions")
+    return store_table(spark, tables_dir, "fact_transactions")
 
 
 def load_fact_fees(spark, tables_dir):
     """Fees unnested from each current transaction, with its day and account.
     A fee loads even when its transaction is refused."""
-    return load_table(spark, tables_dir, "fact_fees")
+    return store_table(spark, tables_dir, "fact_fees")
 
 
 def load_fact_payments(spark, tables_dir):
     """Payments with exact resends removed; a payment without merchant is refused."""
-    return load_table(spark, tables_dir, "fact_payments")
+    return store_table(spark, tables_dir, "fact_payments")
 
 
 def load_fact_balances(spark, tables_dir):
     """Every balance snapshot, negative balances included."""
-    return load_table(spark, tables_dir, "fact_balances")
+    return store_table(spark, tables_dir, "fact_balances")
 
 
 LOADED_TABLES = [t for t in TABLES if t != "dim_date"]
@@ -354,41 +387,17 @@ def warehouse_orphan_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- catalog
 
-def write_sorted(df: DataFrame, sort_key: tuple[str, ...] | list[str], path: str,
-                 partitions: int | None = None) -> None:
-    """Store ``df`` clustered on its sort key: range-partitioned so files
-    hold disjoint key ranges, and sorted inside each file, so readers skip
-    files and row groups by key. Without ``partitions`` adaptive execution
-    sizes the files."""
-    (df.repartitionByRange(*([partitions] if partitions else []), *sort_key).sortWithinPartitions(*sort_key)
-     .write.mode("overwrite").parquet(path))
-
-
-def register_table(spark: SparkSession, database: str, spec: TableSpec, path: str) -> None:
-    """(Re)register a stored table in the catalog with its declared types."""
-    name = f"`{database}`.`{spec.name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({spec.ddl()}) USING parquet LOCATION '{path}'")
+def create_warehouse(spark: SparkSession, tables: dict[str, DataFrame], database: str,
+                     root: str) -> tuple[DataFrame, str]:
+    """Publish all fifteen tables in ``database``, sorted, with declared types.
+    Returns one summary row per table, and the folder of this version."""
+    folder = publish(spark, {n: (tables[n], spec.sort_key) for n, spec in TABLES.items()}, database, f"{root}/all")
+    summary = [(n, len(spec.columns), spark.table(f"`{database}`.`{n}`").count(), ",".join(spec.sort_key))
+               for n, spec in TABLES.items()]
+    return spark.createDataFrame(summary, "table_name string, n_columns int, n_rows bigint, sort_key string"), folder
 
 
-def create_warehouse(spark: SparkSession, tables: dict[str, DataFrame], database: str,
-                     root: str) -> DataFrame:
-    """Store every table sorted under ``root`` and register it in
-    ``database``; returns one summary row per table."""
-    # the database folder sits beside the tables, in the same shared storage
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/{database}.db'")
-    summary = []
-    for name, spec in TABLES.items():
-        path = f"{root}/{name}"
-        write_sorted(tables[name], spec.sort_key, path)
-        register_table(spark, database, spec, path)
-        n_rows = spark.table(f"`{database}`.`{name}`").count()
-        summary.append((name, len(spec.columns), n_rows, ",".join(spec.sort_key)))
-    return spark.createDataFrame(
-        summary, "table_name string, n_columns int, n_rows bigint, sort_key string")
-
-
-def create_warehouse_catalog(spark: SparkSession, tables_dir: str, database: str = "bank_warehouse",
+def create_warehouse_catalog(spark: SparkSession, tables_dir: str, database: str = DATABASE,
                              root: str | None = None) -> DataFrame:
     """Load all fifteen tables, store them sorted and register them in one
     database, with the refused rows quarantined beside them (``_rejects``,
@@ -399,8 +408,32 @@ def create_warehouse_catalog(spark: SparkSession, tables_dir: str, database: str
     checks = {t: staged(with_failures(candidates(spark, tables_dir, t, current), TABLES[t]), f"{staging}/{t}")
               for t in LOADED_TABLES}
     tables = {t: accepted(c, TABLES[t]) for t, c in checks.items()} | {"dim_date": build_dim_date(spark)}
-    folder = run_folder(spark, "warehouse", root)
-    summary = create_warehouse(spark, tables, database, folder)
+    summary, folder = create_warehouse(spark, tables, database, warehouse_root(spark, database, root))
     rejects = reduce(DataFrame.unionByName, (rejected(c, TABLES[t]) for t, c in checks.items()))
     rejects.write.mode("overwrite").partitionBy("table_name").parquet(f"{folder}/_rejects")
     return summary
+
+
+def publish_warehouse_versions(spark: SparkSession, tables_dir: str, keep: int = 3, database: str = "bank_versions",
+                               days: tuple[date, ...] = VERSION_DAYS, root: str | None = None) -> DataFrame:
+    """Publish the warehouse as it stood before each of ``days``, in order.
+
+    A version holds what the sources knew before its day, so later arrivals and
+    corrections leave it alone and a report on it can be repeated. The last
+    ``keep`` versions stay readable and ``database`` shows the newest. Returns
+    every version's rows per table.
+    """
+    base = f"{warehouse_root(spark, database, root)}/versions"
+    counts = []
+    for day in days:
+        tables = {n: (accepted(with_failures(candidates(spark, tables_dir, n, before=day), spec), spec), spec.sort_key)
+                  for n, spec in TABLES.items()}
+        folder = publish(spark, tables, database, base, version=str(day), keep=keep)
+        totals = reduce(DataFrame.unionByName, (
+            spark.read.parquet(f"{folder}/{n}").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("table_name", F.lit(n))
+            for n in TABLES))
+        counts += [(day, r["table_name"], r["n_rows"]) for r in totals.collect()]
+    kept = sorted(kept_versions(spark, base).collect(), key=lambda r: r["number"])
+    names = {date.fromisoformat(r["version"]) for r in kept}
+    return spark.createDataFrame([(*c, c[0] in names, c[0] == days[-1]) for c in counts],
+                                 "version date, table_name string, n_rows bigint, is_kept boolean, is_current boolean")

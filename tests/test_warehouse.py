@@ -1,14 +1,18 @@
 """Conforming, the catalog and the link check."""
 
 from collections import Counter
+from datetime import date
 from decimal import Decimal
 from glob import glob
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from marketlake.operators.conform import ColumnSpec as C
 from marketlake.operators.conform import TableSpec, conform
 from marketlake.plans import warehouse
+from marketlake.session import read_table
+from marketlake.sinks import versions
 
 
 def test_conform_ranges_and_nulls(spark):
@@ -31,7 +35,6 @@ def test_conform_ranges_and_nulls(spark):
 
 
 def test_build_dim_date(spark):
-    from datetime import date
     df = warehouse.build_dim_date(spark, date(2024, 2, 26), date(2024, 3, 4)).collect()
     assert len(df) == 8
     mon = next(r for r in df if r.full_date == date(2024, 2, 26))
@@ -50,18 +53,18 @@ def test_catalog_registers_all_tables(spark, small, scratch):
             warehouse.load_table(spark, small, r.table_name).dtypes if r.table_name != "dim_date" else True
     assert next(r for r in summary if r.table_name == "fact_balances").sort_key == "account_id,date_id"
     assert spark.table("wh_test.fact_transactions").count() == warehouse.load_fact_transactions(spark, small).count()
-    rejects = spark.read.parquet(*glob(f"{scratch}/marketlake/warehouse-*/_rejects"))
+    rejects = spark.read.parquet(*glob(f"{scratch}/marketlake/wh_test/all/slot-*/_rejects"))
     assert (Counter((r.table_name, r.row_key) for r in rejects.collect())
             == Counter((r.table_name, r.row_key) for r in warehouse.warehouse_rejects(spark, small).collect()))
     # a rerun replaces, never appends
-    again = warehouse.create_warehouse_catalog(spark, small, "wh_test", scratch + "/again").collect()
+    again = warehouse.create_warehouse_catalog(spark, small, "wh_test", scratch).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, summary))
     assert spark.table("wh_test.fact_transactions").count() == warehouse.load_fact_transactions(spark, small).count()
 
 
 def test_sorted_storage(spark, small, scratch):
     df = warehouse.load_fact_balances(spark, small)
-    warehouse.write_sorted(df, ("account_id", "date_id"), scratch, partitions=4)
+    versions.write_sorted(df, ("account_id", "date_id"), scratch, partitions=4)
     back = spark.read.parquet(scratch).withColumn("f", F.input_file_name())
     ranges = back.groupBy("f").agg(F.min("account_id").alias("lo"), F.max("account_id").alias("hi")).collect()
     ranges.sort(key=lambda r: r.lo)
@@ -90,3 +93,35 @@ def test_salted_join_equals_plain_join(spark):
         salted = salted_join(fact, dim, "k", how, buckets=8, hot=[7], salt_by="row_id")
         assert Counter(map(tuple, salted.select(*plain.columns).collect())) == \
             Counter(map(tuple, plain.collect()))
+
+
+def test_published_versions(spark, scratch):
+    """The newest version is current, the last ones stay readable, and storage stops growing."""
+    root, name = f"{scratch}/t", "versions_test.numbers"
+    for n in range(1, 6):
+        if n > 1:
+            before = spark.table(name)  # planned before the switch, read after it
+        versions.publish(spark, {"numbers": (spark.range(n), ("id",))}, "versions_test", root, version=str(n))
+        assert spark.table(name).count() == n
+        if n > 1:
+            assert before.count() == n - 1
+        assert len(glob(f"{root}/slot-*")) == min(n, 3)
+    kept = {r.version: r.slot for r in versions.kept_versions(spark, root).collect()}
+    assert {v: spark.read.parquet(f"{root}/slot-{s}/numbers").count() for v, s in kept.items()} == {"3": 3, "4": 4, "5": 5}
+    # other columns make it a new table
+    versions.publish(spark, {"numbers": (spark.range(2).selectExpr("id", "'x' AS name"), ("id",))}, "versions_test", root)
+    assert spark.table(name).columns == ["id", "name"]
+
+
+def test_warehouse_as_known_on_a_day(spark, small, scratch):
+    days = (date(2024, 3, 1), date(2024, 6, 1), date(2025, 1, 1))
+    rows = warehouse.publish_warehouse_versions(spark, small, keep=2, days=days, root=scratch).collect()
+    assert len(rows) == 45 and {r.version for r in rows if r.is_kept} == set(days[1:])
+    assert {r.version for r in rows if r.is_current} == {days[2]}
+    got = {(r.version, r.table_name): r.n_rows for r in rows}
+    payments = read_table(spark, small, "bank_payments").dropDuplicates().where("merchant_id is not null").toPandas()
+    for day in days:
+        known = payments[payments.paid_at < pd.Timestamp(day)]
+        known = known[known.payment_id.ge(0) & known.account_id.between(0, 2**32 - 1) & known.amount.notna()]
+        assert got[day, "fact_payments"] == len(known), day
+    assert spark.table("bank_versions.fact_payments").count() == got[days[2], "fact_payments"]
