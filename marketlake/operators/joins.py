@@ -40,3 +40,29 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
         .otherwise(F.array(F.lit(0).cast("bigint")))
     salted_dim = dim.withColumn("_salt", F.explode(copies))
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+
+
+def as_of_join(facts: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str = "valid_from",
+               valid_to: str = "valid_to", days: int = 7, hot: list | None = None) -> DataFrame:
+    """``facts`` with the columns of the version of ``key`` that held at time ``at``, null if none did.
+
+    A version holds from ``valid_from`` until before ``valid_to`` (null: still).
+    Versions of one key must not overlap, so every fact stays one row. Facts of
+    hot keys are cut into spells of ``days`` days and meet only the versions of
+    their spell, so one busy key spreads over as many tasks as it has spells.
+    """
+    hot = hot_keys(facts, key) if hot is None else hot
+    spell = lambda time: F.floor(F.unix_seconds(time) / (86_400 * days))
+    held = versions.withColumnRenamed(key, "_key")
+    facts = facts.withColumn("_spell", F.when(F.col(key).isin(hot), spell(F.col(at))).otherwise(0))
+    if hot:
+        first, last = facts.where(F.col(key).isin(hot)).agg(F.min("_spell"), F.max("_spell")).first()
+        start = F.greatest(spell(F.col(valid_from)), F.lit(first))
+        end = F.least(F.coalesce(spell(F.col(valid_to)), F.lit(last)), F.lit(last))
+        spells = F.when(~F.col("_key").isin(hot), F.array(F.lit(0).cast("bigint"))).when(start <= end, F.sequence(start, end))
+        held = held.withColumn("_held", F.explode(spells))
+    else:
+        held = held.withColumn("_held", F.lit(0))
+    fits = ((F.col(key) == F.col("_key")) & (F.col("_spell") == F.col("_held")) & (F.col(at) >= F.col(valid_from))
+            & (F.col(valid_to).isNull() | (F.col(at) < F.col(valid_to))))
+    return facts.join(held, fits, "left").drop("_key", "_spell", "_held", valid_from, valid_to)

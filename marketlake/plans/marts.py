@@ -8,48 +8,61 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import date_from_id, month_start, utc_day
-from marketlake.operators.conform import with_failures
+from marketlake.operators.conform import accepted, with_failures
+from marketlake.operators.joins import as_of_join, hot_keys, salted_join
 from marketlake.plans.banking import (account_balance_daily_filled, customer_360, customer_version_history,
                                       transactions)
-from marketlake.plans.warehouse import TABLES, current_transactions, load_table
+from marketlake.plans.warehouse import DATABASE, TABLES, current_transactions, load_table, warehouse_root
 from marketlake.session import read_table, run_folder
+from marketlake.sinks.files import staged
+from marketlake.sinks.versions import publish
 
 FACT_COLUMNS = [c for c in TABLES["fact_transactions"].names if c != "transaction_id"]
 
 
-def transaction_mart(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def transaction_mart(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Every accepted transaction with its dimensions' names, its fees and the
-    customer's group when it was booked. Stored at ``path``, which a rerun replaces."""
-    current = current_transactions(spark, tables_dir, [*FACT_COLUMNS, "booked_at"])
-    facts = with_failures(current, TABLES["fact_transactions"], keep=("booked_at",)).where(F.size("_failed") == 0)
-    fees = load_table(spark, tables_dir, "fact_fees").groupBy("transaction_id").agg(F.sum("fee_amount").alias("fees"))
-    groups = customer_version_history(spark, tables_dir).select(
-        F.col("customer_id").alias("_customer"), "valid_from", "valid_to", "customer_group")
-    held = ((F.col("customer_id") == F.col("_customer")) & (F.col("booked_at") >= F.col("valid_from"))
-            & (F.col("valid_to").isNull() | (F.col("booked_at") < F.col("valid_to"))))
+    customer's group when it was booked.
+
+    Transactions are read once; their accepted fees are summed on their own row.
+    Stored in the warehouse database, where a rerun replaces the table.
+    """
+    spec = TABLES["fact_transactions"]
+    current = current_transactions(spark, tables_dir, [*FACT_COLUMNS, "booked_at", "fees"])
+    fees = F.filter("fees", lambda f: (f["fee_id"] >= 0) & f["fee_amount"].isNotNull() & f["fee_type"].isNotNull())
+    total = F.aggregate(fees, F.lit(0.0), lambda sum_, f: sum_ + f["fee_amount"])
+    facts = staged(accepted(with_failures(current.withColumn("total_fee", F.coalesce(total, F.lit(0.0))), spec,
+                                          keep=("booked_at", "total_fee")), spec, keep=("booked_at", "total_fee")),
+                   run_folder(spark, "mart-transactions"))
 
     def named(table: str, key: str, **columns: str) -> DataFrame:
         return load_table(spark, tables_dir, table).select(key, *[F.col(c).alias(n) for n, c in columns.items()])
 
+    groups = customer_version_history(spark, tables_dir).select("customer_id", "valid_from", "valid_to", "customer_group")
+    out = as_of_join(facts, groups, "customer_id", "booked_at")
+    out = salted_join(out, named("dim_account", "account_id", account_type="account_type"), "account_id", "left",
+                      hot=hot_keys(facts, "account_id"), salt_by="transaction_id")
+    # Transactions without a merchant match none: they get keys of their own and spread over all tasks.
+    nobody = -1 - F.pmod(F.xxhash64("transaction_id"), F.lit(10_000))
+    out = salted_join(out.withColumn("merchant_id", F.coalesce("merchant_id", nobody)),
+                      named("dim_merchant", "merchant_id", merchant_name="merchant_name", merchant_category="merchant_category"),
+                      "merchant_id", "left", hot=hot_keys(facts.where("merchant_id is not null"), "merchant_id"),
+                      salt_by="transaction_id")
     branches = named("dim_branch", "branch_id", branch_name="branch_name", region_id="region_id").join(
         named("dim_region", "region_id", region_name="region_name"), "region_id", "left").drop("region_id")
-    out = facts.join(fees, "transaction_id", "left").join(groups, held, "left")
     for dimension, key in (
-            (named("dim_account", "account_id", account_type="account_type"), "account_id"),
             (named("dim_transaction_type", "transaction_type_id", type_name="name"), "transaction_type_id"),
             (named("dim_currency", "currency_id", currency_code="currency_code"), "currency_id"),
             (named("dim_channel", "channel_id", channel_name="channel_name"), "channel_id"),
             (branches, "branch_id"),
-            (named("dim_employee", "employee_id", employee_name="full_name"), "employee_id"),
-            (named("dim_merchant", "merchant_id", merchant_name="merchant_name",
-                   merchant_category="merchant_category"), "merchant_id")):
+            (named("dim_employee", "employee_id", employee_name="full_name"), "employee_id")):
         out = out.join(dimension, key, "left")
-    path = path or f"{run_folder(spark, 'marts')}/transaction_mart"
-    (out.select("transaction_id", date_from_id("date_id").alias("date"), "amount",
-                F.coalesce("fees", F.lit(0.0)).alias("total_fee"), "account_type", "customer_group", "type_name",
-                "currency_code", "channel_name", "branch_name", "region_name", "employee_name", "merchant_name",
-                "merchant_category").write.mode("overwrite").parquet(path))
-    return spark.read.parquet(path)
+    mart = out.select("transaction_id", date_from_id("date_id").alias("date"), "amount", "total_fee", "account_type",
+                      "customer_group", "type_name", "currency_code", "channel_name", "branch_name", "region_name",
+                      "employee_name", "merchant_name", "merchant_category")
+    folder = publish(spark, {"transaction_mart": (mart, ("transaction_id",))}, DATABASE,
+                     f"{warehouse_root(spark, DATABASE, root)}/transaction_mart")
+    return spark.read.parquet(f"{folder}/transaction_mart")
 
 
 def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,17 +99,20 @@ def unusual_transaction_alerts(spark: SparkSession, tables_dir: str, days: int =
     """Transactions far above what their account moved in the ``days`` before.
 
     The baseline window runs over daily sums, so an account has one row per
-    day in it, however many transactions it makes.
+    day in it, however many transactions it makes. Amounts are summed as
+    decimals: a deviation is a small difference of large sums, which doubles
+    would lose where amounts are high and alike.
     """
     facts = transactions(spark, tables_dir).select("transaction_id", "account_id", "currency_id", "date", "amount")
     keys = ["account_id", "currency_id", "date"]
-    daily = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"),
-                                     F.sum(F.col("amount") * F.col("amount")).alias("q"))
+    exact = F.col("amount").cast("decimal(18,4)")
+    daily = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(exact).alias("s"), F.sum(exact * exact).alias("q"))
     past = Window.partitionBy("account_id", "currency_id").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
     n, s, q = (F.sum(c).over(past) for c in ("n", "s", "q"))
     sums = daily.select(*keys, n.alias("n_baseline"), s.alias("s"), q.alias("q")).where(F.col("n_baseline") >= least)
-    mean = F.col("s") / F.col("n_baseline")
-    variance = (F.col("q") - F.col("s") * mean) / (F.col("n_baseline") - 1)
+    mean = F.col("s").cast("double") / F.col("n_baseline")
+    spread = F.col("n_baseline").cast("decimal(18,0)") * F.col("q") - F.col("s") * F.col("s")
+    variance = spread.cast("double") / F.col("n_baseline") / (F.col("n_baseline") - 1)
     limits = sums.select(*keys, "n_baseline", mean.alias("mean_baseline"),
                          (mean + deviations * F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("limit_amount"))
     return facts.join(limits, keys).where(F.col("amount") >= F.col("limit_amount") + 0.01).select(
@@ -119,25 +135,29 @@ def customer_segments(spark: SparkSession, tables_dir: str, k: int = 5, path: st
     """Customers in ``k`` behaviour segments by activity, spending and balance.
 
     Measures are taken as signed logarithms and scaled alike before k-means.
-    Each segment's size and mean measures are stored at ``path``.
+    Each segment's size and the means of its measures as they are go to ``path``;
+    without customers that table is empty.
     """
     root = run_folder(spark, "segments")
     value = lambda m: F.coalesce(F.col(m).cast("double"), F.lit(0.0))
-    customer_360(spark, tables_dir).select("customer_id", *[
-        (F.signum(value(m)) * F.log1p(F.abs(value(m)))).alias(m) for m in SEGMENT_MEASURES]).write.parquet(f"{root}/measures")
-    measures = spark.read.parquet(f"{root}/measures")
-    stats = measures.agg(*[f(m).alias(f"{name}_{m}") for m in SEGMENT_MEASURES
+    measures = staged(customer_360(spark, tables_dir).select("customer_id", *[value(m).alias(m) for m in SEGMENT_MEASURES]),
+                      f"{root}/measures")
+    logs = {m: F.signum(m) * F.log1p(F.abs(m)) for m in SEGMENT_MEASURES}
+    stats = measures.agg(*[f(c).alias(f"{name}_{m}") for m, c in logs.items()
                            for name, f in (("mean", F.avg), ("sd", F.stddev_pop))]).first()
+
+    def described(segments: DataFrame) -> DataFrame:
+        (segments.join(measures, "customer_id").groupBy("segment")
+         .agg(F.count(F.lit(1)).alias("n_customers"), *[F.avg(m).alias(m) for m in SEGMENT_MEASURES])
+         .write.mode("overwrite").parquet(path or f"{root}/segments"))
+        return segments
+
     if stats[0] is None:
-        return measures.select("customer_id", F.lit(1).alias("segment"))
+        return described(measures.select("customer_id", F.lit(1).alias("segment")))
     scaled = measures.select("customer_id", *[
-        ((F.col(m) - stats[f"mean_{m}"]) / (stats[f"sd_{m}"] or 1.0)).alias(m) for m in SEGMENT_MEASURES])
+        ((c - stats[f"mean_{m}"]) / (stats[f"sd_{m}"] or 1.0)).alias(m) for m, c in logs.items()])
     points = VectorAssembler(inputCols=list(SEGMENT_MEASURES), outputCol="point").transform(scaled)
     models = [KMeans(k=k, featuresCol="point", predictionCol="cluster", maxIter=100, tol=1e-6, seed=seed).fit(points)
               for seed in (1, 2, 3)]
     best = min(models, key=lambda m: m.summary.trainingCost)
-    segments = best.transform(points).select("customer_id", (F.col("cluster") + 1).alias("segment"))
-    (segments.join(measures, "customer_id").groupBy("segment")
-     .agg(F.count(F.lit(1)).alias("n_customers"), *[F.avg(m).alias(m) for m in SEGMENT_MEASURES])
-     .write.mode("overwrite").parquet(path or f"{root}/segments"))
-    return segments
+    return described(best.transform(points).select("customer_id", (F.col("cluster") + 1).alias("segment")))

@@ -9,15 +9,17 @@ from marketlake.functions.dates import month_start
 from marketlake.functions.numbers import text_to_double, text_to_long
 from marketlake.plans.feeds import load_board_snapshot
 from marketlake.plans.market import current_quotes_all
-from marketlake.session import run_folder
+from marketlake.session import storage_root
+from marketlake.sinks.versions import publish
 
 
-def security_master(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def security_master(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """One row per security: name, main board, currency and trading span.
 
     The main board carries most of its quotes; name and currency are those of
     the latest quote there. Quotes are reduced to one row per security and
-    board before anything else. Stored at ``path``, which a rerun replaces.
+    board before anything else. Stored in the feeds' database, where a rerun
+    replaces the table.
     """
     quotes = current_quotes_all(spark, tables_dir, ["shortname", "numtrades", "currencyid"])
     traded = F.when(text_to_double("numtrades") > 0, F.col("tradedate"))
@@ -34,12 +36,12 @@ def security_master(spark: SparkSession, tables_dir: str, path: str | None = Non
         titles = listed.groupBy("boardid").agg(F.first("title").cast("string").alias("board_title"))
     else:
         titles = spark.createDataFrame([], "boardid string, board_title string")
-    path = path or f"{run_folder(spark, 'securities')}/security_master"
-    (securities.join(titles, F.col("main.boardid") == titles["boardid"], "left")
-     .select("secid", "main.latest.shortname", F.col("main.boardid").alias("main_board"), "board_title",
-             "main.latest.currencyid", "n_boards", "first_quoted", "last_quoted", "n_days_traded")
-     .write.mode("overwrite").parquet(path))
-    return spark.read.parquet(path)
+    master = securities.join(titles, F.col("main.boardid") == titles["boardid"], "left").select(
+        "secid", "main.latest.shortname", F.col("main.boardid").alias("main_board"), "board_title",
+        "main.latest.currencyid", "n_boards", "first_quoted", "last_quoted", "n_days_traded")
+    folder = publish(spark, {"security_master": (master, ("secid",))}, "exchange_feeds",
+                     f"{storage_root(spark, root)}/marketlake/exchange_feeds/security_master")
+    return spark.read.parquet(f"{folder}/security_master")
 
 
 def security_liquidity_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Reporting tables against pandas versions over the small tables."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pandas as pd
 
+from marketlake.operators import joins
 from marketlake.plans import banking, market, marts, securities, warehouse
+from marketlake.session import read_table
 
 
 def test_transaction_mart(spark, small):
@@ -17,6 +21,41 @@ def test_transaction_mart(spark, small):
     want = facts.set_index("transaction_id").merchant_id.map(merchants)
     got = mart.set_index("transaction_id").merchant_name
     assert got.fillna("").sort_index().equals(want.fillna("").sort_index().rename("merchant_name"))
+    booked = read_table(spark, small, "bank_transactions").toPandas().sort_values("received_at").groupby("transaction_id").booked_at.last()
+    booked.index = booked.index.map(int)
+    held = banking.customer_version_history(spark, small).toPandas().groupby("customer_id")
+    groups = mart.set_index(mart.transaction_id.map(int)).customer_group
+    for t in facts.itertuples():
+        at, group = booked[int(t.transaction_id)], None
+        if t.customer_id in held.groups:
+            for v in held.get_group(t.customer_id).itertuples():
+                if v.valid_from <= at and (pd.isna(v.valid_to) or at < v.valid_to):
+                    group = v.customer_group
+        assert (groups[int(t.transaction_id)] or None) == (group or None)
+    assert spark.table("bank_warehouse.transaction_mart").count() == len(facts)
+
+
+def test_as_of_join_spreads_a_busy_key(spark):
+    """A third of the facts on one key gives the same rows, over many tasks."""
+    facts = spark.range(30_000).selectExpr(
+        "id", "CASE WHEN id % 3 = 0 THEN 7 ELSE id % 50 END AS k", "timestamp_seconds(1704067200 + id * 1000) AS at")
+    versions = spark.range(60).selectExpr("id % 20 AS k", "id div 20 AS n").selectExpr(
+        "k", "timestamp_seconds(1704067200 + n * 9000000 - 500000) AS valid_from",
+        "CASE WHEN n < 2 THEN timestamp_seconds(1704067200 + (n + 1) * 9000000 - 500000) END AS valid_to", "n AS version")
+    plain, spread = (joins.as_of_join(facts, versions, "k", "at", hot=hot) for hot in ([], [7]))
+    assert plain.count() == 30_000 and spread.columns == plain.columns == ["id", "k", "at", "version"]
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, plain.collect()))
+    assert {r.version for r in plain.where("k = 7").select("version").distinct().collect()} == {0, 1, 2}
+
+
+def test_alerts_of_high_equal_amounts(spark, monkeypatch):
+    """Equal amounts have no deviation, however high they are."""
+    rows = [(i, 1, 1, date(2024, 1, 1) + timedelta(i), 2_500_000.10) for i in range(40)]
+    rows.append((40, 1, 1, date(2024, 2, 10), 2_500_000.12))
+    facts = spark.createDataFrame(rows, "transaction_id long, account_id long, currency_id long, date date, amount double")
+    monkeypatch.setattr(marts, "transactions", lambda *_: facts)
+    alert = marts.unusual_transaction_alerts(spark, "").collect()
+    assert [r.transaction_id for r in alert] == [40] and abs(alert[0].limit_amount - 2_500_000.10) < 1e-6
 
 
 def test_month_close(spark, small):
@@ -52,8 +91,12 @@ def test_balances_by_month(spark, small):
     assert np.allclose(got[["n_days", "min_balance", "avg_balance"]].to_numpy(float), want.to_numpy(float))
 
 
-def test_segments(spark, medium):
-    got = marts.customer_segments(spark, medium).toPandas()
+def test_segments(spark, medium, scratch):
+    got = marts.customer_segments(spark, medium, path=scratch).toPandas()
+    measures = banking.customer_360(spark, medium).toPandas().merge(got, on="customer_id")
+    want = measures.fillna({"payments_total": 0}).groupby("segment").payments_total.mean()
+    means = spark.read.parquet(scratch).toPandas().set_index("segment")
+    assert np.allclose(means.payments_total.sort_index(), want) and means.n_customers.sum() == len(got)
     assert sorted(got.segment.unique()) == [1, 2, 3, 4, 5] and got.customer_id.is_unique
 
 
