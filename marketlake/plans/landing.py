@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import file_load_date
-from marketlake.operators.documents import BOARDS, DONE_STATUSES, FEEDS, classify
+from marketlake.operators.documents import BOARDS, DONE_STATUSES, FEEDS, HISTORY, classify
+from marketlake.plans.audit import land_documents
+from marketlake.plans.feeds import quote_rows
 from marketlake.session import run_folder
 from marketlake.sinks.files import staged
+from marketlake.sources.fetch import complete_days, fetch_pages, http_get
 from marketlake.sources.files import list_files, scan_documents
 from marketlake.streaming.documents import DocumentStore
 from marketlake.streaming.feeds import BoardSnapshotStore
@@ -49,3 +52,23 @@ def load_landed_files(spark: SparkSession, folder: str, root: str, release: Call
             "path").toLocalIterator():
         release(row["path"])
     return report.drop("path", "fetched_at")
+
+
+def land_all_pages(requests: DataFrame, root: str, fetch: Callable[[str], str] = http_get, page_rows: int = 100,
+                   retries: int = 2, delay_s: float = 180.0) -> tuple[DataFrame, DataFrame]:
+    """Fetch whole days of quote history page by page and land them under ``root``.
+
+    Returns a row per landed day (``load_date, n_pages, n_rows, n_securities,
+    last_file``), read from the landed files, and the days of which a page kept
+    failing. Nothing of those is landed.
+    """
+    fetched = staged(fetch_pages(requests, HISTORY.block, fetch, page_rows, retries, delay_s),
+                     run_folder(requests.sparkSession, "fetched-pages"))
+    documents, failed = complete_days(fetched)
+    pages = classify(land_documents(documents, root), HISTORY)
+    first_row = F.regexp_extract("file_name", r"_(\d+)\.json$", 1).cast("bigint")
+    files = pages.groupBy("load_date").agg(F.count(F.lit(1)).alias("n_pages"), F.sum("n_rows").cast("bigint").alias("n_rows"),
+                                           F.max_by("file_name", first_row).alias("last_file"))
+    securities = quote_rows(pages).groupBy("load_date").agg(F.countDistinct("secid").alias("n_securities"))
+    return files.join(securities, "load_date", "left").select(
+        "load_date", "n_pages", "n_rows", F.coalesce("n_securities", F.lit(0)).alias("n_securities"), "last_file"), failed

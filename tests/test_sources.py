@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from datetime import date
 
 from marketlake.operators.documents import HISTORY, classify
 from marketlake.plans import landing as landing_jobs
@@ -70,7 +71,6 @@ def test_loaded_files_are_released(spark, scratch):
 
 def test_fetch_then_land(spark, scratch):
     """Fetch on executors with a made-up fetcher, then land what came back."""
-    from datetime import date
     from marketlake.plans.audit import land_documents
     from marketlake.sources.fetch import fetch_documents, fetched_as_landed
     requests = spark.createDataFrame(
@@ -89,3 +89,26 @@ def test_fetch_then_land(spark, scratch):
     assert by_day[date(2024, 1, 4)].attempts == 3 and "outage" in by_day[date(2024, 1, 4)].error
     landed = land_documents(fetched_as_landed(spark.createDataFrame(fetched)), f"{scratch}/landed")
     assert [r.file_name for r in landed.collect()] == ["history_20240103_000000.json"]
+
+
+def test_days_are_fetched_page_by_page(spark, scratch):
+    """Pages follow until one is not full; a page that keeps failing keeps its whole day out."""
+    # made-up answers of a paged endpoint: pages of two rows
+    def fake_fetch(url):
+        day, start = url.split("date=")[1].split("&start=")
+        if day == "2024-01-05" and start == "2":
+            raise OSError("made-up outage for the test")
+        if day == "2024-01-06" and start == "2":
+            return '{"history": {"data": [['
+        left = {"2024-01-03": 5, "2024-01-04": 2}.get(day, 4) - int(start)
+        return '{"history": {"columns": [], "data": [%s]}}' % ",".join([ROW] * min(left, 2))
+
+    requests = spark.createDataFrame(
+        [("history", date(2024, 1, d), f"https://feeds.example.com/h?date=2024-01-0{d}", f"history_2024010{d}_000000.json")
+         for d in (3, 4, 5, 6)], "feed string, load_date date, url string, file_name string")
+    days, failed = landing_jobs.land_all_pages(requests, f"{scratch}/landed", fake_fetch, page_rows=2, delay_s=0.0)
+    assert sorted(map(tuple, days.collect())) == [
+        (date(2024, 1, 3), 3, 5, 1, "history_20240103_000004.json"),
+        (date(2024, 1, 4), 2, 2, 1, "history_20240104_000002.json")]
+    assert sorted((r.load_date.day, r.file_name) for r in failed.collect()) == [
+        (5, "history_20240105_000002.json"), (6, "history_20240106_000002.json")]
