@@ -414,6 +414,18 @@ def create_warehouse_catalog(spark: SparkSession, tables_dir: str, database: str
     return summary
 
 
+def cluster_facts(spark: SparkSession, database: str = DATABASE, buckets: int = 200) -> None:
+    """Keep copies of the transactions and fees that join without a shuffle.
+
+    ``transactions_clustered`` and ``fees_clustered`` hold the database's
+    current facts in the same ``buckets`` by transaction. Size ``buckets`` so
+    that one fits a task's memory; the sorted tables stay as they are.
+    """
+    for source, name in (("fact_transactions", "transactions_clustered"), ("fact_fees", "fees_clustered")):
+        (spark.table(f"`{database}`.`{source}`").repartition(buckets, "transaction_id").write.mode("overwrite")
+         .bucketBy(buckets, "transaction_id").sortBy("transaction_id").saveAsTable(f"`{database}`.`{name}`"))
+
+
 def publish_warehouse_versions(spark: SparkSession, tables_dir: str, keep: int = 3, database: str = "bank_versions",
                                days: tuple[date, ...] = VERSION_DAYS, root: str | None = None) -> DataFrame:
     """Publish the warehouse as it stood before each of ``days``, in order.

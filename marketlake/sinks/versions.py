@@ -19,14 +19,22 @@ from marketlake.sinks.files import read_stored
 SLOTS = flat_schema("number bigint, version string, is_complete boolean, slot int")
 
 
+# Columns by which tables are looked up beside their sort key.
+LOOK_UPS = {"fact_transactions": ("account_id", "customer_id"), "fact_payments": ("account_id",), "fact_fees": ("transaction_id",)}
+
+
 def write_sorted(df: DataFrame, sort_key: tuple[str, ...] | list[str], path: str,
-                 partitions: int | None = None) -> None:
+                 partitions: int | None = None, look_ups: tuple[str, ...] = ()) -> None:
     """Store ``df`` clustered on its sort key: range-partitioned so files
     hold disjoint key ranges, and sorted inside each file, so readers skip
     files and row groups by key. Without ``partitions`` adaptive execution
-    sizes the files."""
-    (df.repartitionByRange(*([partitions] if partitions else []), *sort_key).sortWithinPartitions(*sort_key)
-     .write.mode("overwrite").parquet(path))
+    sizes the files. Columns in ``look_ups`` get a Bloom filter per row group,
+    so a search for one of their values skips most groups too."""
+    writer = df.repartitionByRange(*([partitions] if partitions else []), *sort_key).sortWithinPartitions(*sort_key).write
+    for column in look_ups:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True).option(
+            f"parquet.bloom.filter.adaptive.enabled#{column}", True)
+    writer.mode("overwrite").parquet(path)
 
 
 def kept_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +76,8 @@ def publish(spark: SparkSession, tables: dict[str, tuple[DataFrame, tuple[str, .
     folder = f"{root}/slot-{slot}"
     _mark(spark, root, slot, number, version, is_complete=False)
     with ThreadPoolExecutor(4) as pool:  # many tables are small: their jobs run side by side
-        list(pool.map(lambda item: write_sorted(*item[1], f"{folder}/{item[0]}"), tables.items()))
+        list(pool.map(lambda item: write_sorted(*item[1], f"{folder}/{item[0]}", look_ups=LOOK_UPS.get(item[0], ())),
+                      tables.items()))
     _mark(spark, root, slot, number, version, is_complete=True)
     # the database folder sits beside the tables, in the same shared storage
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/{database}.db'")

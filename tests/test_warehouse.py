@@ -60,6 +60,30 @@ def test_catalog_registers_all_tables(spark, small, scratch):
     again = warehouse.create_warehouse_catalog(spark, small, "wh_test", scratch).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, summary))
     assert spark.table("wh_test.fact_transactions").count() == warehouse.load_fact_transactions(spark, small).count()
+    # clustered copies join on the transaction without moving rows
+    warehouse.cluster_facts(spark, "wh_test", buckets=4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = spark.table("wh_test.fees_clustered").join(spark.table("wh_test.transactions_clustered"), "transaction_id")
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == spark.table("wh_test.fact_fees").join(
+            spark.table("wh_test.fact_transactions"), "transaction_id").count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_look_ups_skip_row_groups(spark, scratch):
+    """With a Bloom filter, a search beside the sort key reads the groups that hold the value."""
+    facts = spark.range(200_000).select("id", (F.xxhash64("id") % 1_000_000).alias("account_id"))
+    wanted = facts.where("id = 777").first().account_id
+    read = {}
+    for name, look_ups in (("plain", ()), ("filtered", ("account_id",))):
+        versions.write_sorted(facts, ("id",), f"{scratch}/{name}", partitions=10, look_ups=look_ups)
+        found = spark.read.parquet(f"{scratch}/{name}").where(F.col("account_id") == wanted)
+        assert 777 in {r.id for r in found.collect()}
+        plan = found._jdf.queryExecution().executedPlan()
+        read[name] = plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert read["plain"] == 200_000 and read["filtered"] <= 60_000
 
 
 def test_sorted_storage(spark, small, scratch):
