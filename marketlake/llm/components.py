@@ -15,7 +15,7 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     smaller ones. Both keep components as they are and shorten every path.
     """
     turned = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
-    around = edges.union(turned) if larger else turned.union(edges.where("false"))
+    around = edges.union(turned) if larger else turned
     least = around.groupBy("a").agg(F.least("a", F.min("b")).alias("top"))
     if larger:
         moved = around.where("b > a").join(least, "a").select(F.col("b"), F.col("top").alias("a"))

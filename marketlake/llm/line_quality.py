@@ -6,8 +6,8 @@ neighbours and the labels beside it. A document's score is the mean probability
 of its lines being good, as the forward-backward algorithm gives it, weighted
 by their length.
 
-Training uses a bounded sample of labelled documents and takes a document's
-label for all its lines. Features are shares and lengths, so a line's language
+Training uses a bounded sample of labelled documents, in runs of neighbouring
+lines, and takes a document's label for all its lines. Features are shares and lengths, so a line's language
 plays a small part and no word list is needed.
 """
 
@@ -19,7 +19,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Byte classes counted per line: upper case, lower case and other letters,
@@ -66,6 +66,24 @@ def line_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return rows, lengths
 
 
+def line_evidence(text: bytes, weights: np.ndarray, at_once: int = 1 << 15) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's own score for *good*, and the lines' lengths.
+
+    Features are made for ``at_once`` lines at a time, so that a text with very
+    many lines needs little more memory than its own size.
+    """
+    lines = text.split(b"\n")
+    if len(lines) <= at_once:
+        rows, lengths = line_features(text)
+        return rows @ weights, lengths
+    scores = []
+    for at in range(0, len(lines), at_once):
+        before = min(at, 1)
+        rows, _ = line_features(b"\n".join(lines[at - before:at + at_once + 2]))
+        scores.append((rows @ weights)[before:before + at_once])
+    return np.concatenate(scores), np.fromiter(map(len, lines), np.int64, len(lines))
+
+
 @dataclass
 class LineModel:
     """Weights of the label *good* against *bad*, and the score of each label pair in sequence."""
@@ -73,19 +91,21 @@ class LineModel:
     weights: np.ndarray
     steps: np.ndarray
 
-    def score(self, texts: list[bytes], together: int = 256) -> np.ndarray:
+    def score(self, texts: list[bytes], cells: int = 1 << 18) -> np.ndarray:
         """Length-weighted mean probability of good lines for each text.
 
-        Texts with similar numbers of lines run through the chain together.
+        Texts with similar numbers of lines run through the chain together, as
+        many as fit into ``cells`` lines once all are padded to the longest.
         """
         scores = np.empty(len(texts))
-        order = sorted(range(len(texts)), key=lambda i: texts[i].count(b"\n"))
-        for at in range(0, len(order), together):
-            chosen = order[at:at + together]
-            evidence, lengths = zip(*((f @ self.weights, n) for f, n in (line_features(texts[i]) for i in chosen)))
-            padded, weights = (np.zeros((len(chosen), max(map(len, lengths)))) for _ in range(2))
-            for i, (e, n) in enumerate(zip(evidence, lengths)):
-                padded[i, :len(e)], weights[i, :len(n)] = e, n + 1
+        n_lines = np.array([text.count(b"\n") + 1 for text in texts], np.int64)
+        order = np.argsort(-n_lines, kind="stable")
+        while len(order):
+            chosen, order = np.split(order, [max(1, cells // int(n_lines[order[0]]))])
+            padded, weights = (np.zeros((len(chosen), int(n_lines[chosen[0]]))) for _ in range(2))
+            for i, text in enumerate(chosen):
+                evidence, lengths = line_evidence(texts[text], self.weights)
+                padded[i, :len(evidence)], weights[i, :len(lengths)] = evidence, lengths + 1
             good, _ = _marginals(padded, self.steps, weights > 0)
             scores[chosen] = (good * weights).sum(axis=1) / weights.sum(axis=1)
         return scores
@@ -150,30 +170,36 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, rounds: int = 250, rate
     return LineModel(theta[:FEATURES], theta[FEATURES:].reshape(2, 2))
 
 
-def train(docs: DataFrame, labels: DataFrame, most_docs: int = 2000, most_lines: int = 40) -> LineModel:
-    """Fit on at most ``most_docs`` labelled documents, ``most_lines`` evenly spread lines of each.
+def train(docs: DataFrame, labels: DataFrame, most_docs: int = 2000, most_runs: int = 3000, run_lines: int = 64) -> LineModel:
+    """Fit on at most ``most_docs`` labelled documents and ``most_runs`` runs of their lines.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null rows are
-    ignored). The sample takes as many documents of either label, by a hash of
-    the id, so that it repeats. Only feature rows reach the driver.
+    ignored). A run is up to ``run_lines`` neighbouring lines; runs come from
+    anywhere in a text. Documents and runs are drawn by hashes, as many of
+    either label, so that a training repeats. Only feature rows reach the driver.
     """
+
+    def drawn(rows: DataFrame, by: Column, most: int) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("quality").orderBy(by))
+        return rows.withColumn("_place", place).where(F.col("_place") <= most // 2).drop("_place")
+
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
-    draw = F.xxhash64("doc_id")
-    sample = known.where("quality = 0").orderBy(draw).limit(most_docs // 2).union(
-        known.where("quality = 1").orderBy(draw).limit(most_docs // 2))
+    sample = drawn(known, F.xxhash64("doc_id"), most_docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                features, _ = line_features(text.as_buffer().to_pybytes() if text.is_valid else b"")
-                spread = np.unique(np.linspace(0, len(features) - 1, most_lines).astype(int))
-                rows.append(features[spread].astype("<f4").tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("quality"), pa.array(rows, pa.binary())], names=["quality", "rows"])
-
-    taken = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-             .select(F.col("quality").cast("int"), "text").mapInArrow(run, "quality int, rows binary").collect())
+            for quality, text in zip(batch.column("quality"), batch.column("text")):
+                lines = (text.as_buffer().to_pybytes() if text.is_valid else b"").split(b"\n")
+                for at in range(0, len(lines), run_lines):
+                    before = min(at, 1)  # the lines around a run belong to the features of its ends
+                    rows, _ = line_features(b"\n".join(lines[at - before:at + run_lines + 2]))
+                    yield pa.RecordBatch.from_pydict({
+                        "quality": pa.array([quality.as_py()], pa.int32()),
+                        "rows": [rows[before:before + run_lines].astype("<f4").tobytes()]})
+
+    runs = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+            .select(F.col("quality").cast("int"), "text").mapInArrow(run, "quality int, rows binary"))
+    taken = drawn(runs, F.xxhash64("rows"), most_runs).collect()
     if not taken:
         return LineModel(np.zeros(FEATURES), np.zeros((2, 2)))
     taken.sort(key=lambda r: (r["quality"], bytes(r["rows"])))

@@ -63,7 +63,7 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     fold = line_quality.training_fold(F.col("doc_id"))
     model = line_quality.train(docs, read_table(spark, tables, "labels").where(fold))
     return line_quality.score_documents(docs, model).select(
-        "doc_id", (~fold).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        "doc_id", F.coalesce(~fold, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,17 +9,19 @@ chunked transfer coding of the HTTP message inside.
 Pages with equal payloads are stored once. The page with the smallest id is the
 ``response``; the others are ``revisit`` records that refer to it.
 
-Files are written and read by Spark's own text writer and binary reader, so any
-store that Spark reaches will do, and lost tasks leave no partial file behind.
+Every record is a gzip member of its own, as other tools expect. Files are
+written and read by Spark's own text writer and binary reader, so any store that
+Spark reaches will do, and lost tasks leave no partial file behind.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
-import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +54,16 @@ def _unchunked(body: bytes) -> bytes:
 
 
 def _record(headers: list[tuple[str, object]], block: bytes) -> bytes:
-    """One record without its very last line feed, which the text writer adds."""
+    """One record as a gzip member without its last byte, which the text writer adds.
+
+    That byte is the highest of the record's length: zero below 16 MB.
+    """
     lines = "".join(f"{k}: {v}\r\n" for k, v in headers if v is not None)
-    return b"WARC/1.1\r\n" + lines.encode() + b"Content-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r"
+    record = b"WARC/1.1\r\n" + lines.encode() + b"Content-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n"
+    return gzip.compress(record, 6, mtime=0)[:-1]
 
 
-def _page_records(page_id, url, payload: bytes, refers_to, row: str, segment_bytes: int, chunk_bytes: int):
+def _page_records(page_id, url, payload: bytes, refers_to, row: str, date: str, segment_bytes: int, chunk_bytes: int):
     revisit = refers_to is not None
     headers = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     block = (headers + b"X-Payload-Length: %d\r\n\r\n" % len(payload) if revisit
@@ -69,7 +75,8 @@ def _page_records(page_id, url, payload: bytes, refers_to, row: str, segment_byt
         yield _record([
             ("WARC-Type", ("revisit" if revisit else "response") if n == 1 else "continuation"),
             ("WARC-Record-ID", origin if n == 1 else f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{row}/{n}')}>"),
-            ("WARC-Target-URI", target if n == 1 else None),
+            ("WARC-Date", date),
+            ("WARC-Target-URI", target),
             ("WARC-Payload-Digest", "sha1:" + base32_sha1(payload) if n == 1 else None),
             ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
              if revisit and n == 1 else None),
@@ -82,13 +89,17 @@ def _page_records(page_id, url, payload: bytes, refers_to, row: str, segment_byt
 
 
 def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segment_bytes: int = 1 << 15,
-               chunk_bytes: int = 1 << 12, records_per_file: int = 4096) -> None:
+               chunk_bytes: int = 1 << 12, records_per_file: int = 4096, date: datetime | None = None) -> None:
     """Write one record per row of ``pages`` (``page_id, url, html``) as gzipped WARC files.
 
     The payload is ``html`` in UTF-8, null as empty. Payloads of at least
     ``min_revisit_bytes`` that occur with several ids are stored once. A null
-    url leaves out the target, a null id is never referred to.
+    url leaves out the target, a null id is never referred to. ``date`` is the
+    time of capture in UTC, now by default.
     """
+    if segment_bytes > 1 << 23:
+        raise ValueError("a segment may have 8 MB at most")
+    captured = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("same", F.sha2("payload", 256))
     repeated = (rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("same")
@@ -99,7 +110,7 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segment_
             records = []
             for r in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 records.extend(_page_records(r["page_id"], r["url"], r["payload"], r["refers_to"], r["row"],
-                                             segment_bytes, chunk_bytes))
+                                             captured, segment_bytes, chunk_bytes))
                 if len(records) >= 256:
                     yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], names=["value"])
                     records = []
@@ -111,7 +122,7 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segment_
     (rows.join(repeated, "same", "left")
      .select("page_id", "url", "payload", refers_to.alias("refers_to"), identity.alias("row"))
      .mapInArrow(run, "value binary").select(F.col("value").cast("string").alias("value"))
-     .write.option("lineSep", "\n").option("compression", "gzip").option("maxRecordsPerFile", records_per_file)
+     .write.option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", records_per_file)
      .text(path))
 
 
@@ -139,7 +150,8 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
             rows = []
-            for h, block in parse_records(zlib.decompress(content.as_buffer(), wbits=47)):
+            data = content.as_buffer().to_pybytes()
+            for h, block in parse_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
                 rows.append((h.get("warc-segment-origin-id", h["warc-record-id"]),
                              number(h, "warc-segment-number") or 1, number(h, "warc-segment-total-length"),
                              number(h, "x-page-id"), h.get("warc-target-uri"), h["warc-type"],
@@ -162,15 +174,18 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if r["total"] is not None and r["total"] != len(message) or r["segments"] != len(r["blocks"]):
                 raise ValueError(f"record {r['origin']}: segments are missing or damaged")
             head, _, body = message.partition(b"\r\n\r\n")
-            fields = dict(line.lower().split(b": ", 1) for line in head.split(b"\r\n")[1:])
-            digest = r["digest"].removeprefix("sha1:")
+            fields = {k.strip().lower(): v.strip().lower() for k, _, v in (
+                line.partition(b":") for line in head.split(b"\r\n")[1:])}
+            algorithm, _, digest = (r["digest"] or "").rpartition(":")
             if r["record_type"] == "revisit":
-                payload, size = None, int(fields[b"x-payload-length"])
+                payload, size = None, int(fields[b"x-payload-length"]) if b"x-payload-length" in fields else None
             else:
                 payload = _unchunked(body) if fields.get(b"transfer-encoding") == b"chunked" else body
                 size = len(payload)
-                if base32_sha1(payload) != digest:
+                found = base32_sha1(payload)
+                if algorithm == "sha1" and digest not in (found, base32_sha1(body)):
                     raise ValueError(f"record {r['origin']}: payload does not match its digest")
+                digest = found
             rows.append((r["page_id"], r["url"], r["record_type"], r["refers_to"], size, digest, payload))
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 7, kinds)], names=names)
@@ -179,14 +194,18 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row per page of the archives below ``path``, payload included.
 
-    Revisits have no payload of their own; they carry its length and digest and
-    the id of the page that holds it. Missing or damaged segments raise an error.
+    Archives may come from anywhere, packed or not: records other than
+    responses and revisits are passed over, and pages written elsewhere have no
+    ``page_id``. Revisits have no payload of their own; ours carry its length
+    and digest and the id of the page that holds it. Missing or damaged segments
+    raise an error.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
+    files = spark.read.format("binaryFile").load(path).select("content")
     first = lambda name: F.max(name).alias(name)
     parts = F.sort_array(F.collect_list(F.struct("segment", "block")))
     return (files.mapInArrow(_parse_files, PARSED).groupBy("origin")
             .agg(parts["block"].alias("blocks"), F.max("segment").alias("segments"), first("total"), first("page_id"),
                  first("url"), F.max(F.when(F.col("segment") == 1, F.col("record_type"))).alias("record_type"),
                  first("refers_to"), first("digest"))
+            .where("record_type is null or record_type in ('response', 'revisit')")
             .mapInArrow(_decode, PAGES))

@@ -1,8 +1,11 @@
 """URL rules, web archives and vector search against plain versions, on small made-up rows."""
 
 import base64
+import gzip
 import hashlib
 import random
+import zlib
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -53,6 +56,35 @@ def test_archives_round_trip(spark, scratch):
     assert warc.read_warc(spark, f"{scratch}/none").count() == 0
 
 
+def test_archives_from_elsewhere(spark, tmp_path):
+    """Archives with one gzip member per record and record kinds of other tools. All records are made up."""
+    def record(kind, rest, block):
+        return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:x:{rest}>\r\nWARC-Date: 2024-01-01T00:00:00Z\r\n"
+                f"WARC-Target-URI: http://a/{rest}\r\nContent-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+    records = [record("warcinfo", 0, b"software: made up\r\n"), record("request", 1, b"GET / HTTP/1.1\r\n\r\n"),
+               record("response", 2, b"HTTP/1.1 200 OK\r\nX:1\r\n\r\nfirst"), record("response", 3, b"HTTP/1.1 200 OK\r\n\r\nsecond"),
+               record("revisit", 4, b"HTTP/1.1 200 OK\r\n\r\n")]
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "plain.warc").write_bytes(record("response", 5, b"HTTP/1.1 200 OK\r\n\r\nthird"))
+    got = {r.url[-1]: (r.record_type, r.payload and bytes(r.payload)) for r in warc.read_warc(spark, str(tmp_path)).collect()}
+    assert got == {"2": ("response", b"first"), "3": ("response", b"second"), "4": ("revisit", None), "5": ("response", b"third")}
+
+
+def test_written_records_stand_alone(spark, tmp_path):
+    """Each record unpacks by itself and carries what the format requires."""
+    pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * 900 * i) for i in range(4)], "page_id long, url string, html string")
+    warc.write_warc(pages.coalesce(1), f"{tmp_path}/a", segment_bytes=1000, date=datetime(2024, 5, 6, 7, 8, 9))
+    data = b"".join(p.read_bytes() for p in sorted((tmp_path / "a").glob("part-*")))
+    members = 0
+    while data:
+        unpack = zlib.decompressobj(31)
+        (headers, _), = warc.parse_records(unpack.decompress(data))
+        assert headers["warc-date"] == "2024-05-06T07:08:09Z" and headers["warc-target-uri"].startswith("http://a/")
+        data, members = unpack.unused_data, members + 1
+    assert members > 4
+
+
 def test_vector_search_recall_and_order(spark):
     rng = np.random.default_rng(3)
     v = rng.normal(size=(3000, 32)).astype(np.float32)
