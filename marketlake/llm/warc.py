@@ -20,6 +20,7 @@ import base64
 import gzip
 import hashlib
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -126,6 +127,20 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segment_
      .text(path))
 
 
+def _unpacked(data: bytes) -> bytes:
+    """All gzip members of a file. It is fed in small steps, since each member hands back what lies behind it."""
+    parts, at, view = [], 0, memoryview(data)
+    while at < len(data):
+        member = zlib.decompressobj(31)
+        while not member.eof:
+            step = view[at:at + 4096]
+            if not step:
+                raise ValueError("the archive ends within a record")
+            parts.append(member.decompress(step))
+            at += len(step) - len(member.unused_data)
+    return b"".join(parts)
+
+
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers (names lower-cased) and block of each record of an unpacked file."""
     at = 0
@@ -151,7 +166,7 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in batch.column("content"):
             rows = []
             data = content.as_buffer().to_pybytes()
-            for h, block in parse_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
+            for h, block in parse_records(_unpacked(data) if data[:2] == b"\x1f\x8b" else data):
                 rows.append((h.get("warc-segment-origin-id", h["warc-record-id"]),
                              number(h, "warc-segment-number") or 1, number(h, "warc-segment-total-length"),
                              number(h, "x-page-id"), h.get("warc-target-uri"), h["warc-type"],
