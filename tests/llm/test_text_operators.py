@@ -213,6 +213,21 @@ def test_token_files_keep_documents_without_an_id(spark, scratch):
     assert [r.doc_id for r in some] == [2]
 
 
+def test_one_key_reads_one_shard(spark, scratch):
+    docs = spark.range(0, 4000, 2).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 20).alias("text"))
+    docs = docs.union(docs.where("doc_id = 100").select("doc_id", F.lit("again")))
+    token_files.write_token_files(docs.coalesce(1), f"{scratch}/ids", TOKENIZER, 2, shard_ids=1000)
+    read = token_files.read_token_files(spark, f"{scratch}/ids", keys=[1000])
+    assert [r.doc_id for r in read.collect()] == [1000]
+    plan = read._jdf.queryExecution().executedPlan()
+    assert "LessThanOrEqual(first_key,1000)" in plan.toString()
+    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() <= 2
+    assert spark.read.parquet(f"{scratch}/ids").count() > 50
+    assert len({r.ids_crc32 for r in token_files.read_token_files(spark, f"{scratch}/ids", keys=[100, 101]).collect()}) == 2
+    assert token_files.read_token_files(spark, f"{scratch}/ids", keys=list(range(4000))).count() == 2001
+    assert token_files.read_token_files(spark, f"{scratch}/ids", keys=[]).count() == 0
+
+
 def test_key_index_refuses_other_keys():
     keys = np.random.default_rng(1).integers(-2 ** 63, 2 ** 63 - 1, 20_000)
     index = token_files.KeyIndex.build(np.unique(keys))
