@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.conform import ColumnSpec as C
 from marketlake.operators.conform import TableSpec, accepted, rejected, with_failures
+from marketlake.operators.key_sets import BROADCAST_WORDS, count_missing, key_bits, key_sets
 from marketlake.operators.latest import latest_by_column, latest_rows
 from marketlake.session import read_table, run_folder, storage_root
 from marketlake.sinks.files import staged
@@ -330,41 +331,31 @@ LINKS = [
 ]
 
 
-def orphan_links(tables: dict[str, DataFrame], targets: dict[str, DataFrame]) -> DataFrame:
+def orphan_links(tables: dict[str, DataFrame], targets: dict[str, DataFrame],
+                 most_words: int = BROADCAST_WORDS) -> DataFrame:
     """Reference and orphan counts for every link from ``tables`` to ``targets``.
 
-    Each source table is read once: its link columns are unpivoted to
-    ``(link, value)`` pairs and counted per distinct value before any join,
-    so a hot value (a settlement account) arrives at the join as one row.
-    The counted values then meet the union of target keys in one join.
+    The targets' keys are stored as bitmaps and sent to the tasks that read the
+    references, so each source table is read once and none of its rows is
+    shuffled. Bitmaps of more than ``most_words`` words are joined instead.
     """
-    refs = None
+    keys = dict.fromkeys((t, k) for _, _, t, k in LINKS)
+    number = {target: i for i, target in enumerate(keys)}
+    refs = []
     for source in dict.fromkeys(l[0] for l in LINKS):
-        links = [l for l in LINKS if l[0] == source]
+        df = tables[source]
         pairs = F.explode(F.array(*[
-            F.struct(F.lit(f).alias("from_table"), F.lit(c).alias("from_column"),
-                     F.lit(t).alias("to_table"), F.col(c).cast("decimal(20,0)").alias("v"))
-            for f, c, t, _ in links]))
-        part = tables[source].select(pairs.alias("p")).select("p.*")
-        refs = part if refs is None else refs.unionByName(part)
-    counted = (refs.where(F.col("v").isNotNull())
-               .groupBy("from_table", "from_column", "to_table", "v").agg(F.count(F.lit(1)).alias("n")))
-    keys = None
-    for target in dict.fromkeys(l[2] for l in LINKS):
-        key = next(k for _, _, t, k in LINKS if t == target)
-        part = targets[target].select(F.lit(target).alias("to_table"),
-                                     F.col(key).cast("decimal(20,0)").alias("v"))
-        keys = part if keys is None else keys.unionByName(part)
-    keys = keys.distinct().withColumn("_hit", F.lit(True))
-    joined = counted.join(keys, ["to_table", "v"], "left")
-    summary = joined.groupBy("from_table", "from_column", "to_table").agg(
-        F.sum("n").alias("n_refs"), F.sum(F.when(F.col("_hit").isNull(), F.col("n")).otherwise(0)).alias("n_orphans"))
-    spark = joined.sparkSession
-    all_links = spark.createDataFrame([l[:3] for l in LINKS], "from_table string, from_column string, to_table string")
-    return (all_links.join(summary, ["from_table", "from_column", "to_table"], "left")
-            .select("from_table", "from_column", "to_table",
-                    F.coalesce("n_refs", F.lit(0)).cast("bigint").alias("n_refs"),
-                    F.coalesce("n_orphans", F.lit(0)).cast("bigint").alias("n_orphans")))
+            F.struct(F.lit(i).alias("link"), F.lit(number[t, k]).alias("key_set"), key_bits(df, c).alias("key"))
+            for i, (f, c, t, k) in enumerate(LINKS) if f == source]))
+        refs.append(df.select(pairs.alias("ref")).select("ref.*"))
+    spark = refs[0].sparkSession
+    sets = staged(key_sets([(targets[t], k) for t, k in keys]), run_folder(spark, "link-keys"))
+    counts = count_missing(reduce(DataFrame.unionByName, refs), sets, "link", most_words)
+    links = spark.createDataFrame([(i, *l[:3]) for i, l in enumerate(LINKS)],
+                                  "link int, from_table string, from_column string, to_table string")
+    return links.join(counts, "link", "left").select(
+        "from_table", "from_column", "to_table", F.coalesce("n_values", F.lit(0)).cast("bigint").alias("n_refs"),
+        F.coalesce("n_missing", F.lit(0)).cast("bigint").alias("n_orphans"))
 
 
 def warehouse_orphan_links(spark: SparkSession, tables_dir: str) -> DataFrame:

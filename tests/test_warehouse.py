@@ -13,6 +13,7 @@ from marketlake.operators.conform import TableSpec, conform
 from marketlake.plans import warehouse
 from marketlake.session import read_table
 from marketlake.sinks import versions
+from marketlake.sinks.files import staged
 
 
 def test_conform_ranges_and_nulls(spark):
@@ -107,6 +108,23 @@ def test_orphan_links_match_direct_counts(spark, odd):
         assert got[(f, c)] == (len(vals), sum(v not in keys for v in vals)), (f, c)
 
 
+def test_missing_keys_are_counted_without_moving_rows(spark, scratch):
+    from marketlake.operators.key_sets import count_missing, key_bits, key_sets
+    ids = [Decimal(i) for i in (0, 1, 63, 64, 2**32, 2**63 - 1, 2**63, 2**64 - 1)]
+    wide = spark.createDataFrame([(i,) for i in [*ids, ids[3], None]], "id decimal(20,0)")
+    sets = staged(key_sets([(wide, "id"), (spark.range(100, 300), "id"), (spark.range(0), "id")]), f"{scratch}/sets")
+    asked_wide = spark.createDataFrame([(i,) for i in [*ids, Decimal(2), Decimal(2**64 - 2), Decimal(2**63 + 1), None]], "id decimal(20,0)")
+    part = lambda df, name, n: df.select(F.lit(name).alias("name"), F.lit(n).alias("key_set"), key_bits(df, "id").alias("key"))
+    asked = (part(asked_wide, "wide", 0).union(part(spark.range(0, 400), "dense", 1)).union(part(spark.range(5), "none", 2))
+             .union(part(spark.range(0, 1), "hot", 1).crossJoin(spark.range(1000)).drop("id")))
+    want = {"wide": (11, 3), "dense": (400, 200), "none": (5, 5), "hot": (1000, 1000)}
+    for most_words in (1000, 0):
+        got = count_missing(asked, sets, "name", most_words)
+        assert {r.name: (r.n_values, r.n_missing) for r in got.collect()} == want
+    plan = count_missing(asked, sets, "name")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # the totals
+
+
 def test_salted_join_equals_plain_join(spark):
     from marketlake.operators.joins import hot_keys, salted_join
     fact = spark.range(0, 20000).selectExpr("id AS row_id", "CASE WHEN id % 3 = 0 THEN 7 ELSE id % 50 END AS k")
