@@ -9,15 +9,16 @@ day before they meet the spine, so a day with many pages costs one row.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import file_load_date
 from marketlake.operators.documents import (FAULT_STATUSES, FEEDS, FeedSpec, classify,
                                             latest_copies)
 from marketlake.session import read_table, run_folder
-from marketlake.sinks.files import write_partitioned
+from marketlake.sinks.files import staged, write_partitioned
 
 DEFAULT_END = date(2024, 12, 31)
 
@@ -114,6 +115,34 @@ def feed_pending_dates(spark: SparkSession, tables_dir: str, starts: dict[str, d
     return pending_from_audit(feed_load_audit(spark, tables_dir, starts, end))
 
 
+def feed_missing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that did not land on days when others of their feed did.
+
+    A page is expected on the days between two on which it landed. Such gaps are
+    found from file names alone; only documents of days with a gap are parsed,
+    for the day's status. Days without rows to load (``empty``) are left out.
+    """
+    feeds = [f for f in FEEDS.values() if f.paged]
+    name = r"^(.*_)\d{8}(_\d+)(\..*)$"
+    landed = reduce(DataFrame.unionByName, (read_table(spark, tables_dir, f.table).select(
+        F.lit(f.name).alias("feed"), file_load_date("file_name").alias("load_date"),
+        *[F.regexp_extract("file_name", name, i + 1).alias(c) for i, c in enumerate(("prefix", "page", "suffix"))])
+        for f in feeds)).where("load_date IS NOT NULL AND page != ''").distinct()
+    landed = staged(landed, run_folder(spark, "landed-pages"))
+    days = landed.groupBy("feed", "load_date").agg(F.count_distinct("page").alias("n_present"))
+    following = F.lead("load_date").over(Window.partitionBy("feed", "prefix", "page", "suffix").orderBy("load_date"))
+    gaps = (landed.withColumn("next", following).where(F.datediff("next", "load_date") > 1)
+            .withColumn("load_date", F.explode(F.sequence(F.date_add("load_date", 1), F.date_sub("next", 1))))
+            .join(days, ["feed", "load_date"]))
+    dates = [r[0] for r in gaps.select("load_date").distinct().collect()]  # bounded by the calendar
+    status = reduce(DataFrame.unionByName, (day_status(classify(
+        read_table(spark, tables_dir, f.table).where(file_load_date("file_name").isin(dates)), f)
+        .withColumn("feed", F.lit(f.name))) for f in feeds)).select("feed", "load_date", "status")
+    return gaps.join(status, ["feed", "load_date"]).where("status != 'empty'").select(
+        "feed", "load_date", F.concat("prefix", F.date_format("load_date", "yyyyMMdd"), "page", "suffix").alias("file_name"),
+        "n_present", "status")
+
+
 def landing_file_name(feed="feed", load_date="load_date"):
     """``<feed>_<yyyyMMdd>[_000000].json``: paged feeds name their first page."""
     paged = F.col(feed).isin(*[n for n, f in FEEDS.items() if f.paged])

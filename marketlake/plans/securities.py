@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import month_start
 from marketlake.functions.numbers import text_to_double, text_to_long
-from marketlake.plans.feeds import load_board_snapshot
-from marketlake.plans.market import current_quotes_all
-from marketlake.session import storage_root
+from marketlake.operators.documents import HISTORY, classify
+from marketlake.operators.latest import latest_rows
+from marketlake.plans.feeds import load_board_snapshot, quote_rows
+from marketlake.plans.market import QUOTE_KEY, current_quotes_all, keyed_quotes
+from marketlake.session import read_table, run_folder, storage_root
+from marketlake.sinks.files import staged
 from marketlake.sinks.versions import publish
 
 
@@ -79,3 +84,28 @@ def security_weekly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.min_by("open", "tradedate").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
                  F.max_by("close", "tradedate").alias("close"), F.sum("volume").alias("volume"),
                  F.sum("value").alias("value"), F.count(F.lit(1)).alias("n_days")))
+
+
+def security_delisting_report(spark: SparkSession, tables_dir: str, quiet_days: int = 14) -> DataFrame:
+    """Securities without a quote on any board for more than ``quiet_days`` days, with their last trade and price.
+
+    The last price is the close of the latest quote that has one; of several
+    boards the one with most trades counts. Quotes come from both history
+    folders, and where two are equally late, the main folder's replaces the other.
+    """
+    rows = reduce(DataFrame.unionByName, (
+        quote_rows(classify(read_table(spark, tables_dir, table), HISTORY)).select(
+            *QUOTE_KEY, "load_date", "numtrades", "close", "file_name", F.lit(rank).alias("rank"), "row_pos")
+        for rank, table in enumerate(("growth_pages", HISTORY.table))))
+    quotes = latest_rows(keyed_quotes(rows), QUOTE_KEY, ["load_date", "file_name", "rank", "row_pos"]).select(
+        *QUOTE_KEY, text_to_double("numtrades").alias("trades"), text_to_double("close").alias("close"))
+    latest = F.struct(-F.unix_date("tradedate"), -F.coalesce("trades", F.lit(0.0)), "boardid")
+    priced = F.when(F.col("close").isNotNull(), latest)
+    securities = staged(quotes.groupBy("secid").agg(
+        F.max("tradedate").alias("last_quoted"), F.max(F.when(F.col("trades") > 0, F.col("tradedate"))).alias("last_traded"),
+        F.min_by(F.struct("close", "boardid"), priced).alias("last"),
+        F.size(F.collect_set("tradedate")).cast("bigint").alias("n_days_quoted")), run_folder(spark, "quoted-securities"))
+    newest = securities.agg(F.max("last_quoted")).first()[0]
+    return securities.where(F.datediff(F.lit(newest), "last_quoted") > quiet_days).select(
+        "secid", "last_quoted", "last_traded", F.col("last.close").alias("last_price"), F.col("last.boardid").alias("last_board"),
+        "n_days_quoted")

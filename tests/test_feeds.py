@@ -2,12 +2,15 @@
 
 import os
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
+from marketlake.operators.documents import AGGREGATES, HISTORY
 from marketlake.plans import audit, feeds
+from marketlake.session import read_table
 
 
 @pytest.fixture(params=["small", "odd"])
@@ -129,3 +132,31 @@ def test_landing_latency(spark, small):
         assert r.first_fetched_at == first
         expect = (first - __import__("datetime").datetime.combine(r.load_date, __import__("datetime").time())).total_seconds() / 3600
         assert abs(r.hours_to_first - expect) < 1e-9
+
+
+def test_missing_pages(spark, medium, scratch):
+    """Pages taken out of the middle are found; first, last and empty days are not reported."""
+    for feed in (HISTORY, AGGREGATES):
+        read_table(spark, medium, feed.table).write.parquet(f"{scratch}/{feed.table}.parquet")
+    body = read_table(spark, medium, "quote_pages").where("size_bytes > 1000").first().body
+    empty = '{"history": {"columns": [], "data": []}}'
+    # Made-up landings of a year that the tables lack.
+    pages = [(d, p, empty if d == 4 else body) for d in (1, 2, 3, 4, 5, 7) for p in (0, 100, 200)
+             if (d, p) not in {(2, 100), (3, 100), (4, 0), (1, 200), (7, 200)}]
+    rows = [(f"history_2030010{d}_{p:06}.json", body, len(body)) for d, p, body in pages]
+    made = spark.createDataFrame(rows + rows[:2], "file_name string, body string, size_bytes bigint").withColumn("fetched_at", F.current_timestamp())
+    made.select(*read_table(spark, medium, "quote_pages").columns).write.mode("append").parquet(f"{scratch}/quote_pages.parquet")
+    got = audit.feed_missing_pages(spark, scratch).collect()
+    assert sorted((r.feed, r.file_name, r.n_present, r.status) for r in got if r.load_date.year == 2030) == [
+        ("history", "history_20300102_000100.json", 2, "ok"), ("history", "history_20300103_000100.json", 2, "ok")]
+    names = {f: {r.file_name for r in read_table(spark, medium, f"{t}_pages").select("file_name").collect()}
+             for f, t in (("history", "quote"), ("aggregates", "market"))}
+    status = {(r.feed, r.load_date): r.status for r in audit.feed_load_audit(spark, medium).collect()}
+    want = set()
+    for feed, landed in names.items():
+        split = {tuple(n[:-5].rsplit("_", 2)[1:]) for n in landed}
+        for page in {p for _, p in split}:
+            on = {d for d, p in split if p == page}
+            want |= {(feed, f"{feed}_{d}_{page}.json") for d in {d for d, _ in split} - on if min(on) < d < max(on)
+                     and status[feed, datetime.strptime(d, "%Y%m%d").date()] != "empty"}
+    assert {(r.feed, r.file_name) for r in got if r.load_date.year != 2030} == want

@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 
 from marketlake.operators import joins
-from marketlake.plans import banking, market, marts, securities, warehouse
+from marketlake.operators.documents import HISTORY, classify
+from marketlake.plans import banking, feeds, market, marts, securities, warehouse
 from marketlake.session import read_table
 
 
@@ -121,3 +122,24 @@ def test_securities(spark, small):
         own = quotes[quotes.secid == r.secid].groupby("day").value.sum().reindex(days[r.month], fill_value=0)
         assert np.isclose(own.median(), r.median_value)
     assert (ranking.groupby("month")["rank"].max() == ranking.groupby("month").size()).all()
+
+
+def test_securities_whose_quotes_stopped(spark, small):
+    got = securities.security_delisting_report(spark, small, quiet_days=14).toPandas().set_index("secid")
+    rows = pd.concat([feeds.quote_rows(classify(read_table(spark, small, t), HISTORY)).toPandas().assign(rank=i)
+                      for i, t in enumerate(("growth_pages", "quote_pages"))])
+    rows["day"] = pd.to_datetime(rows.tradedate, format="%Y-%m-%d", errors="coerce")
+    rows = rows.dropna(subset=["day", "boardid", "secid"]).sort_values(["load_date", "file_name", "rank", "row_pos"])
+    rows = rows.groupby(["boardid", "secid", "day"]).tail(1).copy()
+    for c in ("numtrades", "close"):
+        rows[c] = pd.to_numeric(rows[c], errors="coerce")
+    last = rows.groupby("secid").day.max()
+    stopped = last[(rows.day.max() - last).dt.days > 14]
+    assert set(got.index) == set(stopped.index) and len(got)
+    for secid, mine in rows[rows.secid.isin(stopped.index)].groupby("secid"):
+        r, traded = got.loc[secid], mine[mine.numtrades > 0]
+        assert pd.Timestamp(r.last_quoted) == stopped[secid] and r.n_days_quoted == mine.day.nunique()
+        assert (pd.isna(r.last_traded) if traded.empty else pd.Timestamp(r.last_traded) == traded.day.max())
+        priced = mine.dropna(subset="close").assign(n=lambda d: -d.numtrades.fillna(0)).sort_values(
+            ["day", "n", "boardid"], ascending=[False, True, True])
+        assert (pd.isna(r.last_price) if priced.empty else (r.last_price, r.last_board) == (priced.close.iloc[0], priced.boardid.iloc[0]))
