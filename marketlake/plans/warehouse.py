@@ -388,17 +388,28 @@ def create_warehouse(spark: SparkSession, tables: dict[str, DataFrame], database
     return spark.createDataFrame(summary, "table_name string, n_columns int, n_rows bigint, sort_key string"), folder
 
 
+def checked_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The rows offered to each loaded table with the columns that failed, stored once; every source is read once."""
+    staging = run_folder(spark, "warehouse-checked")
+    current = staged(current_with_fees(spark, tables_dir), f"{staging}/current_transactions")
+    return {t: staged(with_failures(candidates(spark, tables_dir, t, current), TABLES[t]), f"{staging}/{t}")
+            for t in LOADED_TABLES}
+
+
+def loaded_tables(spark: SparkSession, tables_dir: str, checks: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Accepted rows of all fifteen tables, from ``checks`` where a job has them already."""
+    checks = checks or checked_tables(spark, tables_dir)
+    return {"dim_date": build_dim_date(spark)} | {t: accepted(c, TABLES[t]) for t, c in checks.items()}
+
+
 def create_warehouse_catalog(spark: SparkSession, tables_dir: str, database: str = DATABASE,
                              root: str | None = None) -> DataFrame:
     """Load all fifteen tables, store them sorted and register them in one
     database, with the refused rows quarantined beside them (``_rejects``,
     by table); a rerun replaces every table. Every source is read and checked
     once; the sorted tables and the quarantine both come from the stored result."""
-    staging = run_folder(spark, "warehouse-checked")
-    current = staged(current_with_fees(spark, tables_dir), f"{staging}/current_transactions")
-    checks = {t: staged(with_failures(candidates(spark, tables_dir, t, current), TABLES[t]), f"{staging}/{t}")
-              for t in LOADED_TABLES}
-    tables = {t: accepted(c, TABLES[t]) for t, c in checks.items()} | {"dim_date": build_dim_date(spark)}
+    checks = checked_tables(spark, tables_dir)
+    tables = loaded_tables(spark, tables_dir, checks)
     summary, folder = create_warehouse(spark, tables, database, warehouse_root(spark, database, root))
     rejects = reduce(DataFrame.unionByName, (rejected(c, TABLES[t]) for t, c in checks.items()))
     rejects.write.mode("overwrite").partitionBy("table_name").parquet(f"{folder}/_rejects")
