@@ -134,7 +134,8 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` in words. ``shards`` has
     one entry per copy taken and is empty for documents left out. Documents
-    with equal ids share their fate; a null id is an id of its own. A source
+    with equal ids share their fate, and so do rows without an id that are equal
+    in all columns of ``docs``; the others spread over the blocks. A source
     misses its target by less than the smallest document that it leaves out of
     its last block. A shard is later one task's work, so ``shard_words`` sets
     how far the steps after the mix spread.
@@ -146,8 +147,10 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float
         F.col("source").alias("group"), "place", "source_size", "target", passes.alias("passes"),
         (budget - passes * F.col("source_size")).alias("rest"),
         F.least(F.ceil(F.col("n_docs") / block_docs), F.lit(max_blocks)).cast("bigint").alias("n_blocks"))
-    placed = docs.join(targets, docs["source"].eqNullSafe(targets["group"])).withColumn(
-        "block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("n_blocks")))
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64(F.lit(seed), "doc_id")).otherwise(
+        F.xxhash64(F.lit(seed), *[docs[c] for c in docs.columns]))
+    placed = docs.withColumn("key", key).join(targets, docs["source"].eqNullSafe(targets["group"])).withColumn(
+        "block", F.pmod("key", F.col("n_blocks")))
 
     filled = placed.groupBy("place", "block").agg(
         F.sum("size").alias("words"), *[F.first(c).alias(c) for c in ("passes", "rest", "n_blocks")])
@@ -156,14 +159,14 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float
     blocks = stored(filled.withColumn("room", room), "mix-blocks")
 
     cut = blocks.where("room > 0 and room < words").select("place", "block", "room")
-    chosen = (placed.select("place", "block", "size", "doc_id").join(cut, ["place", "block"])
+    chosen = (placed.join(cut, ["place", "block"]).groupBy("place", "block", "room", "key").agg(F.sum("size").alias("size"))
               .groupBy("place", "block", "room")
-              .agg(F.sort_array(F.collect_list(F.struct("size", "doc_id")), asc=False).alias("largest_first"))
+              .agg(F.sort_array(F.collect_list(F.struct("size", "key")), asc=False).alias("largest_first"))
               .select("place", "block", F.aggregate(
-                  "largest_first", F.struct(F.col("room").alias("room"), F.array().cast("array<bigint>").alias("ids")),
+                  "largest_first", F.struct(F.col("room").alias("room"), F.array().cast("array<bigint>").alias("keys")),
                   lambda a, x: F.when((x["size"] > 0) & (x["size"] <= a["room"]), F.struct(
-                      (a["room"] - x["size"]).alias("room"), F.concat(a["ids"], F.array(x["doc_id"])).alias("ids"))
-                  ).otherwise(a))["ids"].alias("chosen")))
+                      (a["room"] - x["size"]).alias("room"), F.concat(a["keys"], F.array(x["key"])).alias("keys"))
+                  ).otherwise(a))["keys"].alias("chosen")))
 
     # Draw number c * n_blocks + block is copy c of a block; the last pass ends at its first unfilled block.
     draws = blocks.withColumn("copies", F.col("passes") + (F.col("room") > 0).cast("int"))
@@ -184,7 +187,7 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float
                   .join(homes, ["place", "block"], "left").join(chosen, ["place", "block"], "left"), "mix-plan")
 
     left_out = ((F.col("room") > 0) & (F.col("room") < F.col("words"))
-                & ~F.coalesce(F.array_contains("chosen", F.col("doc_id")), F.lit(False)))
+                & ~F.coalesce(F.array_contains("chosen", F.col("key")), F.lit(False)))
     taken = F.coalesce("shards", F.array().cast("array<int>"))
     return (placed.drop("passes", "rest").join(fate, ["place", "block"])
             .withColumn("shards", F.when(left_out, F.slice(taken, F.lit(1), F.col("passes").cast("int"))).otherwise(taken))

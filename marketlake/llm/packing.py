@@ -172,8 +172,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
     pieces = stored(cut_documents(docs, tokenizer, end_id, capacity), "pieces")
     blocks = max(1, -(-pieces.count() // block_pieces))
     item = F.struct("doc_id", "piece", "start", "length", "ids_crc32")
-    problems = (pieces.groupBy(F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks)).alias("block"))
-                .agg(F.sort_array(F.collect_list(item)).alias("items")))
+    # The row's place in its file parts equal pieces, however many there are.
+    spread = F.xxhash64("doc_id", "piece", "ids_crc32", F.col("_metadata.row_index"))
+    problems = (pieces.select(item.alias("item"), F.pmod(spread, F.lit(blocks)).alias("block")).groupBy("block")
+                .agg(F.sort_array(F.collect_list("item")).alias("items")))
     problems = stored(problems, "packing-blocks")
 
     def run(epoch: int):

@@ -264,6 +264,27 @@ def test_crossover_keeps_every_piece_once():
     assert all(sum(lengths[x] for x in b) + room == 100 and room >= 0 for b, room in zip(child.bins, child.room))
 
 
+def test_mix_of_rows_without_an_id(spark):
+    """They fill their source's target like others, and repeated ids count with all their rows."""
+    rows = [(None, "a", " ".join(["w"] * (i % 7 + 1)) + f" {i}") for i in range(400)] + [(5, "b", f"one two {i}") for i in range(40)] + [
+        (i, "b", "three words here") for i in range(100, 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixing.mix_documents(docs, weights=(1, 1), share=0.5, max_repeat=1, block_docs=32).toPandas()
+    total = sum(len(t.split()) for _, _, t in rows)
+    for source in "ab":
+        taken = sum(len(t.split()) for t in mixed[mixed.source == source].text)
+        assert total / 4 - 130 <= taken <= total / 4, source
+    assert mixed.text[mixed.doc_id.isna()].is_unique and (mixed.doc_id == 5).sum() in (0, 40)
+
+
+def test_equal_pieces_spread_over_blocks(spark):
+    docs = spark.range(3000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("the same few words").alias("text"))
+    got = packing.pack_documents(docs, TOKENIZER, capacity=64, block_pieces=500).toPandas()
+    blocks = (got.sequence_id // (1 << 24)).value_counts()
+    assert len(got) == 3000 and len(blocks) >= 4 and blocks.max() < 1000
+    assert got.groupby("sequence_id").length.sum().max() <= 64
+
+
 def test_mix_meets_its_targets(spark, docs, rows, none):
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     plan = {r.doc_id: r for r in mixing.plan_mix(sized, block_docs=8, shard_words=500).collect()}
