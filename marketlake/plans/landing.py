@@ -13,7 +13,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import file_load_date
 from marketlake.operators.documents import BOARDS, DONE_STATUSES, FEEDS, HISTORY, classify
 from marketlake.plans.audit import land_documents
 from marketlake.plans.feeds import quote_rows
@@ -34,7 +33,6 @@ def load_landed_files(spark: SparkSession, folder: str, root: str, release: Call
     the run are left to the next one. Returns a row per file found:
     ``feed, file_name, load_date, size_bytes, status, is_removed``.
     """
-    found = staged(list_files(spark, folder, recursive=False), run_folder(spark, "landing-files"))
     # The many small files are read once; all further steps see the same copies.
     documents = staged(scan_documents(spark, folder, recursive=False), run_folder(spark, "landing-documents"))
     outcomes = []
@@ -42,16 +40,15 @@ def load_landed_files(spark: SparkSession, folder: str, root: str, release: Call
         own = documents.where(F.col("file_name").startswith(f"{name}_"))
         store = BoardSnapshotStore(spark, f"{root}/{name}") if feed is BOARDS else DocumentStore(spark, feed, f"{root}/{name}")
         store.apply(own)
-        outcomes.append(classify(own, feed).select(F.lit(name).alias("feed"), "file_name", "fetched_at", "status"))
-    seen = outcomes[0].unionByName(outcomes[1]).unionByName(outcomes[2])
-    report = staged(found.join(seen, ["file_name", "fetched_at"]).select(
-        "feed", "file_name", file_load_date("file_name").alias("load_date"), "size_bytes", "status", "path",
-        "fetched_at", F.col("status").isin(*DONE_STATUSES).alias("is_removed")), run_folder(spark, "landing-report"))
-    unchanged = list_files(spark, folder, recursive=False).select("path", "fetched_at", "size_bytes")
-    for row in report.where("is_removed").join(unchanged, ["path", "fetched_at", "size_bytes"], "left_semi").select(
-            "path").toLocalIterator():
+        outcomes.append(classify(own, feed).select(F.lit(name).alias("feed"), "file_name", "load_date", "size_bytes", "status",
+                                                   F.col("status").isin(*DONE_STATUSES).alias("is_removed"), "fetched_at"))
+    report = staged(outcomes[0].unionByName(outcomes[1]).unionByName(outcomes[2]), run_folder(spark, "landing-report"))
+    # A loaded file has bytes, so those without need not be looked up again.
+    present = list_files(spark, folder, recursive=False, empty=False)
+    for row in staged(present.join(report.where("is_removed"), ["file_name", "fetched_at", "size_bytes"], "left_semi").select(
+            "path"), run_folder(spark, "landing-loaded")).toLocalIterator():
         release(row["path"])
-    return report.drop("path", "fetched_at")
+    return report.drop("fetched_at")
 
 
 def land_all_pages(requests: DataFrame, root: str, fetch: Callable[[str], str] = http_get, page_rows: int = 100,

@@ -10,9 +10,10 @@ never requested.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,39 +31,49 @@ def as_documents(files: DataFrame) -> DataFrame:
                         F.col("value").alias("body"))
 
 
-def _listed(spark: SparkSession, path: str, pattern: str, recursive: bool, empty_only: bool) -> Iterator[tuple]:
+def _without_bytes(spark: SparkSession, listing: DataFrame) -> DataFrame:
+    """The files that ``listing`` found but, as they hold nothing, gives no row for."""
     hadoop = spark._jvm.org.apache.hadoop.fs
-    folder = hadoop.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return
-    matches = hadoop.GlobFilter(pattern)
-    found = files.listFiles(folder, recursive)
-    while found.hasNext():
-        status = found.next()
-        size = status.getLen()
-        if (size and empty_only) or not matches.accept(status.getPath()):
-            continue
-        name = status.getPath().getName()
-        if name[:1] not in ("_", "."):
+    conf = spark._jsc.hadoopConfiguration()
+    # as the listing writes paths: decoded, and file:/x for file:///x
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in listing.inputFiles()]
+    names = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    rows = []
+    for row in names.join(listing.select("path"), "path", "left_anti").toLocalIterator():
+        path = hadoop.Path(row["path"])
+        files = path.getFileSystem(conf)
+        if files.exists(path):
+            status = files.getFileStatus(path)
             at = datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
-            yield status.getPath().toString(), name, at, size
+            if status.getLen() == 0:
+                rows.append((row["path"], row["path"].rsplit("/", 1)[1], at, 0))
+    return spark.createDataFrame(rows, LISTING)
 
 
 def list_files(spark: SparkSession, path: str, pattern: str = "*.json", recursive: bool = True,
-               empty_only: bool = False) -> DataFrame:
+               empty: bool | None = None) -> DataFrame:
     """The files under ``path`` as a table: ``path, file_name, fetched_at, size_bytes``.
 
     Hidden files (``_`` or ``.`` first) are left out, and a folder that does not
-    exist has none. The listing passes through the driver, as it does for every
-    Spark read; ``empty_only`` keeps just the files without bytes.
+    exist has none. ``empty`` keeps just the files without bytes, or just those
+    with some. Tasks look up the files with bytes, without reading them; of the
+    others the driver asks for one at a time.
     """
-    return spark.createDataFrame(list(_listed(spark, path, pattern, recursive, empty_only)), LISTING)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], LISTING)
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", recursive)
+               .option("ignoreMissingFiles", True).load(path))
+    if empty:
+        return _without_bytes(spark, listing)
+    filled = listing.select("path", F.substring_index("path", "/", -1).alias("file_name"),
+                            F.col("modificationTime").alias("fetched_at"), F.col("length").alias("size_bytes"))
+    return filled if empty is False else filled.unionByName(_without_bytes(spark, listing))
 
 
 def empty_documents(spark: SparkSession, path: str, pattern: str = "*.json", recursive: bool = True) -> DataFrame:
     """The files without bytes under ``path`` as documents with an empty body."""
-    return list_files(spark, path, pattern, recursive, empty_only=True).select(
+    return list_files(spark, path, pattern, recursive, empty=True).select(
         "file_name", "fetched_at", "size_bytes", F.lit("").alias("body"))
 
 

@@ -7,7 +7,7 @@ from datetime import date
 from marketlake.operators.documents import HISTORY, classify
 from marketlake.plans import landing as landing_jobs
 from marketlake.plans.feeds import quote_rows
-from marketlake.sources.files import scan_documents
+from marketlake.sources.files import list_files, scan_documents
 from marketlake.streaming import feeds as sf
 
 ROW = ('["MAIN", "2024-01-03", "Sample", "S1", 12, 3030.50, 10.0, 9.5, 10.8, 10.2, 10.1, 10.2, 300, '
@@ -69,6 +69,30 @@ def test_loaded_files_are_released(spark, scratch):
     assert sf.DocumentStore(spark, HISTORY, f"{root}/history").rows().count() == 1
 
 
+def test_listing_asks_little_per_file(spark, scratch, monkeypatch):
+    """A landing folder holds many files, so the driver must not look up each one's name, time and length."""
+    gateway, calls = spark.sparkContext._gateway._gateway_client, []
+    send = gateway.send_command
+
+    def counted(command, *args, **kwargs):
+        if not command.startswith("m\n"):  # objects released in the background, of any test
+            calls.append(command)
+        return send(command, *args, **kwargs)
+
+    monkeypatch.setattr(gateway, "send_command", counted)
+    used = {}
+    for n in (10, 210):
+        for i in range(n):
+            _write(f"{scratch}/{n}", f"history 2024%_{i:06}.json", "" if i == 3 else "{}")
+        calls.clear()
+        files = {r.file_name: r.size_bytes for r in list_files(spark, f"{scratch}/{n}").collect()}
+        used[n] = len(calls)
+        assert files == {f"history 2024%_{i:06}.json": 0 if i == 3 else 2 for i in range(n)}
+    assert used[210] - used[10] < 3 * 200
+    assert [r.file_name for r in list_files(spark, f"{scratch}/10", empty=True).collect()] == ["history 2024%_000003.json"]
+    assert list_files(spark, f"{scratch}/10", empty=False).count() == 9 and list_files(spark, f"{scratch}/none").isEmpty()
+
+
 def test_fetch_then_land(spark, scratch):
     """Fetch on executors with a made-up fetcher, then land what came back."""
     from marketlake.plans.audit import land_documents
