@@ -66,8 +66,9 @@ class DocumentStore:
     def _write(self, version: int, rows: DataFrame, files: DataFrame, mode: str) -> None:
         """Store rows, then file entries, as one segment; ``overwrite`` replaces the version's whole side."""
         entries = files.select(*REGISTRY_SCHEMA.names, F.lit(version).cast("bigint").alias("version"))
+        # Only the few fields of an entry go to the task that writes them; the documents stay where they are.
         segment = F.lit(f"s{uuid.uuid4().hex[:12]}").alias("segment")
-        for table, part in (("rows", rows.hint("rebalance").sortWithinPartitions("load_date")), ("files", entries.coalesce(1))):
+        for table, part in (("rows", rows.hint("rebalance").sortWithinPartitions("load_date")), ("files", entries.repartition(1))):
             (part.select("*", segment).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("segment")
              .parquet(f"{self.root}/{table}/side={version % 2}"))
 

@@ -183,3 +183,14 @@ def test_transaction_streams_stay_in_the_jvm(spark, small, scratch, capsys):
     query.explain()
     plan = capsys.readouterr().out
     assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_file_entries_leave_documents_where_they_are(spark, scratch):
+    """One task writes a batch's file entries, but the documents behind them are read by tasks of their own."""
+    store = sf.DocumentStore(spark, sf.FEEDS["history"], f"{scratch}/table")
+    files = spark.range(0, 4, 1, 4).selectExpr(
+        "concat('history_2024010', id + 1, '_000000.json') AS file_name", "timestamp'2024-01-09' AS fetched_at",
+        "cast(spark_partition_id() AS bigint) AS size_bytes", "'ok' AS status", "0L AS n_rows", "date'2024-01-01' AS load_date")
+    store._write(1, files.select("load_date"), files, "append")
+    stored = spark.read.parquet(f"{scratch}/table/files")
+    assert sorted(r.size_bytes for r in stored.collect()) == [0, 1, 2, 3] and len(stored.inputFiles()) == 1
