@@ -19,11 +19,22 @@ def _value(field: StructField) -> Column:
     return column.cast("string")
 
 
+def text_extremes(table: str, df: DataFrame) -> DataFrame:
+    """Least and greatest value of each text and date column of one table.
+
+    An aggregate without groups compares row by row. Within groups, Spark would
+    sort all the text first and hold it in memory for that."""
+    fields = [f for f in df.schema.fields if isinstance(f.dataType, (StringType, DateType))]
+    pairs = [F.struct(F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
+                      F.min(_value(f)).alias("min_text"), F.max(_value(f)).alias("max_text")) for f in fields]
+    return df.agg(F.array(*pairs).alias("pairs")).select(F.explode("pairs").alias("pair")).select("pair.*")
+
+
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table and column, of empty tables too.
 
-    Each table is read once. Its cells are counted per value before the shuffle,
-    so a frequent value costs one row per task. ``min_number`` and ``max_number``
+    Cells are counted per value before the shuffle, so a frequent value costs
+    one row per task; text and date columns are read once more for their extremes. ``min_number`` and ``max_number``
     are for numbers, ``min_text`` and ``max_text`` (by code point) for text and dates.
     """
     cells, columns = [], []
@@ -39,8 +50,12 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     known, number = F.col("value").isNotNull(), F.col("value").try_cast("double")
     sums = counts.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("n_rows"), F.sum(F.when(~known, F.col("n"))).alias("n_nulls"), F.count("value").alias("n_distinct"),
-        F.max(F.when(known, F.col("n"))).alias("top_count"), F.min(number).alias("min_number"), F.max(number).alias("max_number"),
-        F.min("value").alias("min_text"), F.max("value").alias("max_text"))
+        F.max(F.when(known, F.col("n"))).alias("top_count"), F.min(number).alias("min_number"), F.max(number).alias("max_number"))
+    extremes = [text_extremes(t, df) for t, df in tables.items() if any(c[0] == t and c[3] for c in columns)]
+    if extremes:
+        sums = sums.join(reduce(DataFrame.unionByName, extremes), ["table_name", "column_name"], "left")
+    else:
+        sums = sums.withColumns({c: F.lit(None).cast("string") for c in ("min_text", "max_text")})
     every = spark.createDataFrame(columns, "table_name string, column_name string, is_number boolean, is_text boolean")
     return every.join(sums, ["table_name", "column_name"], "left").select(
         "table_name", "column_name",

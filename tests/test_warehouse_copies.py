@@ -49,5 +49,7 @@ def test_column_profile(spark, odd):
             if len(values):
                 assert (low, high) == ((str(values.min()), str(values.max())) if is_text else (float(values.min()), float(values.max())))
                 assert pd.isna(r.min_number if is_text else r.min_text)
-    empty = profile.column_profile({"t": spark.createDataFrame([], "a int, b string")}).collect()
+    rows = profile.column_profile({"t": spark.createDataFrame([], "a int, b string")})
+    assert "SortAggregate(key=[table_name" not in rows._jdf.queryExecution().toString(), "the counts must not be sorted in memory"
+    empty = rows.collect()
     assert sorted(tuple(r) for r in empty) == [("t", c, 0, 0, 0, 0, None, None, None, None) for c in "ab"]
