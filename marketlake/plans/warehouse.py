@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.conform import ColumnSpec as C
@@ -115,21 +115,13 @@ KNOWN_AT = {"bank_transactions": "received_at", "bank_customers": "updated_at",
             "bank_payments": "paid_at", "bank_balances": "snapshot_at"}
 
 
-def source_table(spark: SparkSession, tables_dir: str, name: str, before: date | None = None) -> DataFrame:
-    """A source extract, or what was known of it before the day ``before`` (UTC)."""
-    rows = read_table(spark, tables_dir, name)
-    if before is None or name not in KNOWN_AT:
-        return rows
-    return rows.where(F.unix_micros(KNOWN_AT[name]) < F.unix_date(F.lit(before)) * F.lit(86_400_000_000))
-
-
 def current_transactions(spark: SparkSession, tables_dir: str,
-                         columns: list[str] | None = None, before: date | None = None) -> DataFrame:
+                         columns: list[str] | None = None) -> DataFrame:
     """Latest-received version per transaction id: a correction replaces
     the original and identical resends count once. Only ``columns`` are
     read and shuffled (default: the fact's own columns)."""
     columns = columns or [c for c in TABLES["fact_transactions"].names if c != "transaction_id"]
-    source = source_table(spark, tables_dir, "bank_transactions", before).select(
+    source = read_table(spark, tables_dir, "bank_transactions").select(
         "transaction_id", *columns, "received_at")
     if "fees" in columns:
         return latest_rows(source, ["transaction_id"], ["received_at"])
@@ -153,14 +145,13 @@ def fees_of(transactions: DataFrame, *keep: str) -> DataFrame:
             .select("fee.fee_id", "transaction_id", "date_id", "account_id", "fee.fee_amount", "fee.fee_type", *keep))
 
 
-def candidates(spark: SparkSession, tables_dir: str, table: str, current: DataFrame | None = None,
-               before: date | None = None) -> DataFrame:
+def candidates(spark: SparkSession, tables_dir: str, table: str, current: DataFrame | None = None) -> DataFrame:
     """Rows offered to ``table`` before conforming, in source types.
 
     ``current`` may hold the current transactions with their fees, where a
-    job has them already. With ``before``, later source rows are unknown."""
+    job has them already."""
     def read(name: str) -> DataFrame:
-        return source_table(spark, tables_dir, name, before)
+        return read_table(spark, tables_dir, name)
 
     if table in ("dim_customer", "dim_account"):
         source, key = ("bank_customers", "customer_id") if table == "dim_customer" else ("bank_accounts", "account_id")
@@ -190,9 +181,9 @@ def candidates(spark: SparkSession, tables_dir: str, table: str, current: DataFr
             F.col("code_id").alias("product_id"), F.col("name").alias("product_name"),
             F.col("code").alias("product_type"), F.col("rate").cast("float").alias("interest_rate"))
     if table == "fact_transactions":
-        return current_transactions(spark, tables_dir, before=before) if current is None else current
+        return current_transactions(spark, tables_dir) if current is None else current
     if table == "fact_fees":
-        return fees_of(current_transactions(spark, tables_dir, ["date_id", "account_id", "fees"], before)
+        return fees_of(current_transactions(spark, tables_dir, ["date_id", "account_id", "fees"])
                        if current is None else current)
     if table == "fact_payments":
         return read("bank_payments").dropDuplicates()
@@ -428,6 +419,49 @@ def cluster_facts(spark: SparkSession, database: str = DATABASE, buckets: int =
          .bucketBy(buckets, "transaction_id").sortBy("transaction_id").saveAsTable(f"`{database}`.`{name}`"))
 
 
+SPAN = ("_from", "_until")
+
+
+def version_rows(spark: SparkSession, tables_dir: str, days: list[date]) -> dict[str, DataFrame]:
+    """Accepted rows of all tables for versions as of each of ``days`` (ascending), stored once.
+
+    ``_from`` is the number of the first version that holds a row, ``_until``
+    that of the first one after it that no longer does. So the sources are read,
+    merged and checked once, however many versions are published.
+    """
+    staging = run_folder(spark, "warehouse-versions")
+
+    def known(source: str) -> DataFrame:
+        at = F.unix_micros(KNOWN_AT[source])
+        first = reduce(Column.__add__, [F.when(at < F.unix_date(F.lit(day)) * F.lit(86_400_000_000), 0).otherwise(1)
+                                        for day in days])
+        return read_table(spark, tables_dir, source).withColumn("_from", first).where(F.col("_from") < len(days)).withColumn(
+            "_until", F.lit(len(days)))
+
+    def current(source: str, key: str, columns: list[str]) -> DataFrame:
+        order = KNOWN_AT[source]
+        # at most one row per key and version reaches the window
+        newest = latest_rows(known(source).select(key, *columns, order, "_from"), [key, "_from"], [order])
+        later = F.lead("_from").over(Window.partitionBy(key).orderBy("_from"))
+        return newest.withColumn("_until", F.coalesce(later, F.lit(len(days))))
+
+    facts = TABLES["fact_transactions"].names[1:]
+    transactions = staged(current("bank_transactions", "transaction_id", [*facts, "fees"]), f"{staging}/current_transactions")
+    offered = {
+        "dim_customer": current("bank_customers", "customer_id", TABLES["dim_customer"].names[1:]),
+        "dim_account": current("bank_accounts", "account_id", TABLES["dim_account"].names[1:]),
+        "fact_transactions": transactions, "fact_fees": fees_of(transactions, *SPAN),
+        "fact_payments": known("bank_payments").dropDuplicates(), "fact_balances": known("bank_balances")}
+    rows = {}
+    for name, spec in TABLES.items():
+        whole = name not in offered
+        df = candidates(spark, tables_dir, name).withColumns(
+            {"_from": F.lit(0), "_until": F.lit(len(days))}) if whole else offered[name]
+        kept = accepted(with_failures(df, spec, keep=SPAN), spec, keep=SPAN)
+        rows[name] = kept if whole else staged(kept, f"{staging}/{name}")
+    return rows
+
+
 def publish_warehouse_versions(spark: SparkSession, tables_dir: str, keep: int = 3, database: str = "bank_versions",
                                days: tuple[date, ...] = VERSION_DAYS, root: str | None = None) -> DataFrame:
     """Publish the warehouse as it stood before each of ``days``, in order.
@@ -438,9 +472,12 @@ def publish_warehouse_versions(spark: SparkSession, tables_dir: str, keep: int =
     every version's rows per table.
     """
     base = f"{warehouse_root(spark, database, root)}/versions"
+    ascending = sorted(set(days))
+    rows = version_rows(spark, tables_dir, ascending)
     counts = []
     for day in days:
-        tables = {n: (accepted(with_failures(candidates(spark, tables_dir, n, before=day), spec), spec), spec.sort_key)
+        number = ascending.index(day)
+        tables = {n: (rows[n].where((F.col("_from") <= number) & (F.col("_until") > number)).drop(*SPAN), spec.sort_key)
                   for n, spec in TABLES.items()}
         folder = publish(spark, tables, database, base, version=str(day), keep=keep)
         totals = reduce(DataFrame.unionByName, (

@@ -167,3 +167,12 @@ def test_warehouse_as_known_on_a_day(spark, small, scratch):
         known = known[known.payment_id.ge(0) & known.account_id.between(0, 2**32 - 1) & known.amount.notna()]
         assert got[day, "fact_payments"] == len(known), day
     assert spark.table("bank_versions.fact_payments").count() == got[days[2], "fact_payments"]
+
+
+def test_versions_read_each_growing_source_once(spark, small, scratch, monkeypatch):
+    """However many versions are published, the growing extracts are read and merged once."""
+    reads, read = [], warehouse.read_table
+    monkeypatch.setattr(warehouse, "read_table", lambda s, folder, name: (reads.append(name), read(s, folder, name))[1])
+    days = (date(2024, 3, 1), date(2024, 6, 1))
+    warehouse.publish_warehouse_versions(spark, small, days=days, root=scratch)
+    assert {n: reads.count(n) for n in warehouse.KNOWN_AT} == dict.fromkeys(warehouse.KNOWN_AT, 1)
